@@ -1,0 +1,88 @@
+"""A folder of Parquet tables that changes only by atomic, versioned commits.
+
+The exactly-once jobs keep the offset ledger and the result table side by side
+and must change both or neither.  Each commit writes complete new versions of
+the changed tables to fresh folders, then publishes them by creating the next
+numbered commit file with an exclusive create.  Two writers that read the same
+version race for the same file name: one wins, the other gets
+``ConcurrentCommit`` and its folders are never published.  A crash before the
+create leaves the store unchanged.
+
+Readers always see one published version.  The store lives in the folder the
+cluster shares (``spark.checkpoint.dir``); the exclusive create needs a file
+system with atomic create-if-absent, as POSIX and HDFS provide.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COMMITS = "_commits"
+_DATA = "data"
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer published a version after this one was read."""
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.removeprefix("file:")
+        os.makedirs(os.path.join(self.root, _COMMITS), exist_ok=True)
+        os.makedirs(os.path.join(self.root, _DATA), exist_ok=True)
+
+    # ---- versions -------------------------------------------------------
+    def version(self) -> int:
+        names = [n for n in os.listdir(os.path.join(self.root, _COMMITS)) if n.endswith(".json")]
+        return max((int(n[:-5]) for n in names), default=0)
+
+    def manifest(self, version: int | None = None) -> dict:
+        v = self.version() if version is None else version
+        if v == 0:
+            return {"version": 0, "tables": {}}
+        with open(os.path.join(self.root, _COMMITS, f"{v:020d}.json")) as fh:
+            return json.load(fh)
+
+    def has(self, name: str, version: int | None = None) -> bool:
+        return name in self.manifest(version)["tables"]
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        m = self.manifest(version)
+        if name not in m["tables"]:
+            raise KeyError(f"table {name!r} not in version {m['version']}")
+        return self.spark.read.parquet(os.path.join(self.root, m["tables"][name]["path"]))
+
+    # ---- commits --------------------------------------------------------
+    def commit(self, base_version: int, tables: dict[str, DataFrame], info: dict | None = None) -> int:
+        """Publish new versions of ``tables`` on top of ``base_version``.
+
+        Tables not named keep their content.  Raises ``ConcurrentCommit`` when
+        ``base_version`` is no longer the newest version.
+        """
+        if self.version() != base_version:
+            raise ConcurrentCommit(f"store moved past version {base_version}")
+        base = self.manifest(base_version)
+        staged = {}
+        for name, df in tables.items():
+            rel = os.path.join(_DATA, f"{name}-{uuid.uuid4().hex}")
+            df.write.mode("errorifexists").parquet(os.path.join(self.root, rel))
+            staged[name] = {"path": rel, "rows": None}
+        manifest = {"version": base_version + 1, "parent": base_version,
+                    "tables": {**base["tables"], **staged}, "info": info or {},
+                    "committed_at": time.time()}
+        target = os.path.join(self.root, _COMMITS, f"{base_version + 1:020d}.json")
+        try:
+            fd = os.open(target, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
+        except FileExistsError:
+            raise ConcurrentCommit(f"another writer published version {base_version + 1}") from None
+        with os.fdopen(fd, "w") as fh:
+            json.dump(manifest, fh)
+            fh.flush()
+            os.fsync(fh.fileno())
+        return base_version + 1
