@@ -154,7 +154,8 @@ def seed_store(store: TableStore, tables: dict[str, DataFrame]) -> int:
     return store.commit(store.version(), tables, {"seed": True})
 
 
-def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_lost: str = "fail") -> None:
+def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_lost: str = "fail",
+                 require_rows: bool = True) -> None:
     """Fail before reading when the topic has no ledger row or input was lost.
 
     ``bounds`` holds each partition's first retained offset.  With
@@ -163,7 +164,7 @@ def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_los
     """
     version = store.version()
     ledger = read_offsets(store.read(LEDGER, version), topic)
-    if not ledger.limit(1).collect():
+    if require_rows and not ledger.limit(1).collect():
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
     if bounds is None:
         return
@@ -244,12 +245,17 @@ def bootstrapped_error_counts(stream: DataFrame, store: TableStore, partitions:
                               work_dir: str, topic: str = "svc-logs", bounds: DataFrame | None = None,
                               checkpoint: str | None = None, interval_seconds: float = 5.0,
                               available_now: bool = False):
-    """``exactly_once_error_counts`` that first registers new partitions at offset 0."""
+    """``exactly_once_error_counts`` that first registers new partitions at offset 0.
+
+    Lost input is checked for offsets stored before registration; a newly
+    registered partition is read from whatever its source still retains.
+    """
     if not store.has(LEDGER):
         seed_store(store, {LEDGER: partitions.limit(0).select(
             *PARTITION_KEY, F.lit(0).cast("long").alias("offset"))})
+    check_ledger(store, topic, bounds, "fail", require_rows=False)
     register_partitions(store, partitions, topic)
-    return exactly_once_error_counts(stream, store, work_dir, topic, bounds, checkpoint,
+    return exactly_once_error_counts(stream, store, work_dir, topic, None, checkpoint,
                                      interval_seconds, available_now)
 
 
