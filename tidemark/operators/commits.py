@@ -136,3 +136,35 @@ def start_position(partitions: DataFrame, records: DataFrame, commits: DataFrame
     return joined.select(*PARTITION_KEY,
                          F.coalesce("position", fallback).cast("long").alias("start_offset"),
                          F.col("position").isNotNull().alias("from_stored"))
+
+
+# Reference SQL (DuckDB) for the commit-log queries with their default
+# parameters, over tables registered as views under their own names.
+COMMITTED_POSITIONS_SQL = """
+SELECT group_id, topic, "partition", until_offset AS position, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, until_offset DESC) AS rn
+  FROM group_commits WHERE committed_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH p AS (""" + COMMITTED_POSITIONS_SQL + """),
+     r AS (SELECT DISTINCT topic, "partition", "offset" FROM
+             (SELECT topic, "partition", "offset" FROM log_records
+              UNION ALL SELECT topic, "partition", "offset" FROM text_records)),
+     e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r GROUP BY 1, 2)
+SELECT p.group_id, p.topic, p."partition", p.position, coalesce(e.end_offset, 0) AS end_offset,
+       coalesce(e.end_offset, 0) - p.position AS lag,
+       (SELECT count(*) FROM r WHERE r.topic = p.topic AND r."partition" = p."partition"
+                                 AND r."offset" >= p.position) AS pending
+FROM p LEFT JOIN e ON p.topic = e.topic AND p."partition" = e."partition"
+"""
+
+REDELIVERED_OFFSETS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM group_commits WHERE until_offset > from_offset),
+     o AS (SELECT group_id, topic, "partition", unnest(range(from_offset, until_offset)) AS off FROM c),
+     n AS (SELECT group_id, topic, "partition", off, count(*) AS k FROM o GROUP BY ALL)
+SELECT group_id, topic, "partition", count(*) AS covered, count(*) FILTER (WHERE k >= 2) AS redelivered
+FROM n GROUP BY ALL
+"""

@@ -142,3 +142,72 @@ def offsets_for_time(records: DataFrame, partitions: DataFrame, topic: str = "sv
              .groupBy(*PARTITION_KEY).agg(F.min("offset").alias("offset")))
     declared = partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct()
     return declared.join(first, PARTITION_KEY, "left").select("topic", "partition", "offset")
+
+
+# Reference SQL (DuckDB) for the ledger queries with their default parameters,
+# over tables registered as views under their own names.
+READ_OFFSETS_SQL = """
+SELECT topic, "partition", "offset" FROM kafka_offset WHERE topic = 'svc-logs'
+"""
+
+PARTITION_COUNTS_SQL = """
+WITH s AS (SELECT topic, count(DISTINCT "partition") AS n FROM topic_partitions GROUP BY topic),
+     l AS (SELECT topic, count(DISTINCT "partition") AS n FROM kafka_offset GROUP BY topic)
+SELECT coalesce(s.topic, l.topic) AS topic, coalesce(s.n, 0) AS source_partitions,
+       coalesce(l.n, 0) AS ledger_partitions
+FROM s FULL JOIN l ON s.topic = l.topic
+"""
+
+RESUME_OFFSETS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition" FROM topic_partitions WHERE topic = 'svc-logs'),
+     l AS (SELECT topic, "partition", "offset" FROM kafka_offset WHERE topic = 'svc-logs')
+SELECT coalesce(d.topic, l.topic) AS topic, coalesce(d."partition", l."partition") AS "partition",
+       coalesce(l."offset", 0) AS "offset", l."offset" IS NULL AS is_new
+FROM d FULL JOIN l ON d.topic = l.topic AND d."partition" = l."partition"
+"""
+
+ORPHAN_LEDGER_ROWS_SQL = """
+SELECT k.topic, k."partition", k."offset" FROM kafka_offset k
+WHERE NOT EXISTS (SELECT 1 FROM topic_partitions p WHERE p.topic = k.topic AND p."partition" = k."partition")
+"""
+
+INSERT_IF_ABSENT_SQL = """
+WITH r AS (SELECT topic, "partition", "offset" FROM log_records
+           UNION ALL SELECT topic, "partition", "offset" FROM text_records),
+     f AS (SELECT topic, "partition", min("offset") AS "offset" FROM r GROUP BY 1, 2)
+SELECT topic, "partition", "offset" FROM kafka_offset
+UNION ALL
+SELECT f.topic, f."partition", f."offset" FROM f
+WHERE NOT EXISTS (SELECT 1 FROM kafka_offset k WHERE k.topic = f.topic AND k."partition" = f."partition")
+"""
+
+DETECT_OFFSET_GAPS_SQL = """
+WITH r AS (SELECT topic, "partition", "offset" FROM log_records
+           UNION ALL SELECT topic, "partition", "offset" FROM text_records),
+     f AS (SELECT topic, "partition", min("offset") AS first_offset FROM r GROUP BY 1, 2)
+SELECT k.topic, k."partition", k."offset" AS stored_offset, f.first_offset,
+       f.first_offset - k."offset" AS lost
+FROM kafka_offset k JOIN f ON k.topic = f.topic AND k."partition" = f."partition"
+WHERE k."offset" < f.first_offset
+"""
+
+LEDGER_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM
+             (SELECT topic, "partition", "offset" FROM log_records
+              UNION ALL SELECT topic, "partition", "offset" FROM text_records)),
+     e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r GROUP BY 1, 2)
+SELECT k.topic, k."partition", k."offset", e.end_offset,
+       (SELECT count(*) FROM r WHERE r.topic = k.topic AND r."partition" = k."partition"
+                                 AND r."offset" >= k."offset") AS pending
+FROM kafka_offset k LEFT JOIN e ON k.topic = e.topic AND k."partition" = e."partition"
+"""
+
+OFFSETS_FOR_TIME_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", "timestamp" FROM log_records
+           UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM text_records),
+     f AS (SELECT topic, "partition", min("offset") AS "offset" FROM r
+           WHERE topic = 'svc-logs' AND "timestamp" >= TIMESTAMPTZ '2026-03-07 12:00:00+00' GROUP BY 1, 2),
+     d AS (SELECT DISTINCT topic, "partition" FROM topic_partitions WHERE topic = 'svc-logs')
+SELECT d.topic, d."partition", f."offset"
+FROM d LEFT JOIN f ON d.topic = f.topic AND d."partition" = f."partition"
+"""

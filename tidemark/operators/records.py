@@ -114,3 +114,52 @@ def partition_bounds(records: DataFrame) -> DataFrame:
     """Smallest offset and end offset (largest + 1) per partition with records."""
     return records.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"))
+
+
+# Reference SQL (DuckDB) for record queries whose meaning needs no text
+# decoding, over tables registered as views under their own names.
+_ALL_RECORDS_SQL = """(SELECT * FROM log_records UNION ALL SELECT * FROM text_records)"""
+
+DEDUPE_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", min(key) AS key, min(value) AS value,
+       min("timestamp") AS "timestamp", min(timestamp_type) AS timestamp_type, count(*) AS copies
+FROM {_ALL_RECORDS_SQL} GROUP BY 1, 2, 3
+"""
+
+RECORD_QUALITY_SUMMARY_SQL = f"""
+WITH d AS (SELECT topic, "partition", "offset", count(*) AS n, min(value) AS value, min(key) AS key,
+                  bool_or(key IS NULL) AS nk
+           FROM {_ALL_RECORDS_SQL} GROUP BY 1, 2, 3)
+SELECT topic, "partition", count(*) AS records, sum(n) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE nk) AS null_keys
+FROM d GROUP BY 1, 2
+"""
+
+PARTITION_THROUGHPUT_SQL = f"""
+WITH d AS (SELECT topic, "partition", "offset", min("timestamp") AS ts,
+                  coalesce(min(octet_length(value)), 0) AS nbytes
+           FROM {_ALL_RECORDS_SQL} GROUP BY 1, 2, 3)
+SELECT topic, "partition", to_timestamp((epoch_us(ts) - epoch_us(ts) % 3600000000) / 1000000) AS hour_start,
+       count(*) AS records, sum(nbytes)::BIGINT AS value_bytes
+FROM d GROUP BY 1, 2, 3
+"""
+
+MISSING_OFFSET_RANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM {_ALL_RECORDS_SQL}),
+     n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM d)
+SELECT topic, "partition", "offset" + 1 AS from_offset, nxt AS until_offset, nxt - "offset" - 1 AS size
+FROM n WHERE nxt > "offset" + 1
+"""
+
+OFFSET_RANGES_SQL = f"""
+WITH d AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM {_ALL_RECORDS_SQL} GROUP BY 1, 2, 3),
+     a AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival FROM d)
+SELECT to_timestamp((epoch_us(arrival) - epoch_us(arrival) % 5000000) / 1000000) AS batch_start,
+       topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(*) AS record_count
+FROM a GROUP BY 1, 2, 3
+"""

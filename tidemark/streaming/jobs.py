@@ -276,3 +276,19 @@ def cumulative_word_counts(stream: DataFrame, store: TableStore, work_dir: str,
                      checkpoint or _fresh_checkpoint(work_dir, "cumulative-words"),
                      interval_seconds, available_now)
 
+
+
+# ---------------------------------------------------------------- read log
+def record_read_log(stream: DataFrame, output: str, checkpoint: str, run: int,
+                    interval_seconds: float = 5.0, available_now: bool = False):
+    """Append the distinct records each micro-batch reads, labelled with ``run``.
+
+    Progress is kept in ``checkpoint``: started again on the same folder, the
+    stream continues after the last completed batch, so across runs every
+    record is listed once; a new folder starts from the beginning.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (distinct_records(batch).select("topic", "partition", "offset",
+                                        F.lit(run).cast("int").alias("run"))
+         .write.mode("append").parquet(output))
+    return per_batch(stream, process, checkpoint, interval_seconds, available_now)
