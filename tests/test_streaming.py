@@ -12,7 +12,7 @@ from tests.landing import land
 from tidemark.operators.records import partition_bounds
 from tidemark.operators.sequence import with_batch_start
 from tidemark.sinks.store import ConcurrentCommit, TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch
+from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, seed_store
 from tidemark.sources.tables import read_records, read_table, stream_folder
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_to_end
@@ -56,8 +56,7 @@ def _expected_counts(base, topic="svc-logs"):
 
 def _store(spark, base, root):
     store = TableStore(spark, root)
-    jobs.seed_store(store, {LEDGER: read_table(spark, base, "kafka_offset"),
-                            RESULTS: read_table(spark, base, "error_log")})
+    seed_store(store, read_table(spark, base, "kafka_offset"), read_table(spark, base, "error_log"))
     return store
 
 
@@ -120,13 +119,13 @@ def test_lost_input_and_empty_ledger(spark, small):
     records = read_records(spark, small, ("log_records",))
     store = TableStore(spark, os.path.join(work, "store"))
     lost = spark.createDataFrame([("svc-logs", 0, -5)], "topic string, partition int, offset long")
-    jobs.seed_store(store, {LEDGER: lost, RESULTS: read_table(spark, small, "error_log")})
+    seed_store(store, lost, read_table(spark, small, "error_log"))
     with pytest.raises(jobs.LostInput):
         jobs.exactly_once_error_counts(stream_folder(spark, work, 1), store, work, "svc-logs",
                                        partition_bounds(records))
     assert store.version() == 1
     empty = TableStore(spark, os.path.join(work, "empty"))
-    jobs.seed_store(empty, {LEDGER: lost.limit(0), RESULTS: read_table(spark, small, "error_log")})
+    seed_store(empty, lost.limit(0), read_table(spark, small, "error_log"))
     with pytest.raises(jobs.EmptyLedger):
         jobs.exactly_once_error_counts(stream_folder(spark, work, 1), empty, work, "svc-logs")
 
@@ -135,8 +134,8 @@ def test_bootstrap_registers_partitions(spark, small):
     work = _scratch()
     records = read_records(spark, small, ("log_records",))
     store = TableStore(spark, os.path.join(work, "store"))
-    jobs.seed_store(store, {LEDGER: spark.createDataFrame([], "topic string, partition int, offset long"),
-                            RESULTS: spark.createDataFrame([], "log_time timestamp_ntz, log_count long")})
+    seed_store(store, spark.createDataFrame([], "topic string, partition int, offset long"),
+               spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
     landing = os.path.join(work, "landing")
     land(records, landing, 0)
     parts = read_table(spark, small, "topic_partitions")
@@ -151,8 +150,8 @@ def test_bootstrap_registers_partitions(spark, small):
 def test_malformed_only_batch_advances_offsets(spark):
     work = _scratch()
     store = TableStore(spark, os.path.join(work, "store"))
-    jobs.seed_store(store, {LEDGER: spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
-                            RESULTS: spark.createDataFrame([], "log_time timestamp_ntz, log_count long")})
+    seed_store(store, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
+               spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
     # Made-up log lines, none of which parses.
     bad = spark.createDataFrame([(None, b"garbage", "t", 0, i, None, 0) for i in range(3)],
                                 "key binary, value binary, topic string, partition int, offset long, "
@@ -208,3 +207,19 @@ def test_committed_word_count_resumes_from_commits(spark, small):
         prev = chain.get((r.topic, r.partition))
         assert prev is None or r.from_offset >= prev
         chain[(r.topic, r.partition)] = r.until_offset
+
+
+def test_store_compacts_additive_segments(spark):
+    from tidemark.sinks import store as S
+    st = TableStore(spark, os.path.join(_scratch(), "store"))
+    seed_store(st, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
+               spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 8, 2, 30)
+    one = spark.createDataFrame([(t0, 1)], "log_time timestamp_ntz, log_count long")
+    for i in range(S.COMPACT_AFTER + 3):
+        commit_batch(st, st.version(), one, [("t", 0, i, i + 1)])
+    entry = st.manifest()["tables"][RESULTS]
+    assert len(entry["paths"]) < S.COMPACT_AFTER
+    assert [tuple(r) for r in st.read(RESULTS).collect()] == [(t0, S.COMPACT_AFTER + 3)]
+    assert st.rows(LEDGER) == [("t", 0, S.COMPACT_AFTER + 3)]

@@ -59,6 +59,15 @@ def log_time_text(value: Column) -> Column:
     return F.when(log_level(value) != "", F.substring(value, 1, 19))
 
 
+def log_time_parses(value: Column) -> Column:
+    """Whether the first 19 characters parse as a time (see ``parse_log_time``).
+
+    A cheap pattern test to filter on: filters are pushed below projections,
+    so filtering on the parsed time itself would parse every line twice.
+    """
+    return F.substring(value, 1, 19).rlike(TIME_TEXT_PATTERN)
+
+
 def parse_log_time(value: Column) -> Column:
     """Parse the first 19 characters as a zone-less date and time, else null.
 
@@ -77,7 +86,7 @@ def parse_log_time(value: Column) -> Column:
     first_of_month = F.make_date(year, month, F.lit(1))
     date = F.least(F.date_add(first_of_month, day - 1), F.last_day(first_of_month))
     stamp = date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second)
-    return F.when(s.rlike(TIME_TEXT_PATTERN), stamp)
+    return F.when(log_time_parses(value), stamp)
 
 
 def minute_floor(t: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
-    decode_utf8, epoch_seconds_ntz, log_level, minute_floor, parse_log_time as time_of, window_floor,
+    decode_utf8, epoch_seconds_ntz, log_level, log_time_parses, minute_floor, parse_log_time as time_of,
+    window_floor,
 )
 from tidemark.operators.records import distinct_records, of_topics
 from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE, with_batch_start
@@ -49,9 +50,20 @@ def parse_log_time(records: DataFrame) -> DataFrame:
             .dropDuplicates(RECORD_KEY))
 
 
-def parse_lines(records: DataFrame, *extra) -> DataFrame:
-    """Rows of parsed lines (with duplicates still present) plus extra columns."""
-    return _fields(records, *extra).where(F.col("level").isNotNull() & F.col("time").isNotNull())
+def parse_lines(records: DataFrame, *extra, level: str | None = None) -> DataFrame:
+    """Rows of parsed lines (copies still present) plus extra columns.
+
+    The filter uses only the level match and the cheap time-text test, so the
+    time is built once, in the projection after the filter.  With ``level``
+    given, only lines of that level are kept.
+    """
+    value = decode_utf8(F.col("value"))
+    lvl = log_level(value)
+    keep = (lvl == F.lit(level)) if level is not None else (lvl != "")
+    return (records.where(keep & log_time_parses(value))
+            .select(*RECORD_KEY, *extra, time_of(decode_utf8(F.col("value"))).alias("time"),
+                    (F.lit(level) if level is not None else log_level(decode_utf8(F.col("value"))))
+                    .alias("level")))
 
 
 def parse_logs(records: DataFrame) -> DataFrame:
@@ -76,7 +88,7 @@ def minute_bucket(parsed: DataFrame) -> DataFrame:
 def error_minutes(records: DataFrame, topic: str | None = None, *extra) -> DataFrame:
     """Distinct ERROR records of a topic with their minute (and extra columns)."""
     src = of_topics(records, topic) if topic is not None else records
-    return (parse_lines(src, *extra).where(F.col("level") == ERROR)
+    return (parse_lines(src, *extra, level=ERROR)
             .select(*RECORD_KEY, *extra, minute_floor(F.col("time")).alias("log_time"))
             .dropDuplicates(RECORD_KEY))
 
@@ -144,7 +156,7 @@ def top_error_keys(records: DataFrame, topic: str = "svc-logs", k: int = 10) ->
 def errors_per_window(records: DataFrame, topic: str = "svc-logs", minutes: int = 60) -> DataFrame:
     """ERROR lines per tumbling window of ``minutes``, aligned to midnight, zone-less."""
     src = of_topics(records, topic)
-    rows = (parse_lines(src).where(F.col("level") == ERROR)
+    rows = (parse_lines(src, level=ERROR)
             .select(*RECORD_KEY, window_floor(F.col("time"), minutes).alias("window_start"))
             .dropDuplicates(RECORD_KEY))
     return rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("log_count"))
@@ -215,12 +227,12 @@ def malformed_log_lines(records: DataFrame, topic: str = "svc-logs") -> DataFram
     """
     value = decode_utf8(F.col("value"))
     lvl = log_level(value)
+    dropped = F.col("value").isNull() | (lvl == "") | ~log_time_parses(value)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(lvl == "", F.lit("no_match"))
-              .when(time_of(value).isNull(), F.lit("bad_time")))
-    return (of_topics(records, topic)
+              .otherwise(F.lit("bad_time")))
+    return (of_topics(records, topic).where(dropped)
             .select(*RECORD_KEY, value.alias("value"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
             .dropDuplicates(RECORD_KEY))
 
 

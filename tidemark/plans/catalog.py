@@ -26,7 +26,7 @@ from tidemark.plans.catch_up import rate_limited_catch_up as _catch_up
 from tidemark.session import new_run_dir
 from tidemark.sinks.console import console_sink as _print_batch
 from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, transactional_sink as _commit_one_batch
+from tidemark.sinks.transactional import RESULTS, seed_store, transactional_sink as _commit_one_batch
 from tidemark.sources.tables import (
     COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RECORD_KEY, TEXT_TABLE, read_records, read_table, stream_records,
 )
@@ -279,9 +279,10 @@ def start_position(spark, base):
 # ------------------------------------------------------- exactly-once store
 def _seeded_store(spark, base, name, results_name=RESULTS, results=None):
     store = TableStore(spark, new_run_dir(spark, name))
+    key, value = ("log_time", "log_count") if results is None else ("word", "word_count")
     if results is None:
         results = read_table(spark, base, "error_log")
-    jobs.seed_store(store, {LEDGER: read_table(spark, base, "kafka_offset"), results_name: results})
+    seed_store(store, read_table(spark, base, "kafka_offset"), results, results_name, key, value)
     return store
 
 

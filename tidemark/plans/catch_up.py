@@ -8,18 +8,36 @@ micro-batch of the streaming job with a rate limit.
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import minute_floor
 from tidemark.operators.ledger import read_offsets
 from tidemark.operators.logs import ERROR, parse_lines
-from tidemark.functions import minute_floor
 from tidemark.operators.records import of_topics, partition_bounds
+from tidemark.session import shared_dir
 from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch
+from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, ledger_offsets
 from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 from tidemark.streaming.jobs import check_ledger
 
+# Above this many partitions per round the range filter is a join only.
+_MAX_PUSHED_RANGES = 1000
+
+
+def _round_filter(plan):
+    if len(plan) > _MAX_PUSHED_RANGES:
+        lo = min(p[2] for p in plan)
+        hi = max(p[3] for p in plan)
+        return (F.col("offset") >= lo) & (F.col("offset") < hi)
+    return reduce(lambda a, b: a | b, [
+        (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= f) & (F.col("offset") < u)
+        for t, p, f, u in plan])
+
 
 def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "svc-logs",
                           max_offsets: int = 1000) -> DataFrame:
@@ -31,38 +49,44 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
     """
     if max_offsets <= 0:
         raise ValueError("max_offsets must be positive")
+    spark = records.sparkSession
     src = of_topics(records, topic)
     ends = partition_bounds(src)
     check_ledger(store, topic, ends, "fail")
     end_of = {(r.topic, r.partition): r.end_offset for r in ends.collect()}
-    # Narrow per-record rows: the minute of each ERROR line.
-    narrow = (parse_lines(src).where(F.col("level") == ERROR)
-              .select(*RECORD_KEY, minute_floor(F.col("time")).alias("log_time")))
-    spark = records.sparkSession
+    # Parse once: the minute of each distinct ERROR record, written to the
+    # shared folder range-partitioned by offset, so each round reads only the
+    # row groups of its ranges and a lost executor never redoes the parse.
+    errors_path = os.path.join(shared_dir(spark), f"catch-up-errors-{uuid.uuid4().hex[:12]}")
+    (parse_lines(src, level=ERROR)
+     .select(*RECORD_KEY, minute_floor(F.col("time")).alias("log_time"))
+     .dropDuplicates(RECORD_KEY)
+     .repartitionByRange(*RECORD_KEY)
+     .sortWithinPartitions(*RECORD_KEY)
+     .write.parquet(errors_path))
+    errors = spark.read.parquet(errors_path)
+
+    version = store.version()
+    position = ledger_offsets(store, version, topic)
     rounds: dict[tuple[str, int], int] = {}
     while True:
-        version = store.version()
-        ledger = read_offsets(store.read(LEDGER, version), topic).collect()
-        plan = []
-        for row in ledger:
-            end = end_of.get((row.topic, row.partition))
-            if end is not None and end > row.offset:
-                plan.append((row.topic, row.partition, row.offset, min(row.offset + max_offsets, end)))
+        plan = [(t, p, off, min(off + max_offsets, end_of[(t, p)]))
+                for (t, p), off in sorted(position.items())
+                if (t, p) in end_of and end_of[(t, p)] > off]
         if not plan:
             break
         ranges = spark.createDataFrame(plan, "topic string, partition int, from_offset long, until_offset long")
-        lo = min(p[2] for p in plan)
-        hi = max(p[3] for p in plan)
-        batch = (narrow.where((F.col("offset") >= lo) & (F.col("offset") < hi))
+        batch = (errors.where(_round_filter(plan))
                  .join(ranges, PARTITION_KEY)
-                 .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
-                 .select(*RECORD_KEY, "log_time").dropDuplicates(RECORD_KEY))
+                 .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
         counts = batch.groupBy("log_time").agg(F.count(F.lit(1)).alias("log_count"))
-        commit_batch(store, version, counts, ranges, info={"round": sum(rounds.values())})
-        for p in plan:
-            rounds[(p[0], p[1])] = rounds.get((p[0], p[1]), 0) + 1
-    final = read_offsets(store.read(LEDGER), topic)
-    counted = spark.createDataFrame([(t, p, n) for (t, p), n in rounds.items()] or [],
+        version = commit_batch(store, version, counts, plan,
+                               info={"round": max(rounds.values(), default=0) + 1})
+        for t, p, _, until in plan:
+            position[(t, p)] = until
+            rounds[(t, p)] = rounds.get((t, p), 0) + 1
+    final = read_offsets(store.read(LEDGER, version), topic)
+    counted = spark.createDataFrame([(t, p, n) for (t, p), n in rounds.items()],
                                     "topic string, partition int, rounds long")
     return (final.join(counted, PARTITION_KEY, "left")
             .select("topic", "partition", "offset", F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds")))

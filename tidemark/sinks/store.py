@@ -1,35 +1,63 @@
-"""A folder of Parquet tables that changes only by atomic, versioned commits.
+"""A folder of tables that changes only by atomic, versioned commits.
 
 The exactly-once jobs keep the offset ledger and the result table side by side
-and must change both or neither.  Each commit writes complete new versions of
-the changed tables to fresh folders, then publishes them by creating the next
-numbered commit file with an exclusive create.  Two writers that read the same
-version race for the same file name: one wins, the other gets
-``ConcurrentCommit`` and its folders are never published.  A crash before the
-create leaves the store unchanged.
-
-Readers always see one published version.  The store lives in the folder the
-cluster shares (``spark.checkpoint.dir``); the exclusive create needs a file
-system with atomic create-if-absent, as POSIX and HDFS provide.
+and must change both or neither.  A commit writes any new Parquet data to fresh
+folders, then publishes the new version by creating the next numbered commit
+file with an exclusive create.  Two writers that read the same version race for
+the same file name: one wins, the other gets ``ConcurrentCommit`` and its
+folders are never published.  A crash before the create leaves the store
+unchanged.
+
+Three kinds of table:
+
+* **Parquet tables**, replaced as a whole.
+* **Additive tables** (per-key counts): a commit appends a delta segment and
+  readers sum the segments per key, so a batch writes only its own counts, not
+  the whole table.  After ``COMPACT_AFTER`` segments a commit folds them into
+  one.
+* **Row tables**: small tables such as the offset ledger (one row per
+  partition) stored inside the commit file itself, the way a stream keeps its
+  per-partition offsets in its offset log.
+
+The store lives in the folder the cluster shares (``spark.checkpoint.dir``);
+the exclusive create needs a file system with atomic create-if-absent, as POSIX
+and HDFS provide.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
 _DATA = "data"
 
+# Delta segments an additive table may hold before a commit compacts it.
+COMPACT_AFTER = 32
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer published a version after this one was read."""
 
 
+def _to_json(v):
+    if isinstance(v, dt.datetime):
+        return {"ts": v.isoformat()}
+    return v
+
+
+def _from_json(v):
+    if isinstance(v, dict) and "ts" in v:
+        return dt.datetime.fromisoformat(v["ts"])
+    return v
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,26 +84,74 @@ class TableStore:
         m = self.manifest(version)
         if name not in m["tables"]:
             raise KeyError(f"table {name!r} not in version {m['version']}")
-        return self.spark.read.parquet(os.path.join(self.root, m["tables"][name]["path"]))
+        return self._read_entry(m["tables"][name])
+
+    def rows(self, name: str, version: int | None = None) -> list[tuple]:
+        """The rows of a row table, without running a Spark job."""
+        entry = self.manifest(version)["tables"][name]
+        if entry["kind"] != "rows":
+            raise TypeError(f"table {name!r} is not a row table")
+        return [tuple(_from_json(x) for x in r) for r in entry["rows"]]
+
+    def _read_entry(self, entry: dict) -> DataFrame:
+        if entry["kind"] == "rows":
+            return self.spark.createDataFrame([tuple(_from_json(x) for x in r) for r in entry["rows"]],
+                                              entry["schema"])
+        paths = [os.path.join(self.root, p) for p in entry["paths"]]
+        if not paths:
+            return self.spark.createDataFrame([], entry["schema"])
+        df = self.spark.read.schema(entry["schema"]).parquet(*paths)
+        if entry["kind"] == "additive" and len(paths) > 1:
+            key, value = entry["key"], entry["value"]
+            df = df.groupBy(key).agg(F.sum(value).cast("long").alias(value))
+        return df
 
     # ---- commits --------------------------------------------------------
-    def commit(self, base_version: int, tables: dict[str, DataFrame], info: dict | None = None) -> int:
-        """Publish new versions of ``tables`` on top of ``base_version``.
-
+    @staticmethod
+    def ddl(df: DataFrame) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        rel = os.path.join(_DATA, f"{name}-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(os.path.join(self.root, rel))
+        return rel
+
+    def commit(self, base_version: int, replace: dict[str, DataFrame] | None = None,
+               add: dict[str, DataFrame] | None = None, rows: dict[str, tuple[str, list]] | None = None,
+               additive: dict[str, tuple[str, str]] | None = None, info: dict | None = None) -> int:
+        """Publish a new version on top of ``base_version``.
+
+        ``replace`` rewrites Parquet tables (``additive`` names the key and
+        value columns of those that sum per key); ``add`` appends a delta
+        segment to additive tables; ``rows`` sets row tables to (schema, rows).
         Tables not named keep their content.  Raises ``ConcurrentCommit`` when
         ``base_version`` is no longer the newest version.
         """
         if self.version() != base_version:
             raise ConcurrentCommit(f"store moved past version {base_version}")
-        base = self.manifest(base_version)
-        staged = {}
-        for name, df in tables.items():
-            rel = os.path.join(_DATA, f"{name}-{uuid.uuid4().hex}")
-            df.write.mode("errorifexists").parquet(os.path.join(self.root, rel))
-            staged[name] = {"path": rel, "rows": None}
-        manifest = {"version": base_version + 1, "parent": base_version,
-                    "tables": {**base["tables"], **staged}, "info": info or {},
-                    "committed_at": time.time()}
+        tables = dict(self.manifest(base_version)["tables"])
+        additive = additive or {}
+        for name, df in (replace or {}).items():
+            entry = {"kind": "parquet", "paths": [self._write(name, df)], "schema": self.ddl(df)}
+            if name in additive:
+                entry.update(kind="additive", key=additive[name][0], value=additive[name][1])
+            tables[name] = entry
+        for name, df in (add or {}).items():
+            entry = dict(tables[name])
+            if entry["kind"] != "additive":
+                raise TypeError(f"table {name!r} is not additive")
+            if len(entry["paths"]) >= COMPACT_AFTER:
+                merged = self._read_entry(entry).unionByName(df).groupBy(entry["key"]).agg(
+                    F.sum(entry["value"]).cast("long").alias(entry["value"]))
+                entry["paths"] = [self._write(name, merged)]
+            else:
+                entry["paths"] = entry["paths"] + [self._write(name, df)]
+            tables[name] = entry
+        for name, (schema, values) in (rows or {}).items():
+            tables[name] = {"kind": "rows", "schema": schema,
+                            "rows": [[_to_json(x) for x in r] for r in values]}
+        manifest = {"version": base_version + 1, "parent": base_version, "tables": tables,
+                    "info": info or {}, "committed_at": time.time()}
         target = os.path.join(self.root, _COMMITS, f"{base_version + 1:020d}.json")
         try:
             fd = os.open(target, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)

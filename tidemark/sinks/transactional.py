@@ -3,7 +3,9 @@
 ``commit_batch`` adds the batch's counts into the result table and moves every
 ranged partition's ledger offset with a compare-and-set against the ledger as
 stored: either both tables change together or neither does and an error is
-raised.
+raised.  The ledger holds one row per partition, so the comparison runs on
+those rows in the driver; the counts stay distributed and are appended as one
+delta segment of the additive result table.
 """
 
 from __future__ import annotations
@@ -11,32 +13,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ledger import OffsetMismatch, additive_upsert, apply_ranges, cas_misses
+from tidemark.operators.ledger import OffsetMismatch
 from tidemark.sinks.store import TableStore
 
 LEDGER = "kafka_offset"
 RESULTS = "error_log"
+LEDGER_DDL = "topic string, partition int, offset long"
 
 
-def commit_batch(store: TableStore, base_version: int, counts: DataFrame, ranges: DataFrame,
-                 results: str = RESULTS, key: str = "log_time", value: str = "log_count",
-                 ledger_name: str = LEDGER, info: dict | None = None) -> int:
+def ledger_offsets(store: TableStore, version: int | None = None, topic: str | None = None) -> dict:
+    """The ledger of a version as {(topic, partition): offset}."""
+    return {(t, p): o for t, p, o in store.rows(LEDGER, version) if topic is None or t == topic}
+
+
+def seed_store(store: TableStore, ledger: DataFrame, results: DataFrame, results_name: str = RESULTS,
+               key: str = "log_time", value: str = "log_count") -> int:
+    """Publish the first version of a store from an existing ledger and result table."""
+    rows = [tuple(r) for r in ledger.select("topic", "partition", "offset").collect()]
+    return store.commit(store.version(), replace={results_name: results},
+                        additive={results_name: (key, value)}, rows={LEDGER: (LEDGER_DDL, rows)},
+                        info={"seed": True})
+
+
+def commit_ledger(store: TableStore, base_version: int, offsets: dict, info: dict | None = None) -> int:
+    rows = sorted((t, p, o) for (t, p), o in offsets.items())
+    return store.commit(base_version, rows={LEDGER: (LEDGER_DDL, rows)}, info=info)
+
+
+def commit_batch(store: TableStore, base_version: int, counts: DataFrame, ranges,
+                 results: str = RESULTS, info: dict | None = None) -> int:
     """Atomically add ``counts`` to the result table and advance the ledger by ``ranges``.
 
-    Every range's from_offset must equal its partition's stored offset in
-    ``base_version``, and no other commit may have landed since; otherwise
-    ``OffsetMismatch`` or ``ConcurrentCommit`` is raised and nothing changes.
-    Returns the new version.
+    ``ranges`` holds (topic, partition, from_offset, until_offset), as rows or
+    a DataFrame with one row per partition.  Every from_offset must equal its
+    partition's stored offset in ``base_version`` and no other commit may have
+    landed since; otherwise ``OffsetMismatch`` or ``ConcurrentCommit`` is
+    raised and nothing changes.  Returns the new version.
     """
-    ledger = store.read(ledger_name, base_version)
-    ranges = ranges.select("topic", "partition", "from_offset", "until_offset")
-    misses = cas_misses(ledger, ranges).collect()
+    if isinstance(ranges, DataFrame):
+        ranges = [tuple(r) for r in ranges.select("topic", "partition", "from_offset", "until_offset").collect()]
+    ledger = ledger_offsets(store, base_version)
+    misses = [{"topic": t, "partition": p, "from_offset": f, "until_offset": u}
+              for t, p, f, u in ranges if ledger.get((t, p)) != f]
     if misses:
-        raise OffsetMismatch(sorted(m.asDict() for m in misses))
-    new_ledger = apply_ranges(ledger, ranges)
-    stored = store.read(results, base_version)
-    merged = additive_upsert(stored, counts.select(key, value), key, value)
-    return store.commit(base_version, {results: merged, ledger_name: new_ledger}, info)
+        raise OffsetMismatch(sorted(misses, key=lambda m: (m["topic"], m["partition"])))
+    for t, p, _, u in ranges:
+        ledger[(t, p)] = u
+    rows = sorted((t, p, o) for (t, p), o in ledger.items())
+    return store.commit(base_version, add={results: counts}, rows={LEDGER: (LEDGER_DDL, rows)}, info=info)
 
 
 def transactional_sink(store: TableStore, records: DataFrame, topic: str = "svc-logs") -> DataFrame:
@@ -49,10 +73,15 @@ def transactional_sink(store: TableStore, records: DataFrame, topic: str = "svc-
     from tidemark.operators.logs import batch_errors_per_minute
     from tidemark.operators.records import batch_offset_ranges, distinct_records
 
+    spark = records.sparkSession
     version = store.version()
-    ledger = store.read(LEDGER, version).where(F.col("topic") == topic)
+    stored = spark.createDataFrame([(t, p, o) for (t, p), o in ledger_offsets(store, version, topic).items()],
+                                   "topic string, partition int, _stored long")
     batch = (distinct_records(records.where(F.col("topic") == topic), "key", "value", "timestamp")
-             .join(ledger.withColumnRenamed("offset", "_stored"), ["topic", "partition"])
-             .where(F.col("offset") >= F.col("_stored")).drop("_stored"))
-    new_version = commit_batch(store, version, batch_errors_per_minute(batch), batch_offset_ranges(batch))
+             .join(stored, ["topic", "partition"])
+             .where(F.col("offset") >= F.col("_stored")).drop("_stored")).persist()
+    try:
+        new_version = commit_batch(store, version, batch_errors_per_minute(batch), batch_offset_ranges(batch))
+    finally:
+        batch.unpersist()
     return store.read(LEDGER, new_version).where(F.col("topic") == topic)

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.commits import committed_positions
-from tidemark.operators.ledger import insert_if_absent, read_offsets
 from tidemark.operators.logs import batch_errors_per_minute
 from tidemark.operators.records import (
     batched_records, distinct_records, of_topics, partition_bounds,
@@ -40,7 +39,7 @@ from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE
 from tidemark.operators.text import batch_word_count, word_count
 from tidemark.sinks.console import console_sink
 from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch
+from tidemark.sinks.transactional import RESULTS, commit_batch, commit_ledger, ledger_offsets
 from tidemark.sources.tables import PARTITION_KEY
 from tidemark.streaming.runner import per_batch
 
@@ -149,43 +148,40 @@ def committed_word_count(stream: DataFrame, starts: DataFrame, output: str | Non
 
 
 # ------------------------------------------------------------- exactly once
-def seed_store(store: TableStore, tables: dict[str, DataFrame]) -> int:
-    """Publish the first version of a store from existing tables."""
-    return store.commit(store.version(), tables, {"seed": True})
+def _ledger_frame(spark, offsets: dict) -> DataFrame:
+    return spark.createDataFrame([(t, p, o) for (t, p), o in offsets.items()],
+                                 "topic string, partition int, _stored long")
 
 
 def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_lost: str = "fail",
                  require_rows: bool = True) -> None:
     """Fail before reading when the topic has no ledger row or input was lost.
 
-    ``bounds`` holds each partition's first retained offset.  With
-    ``on_lost="skip"`` a lost partition's offset is moved up to its first
+    ``bounds`` holds each partition's first retained offset (``first_offset``).
+    With ``on_lost="skip"`` a lost partition's offset is moved up to its first
     retained offset (committed on its own) instead of failing.
     """
     version = store.version()
-    ledger = read_offsets(store.read(LEDGER, version), topic)
-    if require_rows and not ledger.limit(1).collect():
+    offsets = ledger_offsets(store, version, topic)
+    if require_rows and not offsets:
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
-    if bounds is None:
+    if bounds is None or not offsets:
         return
-    lost = (ledger.join(bounds.select(*PARTITION_KEY, "first_offset"), PARTITION_KEY)
-            .where(F.col("offset") < F.col("first_offset")))
-    rows = lost.collect()
-    if not rows:
+    firsts = {(r.topic, r.partition): r.first_offset
+              for r in bounds.where(F.col("topic") == topic).select(*PARTITION_KEY, "first_offset").collect()}
+    lost = sorted((k, o, firsts[k]) for k, o in offsets.items() if k in firsts and o < firsts[k])
+    if not lost:
         return
     if on_lost == "fail":
-        names = ", ".join(f"{r.topic}:{r.partition} stored {r.offset} first {r.first_offset}"
-                          for r in sorted(rows))
+        names = ", ".join(f"{t}:{p} stored {o} first {f}" for (t, p), o, f in lost)
         raise LostInput(f"input lost before it was read: {names}")
-    moves = lost.select(*PARTITION_KEY, F.col("offset").alias("from_offset"),
-                        F.col("first_offset").alias("until_offset"))
-    full = store.read(LEDGER, version)
-    moved = (full.join(moves, PARTITION_KEY, "left")
-             .select(*PARTITION_KEY, F.coalesce("until_offset", "offset").cast("long").alias("offset")))
-    store.commit(version, {LEDGER: moved}, {"skipped_lost_input": True})
+    moved = ledger_offsets(store, version)
+    for k, _, f in lost:
+        moved[k] = f
+    commit_ledger(store, version, moved, {"skipped_lost_input": True})
 
 
-def ledger_batch(store: TableStore, topic: str, results: str, delta_fn, key: str, value: str):
+def ledger_batch(store: TableStore, topic: str, results: str, delta_fn):
     """A ``foreachBatch`` function committing per-batch deltas exactly once.
 
     Per batch: read the ledger, drop records below the stored offsets (replays
@@ -195,17 +191,16 @@ def ledger_batch(store: TableStore, topic: str, results: str, delta_fn, key: str
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         version = store.version()
-        ledger = read_offsets(store.read(LEDGER, version), topic).withColumnRenamed("offset", "_stored")
+        offsets = ledger_offsets(store, version, topic)
         fresh = (distinct_records(of_topics(batch, topic), "key", "value", "timestamp")
-                 .join(ledger, PARTITION_KEY)
+                 .join(_ledger_frame(batch.sparkSession, offsets), PARTITION_KEY)
                  .where(F.col("offset") >= F.col("_stored"))).persist()
         try:
-            ranges = fresh.groupBy(*PARTITION_KEY).agg(
-                F.min("_stored").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-            if not ranges.limit(1).collect():
+            ends = fresh.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset")).collect()
+            if not ends:
                 return
-            delta = delta_fn(fresh.drop("_stored"))
-            commit_batch(store, version, delta, ranges, results=results, key=key, value=value,
+            ranges = [(r.topic, r.partition, offsets[(r.topic, r.partition)], r.until_offset) for r in ends]
+            commit_batch(store, version, delta_fn(fresh.drop("_stored")), ranges, results=results,
                          info={"batch_id": batch_id})
         finally:
             fresh.unpersist()
@@ -223,7 +218,7 @@ def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: st
     (first retained offset per partition) shows lost input.
     """
     check_ledger(store, topic, bounds, "fail")
-    fn = ledger_batch(store, topic, RESULTS, batch_errors_per_minute, "log_time", "log_count")
+    fn = ledger_batch(store, topic, RESULTS, batch_errors_per_minute)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "exactly-once"),
                      interval_seconds, available_now)
@@ -232,13 +227,14 @@ def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: st
 def register_partitions(store: TableStore, partitions: DataFrame, topic: str) -> int:
     """Add declared partitions of ``topic`` missing from the ledger at offset 0."""
     version = store.version()
-    ledger = store.read(LEDGER, version)
-    declared = (partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct()
-                .withColumn("offset", F.lit(0).cast("long")))
-    new = declared.join(ledger.select(*PARTITION_KEY), PARTITION_KEY, "left_anti")
-    if not new.limit(1).collect():
+    offsets = ledger_offsets(store, version)
+    declared = partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct().collect()
+    new = [(r.topic, r.partition) for r in declared if (r.topic, r.partition) not in offsets]
+    if not new:
         return version
-    return store.commit(version, {LEDGER: insert_if_absent(ledger, new)}, {"registered": True})
+    for k in new:
+        offsets[k] = 0
+    return commit_ledger(store, version, offsets, {"registered": len(new)})
 
 
 def bootstrapped_error_counts(stream: DataFrame, store: TableStore, partitions: DataFrame,
@@ -250,9 +246,6 @@ def bootstrapped_error_counts(stream: DataFrame, store: TableStore, partitions:
     Lost input is checked for offsets stored before registration; a newly
     registered partition is read from whatever its source still retains.
     """
-    if not store.has(LEDGER):
-        seed_store(store, {LEDGER: partitions.limit(0).select(
-            *PARTITION_KEY, F.lit(0).cast("long").alias("offset"))})
     check_ledger(store, topic, bounds, "fail", require_rows=False)
     register_partitions(store, partitions, topic)
     return exactly_once_error_counts(stream, store, work_dir, topic, None, checkpoint,
@@ -271,13 +264,12 @@ def cumulative_word_counts(stream: DataFrame, store: TableStore, work_dir: str,
     A partition whose input was lost is read from its first retained record.
     """
     check_ledger(store, topic, bounds, "skip")
-    fn = ledger_batch(store, topic, WORD_TOTALS, batch_word_count, "word", "word_count")
+    fn = ledger_batch(store, topic, WORD_TOTALS, batch_word_count)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "cumulative-words"),
                      interval_seconds, available_now)
 
 
-
 # ---------------------------------------------------------------- read log
 def record_read_log(stream: DataFrame, output: str, checkpoint: str, run: int,
                     interval_seconds: float = 5.0, available_now: bool = False):
