@@ -122,3 +122,16 @@ def test_lag_stats(spark, base):
         target = max(1, -(-int(q * n * 1000) // 1000))
         ranks = [i + 1 for i, x in enumerate(ls) if abs(x - v) < 1e-6]
         assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_counts_do_not_depend_on_session_zone(spark, small):
+    recs = _records(spark, small)
+    base = sorted(tuple(r) for r in logs.errors_per_minute(recs, "svc-logs", 5.0).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in logs.errors_per_minute(recs, "svc-logs", 5.0).collect())
+        dense = logs.error_counts_dense(recs).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == base
+    assert dense == logs.error_counts_dense(recs).count()

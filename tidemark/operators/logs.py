@@ -114,7 +114,7 @@ def errors_per_minute(records: DataFrame, topic: str = "svc-logs", interval_seco
         *RECORD_KEY, "timestamp",
         F.when((F.col("level") == ERROR) & F.col("time").isNotNull(),
                minute_floor(F.col("time"))).alias("log_time"))
-    batched = with_batch_start(flagged.dropDuplicates(RECORD_KEY), interval_seconds, block_size)
+    batched = with_batch_start(flagged.dropDuplicates(RECORD_KEY), interval_seconds, block_size, raw=src)
     return (batched.where(F.col("log_time").isNotNull())
             .groupBy("batch_start", "log_time").agg(F.count(F.lit(1)).alias("log_count")))
 

@@ -72,7 +72,7 @@ def batched_records(records: DataFrame, interval_seconds: float, *columns,
                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Distinct records with ``batch_start`` and the given extra columns."""
     return with_batch_start(distinct_records(records, "timestamp", *columns),
-                            interval_seconds, block_size)
+                            interval_seconds, block_size, raw=records)
 
 
 def offset_ranges(records: DataFrame, interval_seconds: float = 5.0,

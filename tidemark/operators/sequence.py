@@ -23,18 +23,23 @@ def _with_block(df: DataFrame, block_size: int) -> DataFrame:
     return df.withColumn(_BLOCK, F.expr(f"`offset` div {int(block_size)}"))
 
 
-def with_arrival(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def with_arrival(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                 raw: DataFrame | None = None) -> DataFrame:
     """Add ``arrival``: the largest timestamp at or below each record's offset.
 
     Producers' clocks can step back, so a record becomes readable only once the
     newest record before it in its partition has landed.  ``records`` holds
     topic, partition, offset and timestamp; repeated records do not change the
-    result because a running maximum ignores copies.
+    result because a running maximum ignores copies.  ``raw`` may give the
+    same records before de-duplication: the per-block maxima are then taken
+    from it, which saves a shuffle.
     """
     blocked = _with_block(records, block_size)
+    maxima_from = blocked if raw is None else _with_block(
+        raw.select("topic", "partition", "offset", "timestamp"), block_size)
     inside = Window.partitionBy("topic", "partition", _BLOCK).orderBy("offset") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    block_max = blocked.groupBy("topic", "partition", _BLOCK).agg(F.max("timestamp").alias("_bmax"))
+    block_max = maxima_from.groupBy("topic", "partition", _BLOCK).agg(F.max("timestamp").alias("_bmax"))
     before = Window.partitionBy("topic", "partition").orderBy(_BLOCK) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.select("topic", "partition", _BLOCK, F.max("_bmax").over(before).alias("_prior"))
@@ -45,14 +50,14 @@ def with_arrival(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Da
 
 
 def with_batch_start(records: DataFrame, interval_seconds: float,
-                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                     block_size: int = DEFAULT_BLOCK_SIZE, raw: DataFrame | None = None) -> DataFrame:
     """Add ``batch_start``: the arrival time floored to a multiple of the interval.
 
     This is the micro-batch a trigger every ``interval_seconds`` (aligned to the
     epoch) would read the record in.  Each batch holds a contiguous run of each
     partition's offsets.
     """
-    return (with_arrival(records, block_size)
+    return (with_arrival(records, block_size, raw)
             .withColumn("batch_start", floor_timestamp(F.col("arrival"), interval_seconds))
             .drop("arrival"))
 

@@ -57,7 +57,7 @@ def word_count(records: DataFrame, interval_seconds: float = 2.0, topic: str | N
     the texts, so the long values are shuffled once.
     """
     src = of_topics(records, topic) if topic is not None else records
-    batches = with_batch_start(distinct_records(src, "timestamp"), interval_seconds, block_size) \
+    batches = with_batch_start(distinct_records(src, "timestamp"), interval_seconds, block_size, raw=src) \
         .select(*RECORD_KEY, "batch_start")
     texts = decoded_texts(src)
     return count_words(words(texts.join(batches, RECORD_KEY), "batch_start"), "batch_start")

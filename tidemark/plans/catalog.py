@@ -28,7 +28,7 @@ from tidemark.sinks.console import console_sink as _print_batch
 from tidemark.sinks.store import TableStore
 from tidemark.sinks.transactional import RESULTS, seed_store, transactional_sink as _commit_one_batch
 from tidemark.sources.tables import (
-    COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RECORD_KEY, TEXT_TABLE, read_records, read_table, stream_records,
+    COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY, TEXT_TABLE, read_records, read_table, stream_records,
 )
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import per_batch as _per_batch, run_to_end
@@ -89,21 +89,28 @@ def subscribe_topics(spark, base, topics=("svc-logs", "edge-logs")):
     def land(batch, batch_id):
         R.dedupe_records(batch).drop("copies").write.mode("append").parquet(out)
 
-    stream = R.of_topics(stream_records(spark, base), list(topics))
+    from tidemark.sources.topics import subscribe_topics as subscribe
+    stream = subscribe(stream_records(spark, base), list(topics))
     run_to_end(_per_batch(stream, land, os.path.join(work, "checkpoint"), available_now=True))
     landed = _read_output(spark, out, "key binary, value binary, topic string, partition int, offset long, "
                                       "timestamp timestamp, timestamp_type int")
-    return landed.dropDuplicates(RECORD_KEY)
+    return landed.dropDuplicates(RECORD_KEY).select(*RAW_RECORD_SCHEMA.fieldNames())
 
 
 def assign_partitions(spark, base):
-    """Records of the partitions stored in the ledger, each from its stored offset."""
-    assignment = read_table(spark, base, "kafka_offset").select(
-        *PARTITION_KEY, F.col("offset").alias("start_offset"))
-    return (_all(spark, base).join(assignment, PARTITION_KEY)
-            .where(F.col("offset") >= F.col("start_offset"))
-            .select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
-            .dropDuplicates(RECORD_KEY))
+    """Stream the partitions stored in the ledger, each from its stored offset; return the records."""
+    from tidemark.sources.topics import assign_partitions as assign
+    work = new_run_dir(spark, "assign")
+    out = os.path.join(work, "records")
+
+    def land(batch, batch_id):
+        R.dedupe_records(batch).drop("copies").write.mode("append").parquet(out)
+
+    stream = assign(stream_records(spark, base), read_table(spark, base, "kafka_offset"))
+    run_to_end(_per_batch(stream, land, os.path.join(work, "checkpoint"), available_now=True))
+    landed = _read_output(spark, out, "key binary, value binary, topic string, partition int, offset long, "
+                                      "timestamp timestamp, timestamp_type int")
+    return landed.dropDuplicates(RECORD_KEY).select(*RAW_RECORD_SCHEMA.fieldNames())
 
 
 # --------------------------------------------------------------------- logs
