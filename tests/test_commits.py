@@ -101,3 +101,25 @@ def test_rewind_moves_position_back(spark):
                                "until_offset long, committed_at timestamp")
     assert [(r.position, r.committed_at) for r in C.committed_positions(df).collect()] == [(4, t2)]
     assert [(r.covered, r.redelivered) for r in C.redelivered_offsets(df).collect()] == [(20, 6)]
+
+
+def test_commit_gaps(spark, small):
+    commits = bf.load(small, "group_commits")
+    cover = {}
+    for c in commits:
+        if c["until_offset"] > c["from_offset"]:
+            s = cover.setdefault((c["group_id"], c["topic"], c["partition"]), set())
+            s.update(range(c["from_offset"], c["until_offset"]))
+    rows = bf.load(small, "log_records") + bf.load(small, "text_records")
+    keys = {(r["topic"], r["partition"], r["offset"]) for r in rows}
+    want = []
+    for (g, t, p), offs in cover.items():
+        s = sorted(offs)
+        for a, b in zip(s, s[1:]):
+            if b > a + 1:
+                n = sum(1 for o in range(a + 1, b) if (t, p, o) in keys)
+                want.append((g, t, p, a + 1, b, b - a - 1, n))
+    for block in (5, 1 << 16):
+        got = sorted(tuple(r) for r in C.commit_gaps(read_table(spark, small, "group_commits"),
+                                                     read_records(spark, small), block).collect())
+        assert got == sorted(want)

@@ -135,3 +135,22 @@ def test_counts_do_not_depend_on_session_zone(spark, small):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == base
     assert dense == logs.error_counts_dense(recs).count()
+
+
+def test_fields_and_times_per_record(spark, base):
+    rows = bf.distinct(bf.load(base, "log_records"))
+    fields = {(r.topic, r.partition, r.offset): (r.time_text, r.level)
+              for r in logs.extract_log_fields(_records(spark, base)).collect()}
+    times = {(r.topic, r.partition, r.offset): r.time for r in logs.parse_log_time(_records(spark, base)).collect()}
+    for r in rows:
+        k = (r["topic"], r["partition"], r["offset"])
+        v = bf.decode(r["value"])
+        assert fields[k] == bf.fields(v), v
+        assert times[k] == bf.parse_time(v), v
+
+
+def test_error_counts_by_topic_hour(spark, base):
+    rows = bf.load(base, "log_records")
+    want = Counter((r["topic"], t.replace(minute=0, second=0)) for r, t, lv in bf.parsed(rows) if lv == "ERROR")
+    got = {(r.topic, r.hour_start): r.log_count for r in logs.error_counts_by_topic_hour(_records(spark, base)).collect()}
+    assert got == dict(want)

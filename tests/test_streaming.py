@@ -223,3 +223,26 @@ def test_store_compacts_additive_segments(spark):
     assert len(entry["paths"]) < S.COMPACT_AFTER
     assert [tuple(r) for r in st.read(RESULTS).collect()] == [(t0, S.COMPACT_AFTER + 3)]
     assert st.rows(LEDGER) == [("t", 0, S.COMPACT_AFTER + 3)]
+
+
+def test_rate_limited_catch_up(spark, small):
+    from tidemark.plans.catch_up import rate_limited_catch_up
+    store = _store(spark, small, os.path.join(_scratch(), "store"))
+    m = 97
+    got = {(r.topic, r.partition): (r.offset, r.rounds)
+           for r in rate_limited_catch_up(store, read_records(spark, small, ("log_records",)), "svc-logs", m).collect()}
+    want_counts, _ = _expected_counts(small)
+    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want_counts
+    rows = [r for r in bf.load(small, "log_records") if r["topic"] == "svc-logs"]
+    largest = {}
+    for r in rows:
+        k = (r["topic"], r["partition"])
+        largest[k] = max(largest.get(k, -1), r["offset"])
+    for r in bf.load(small, "kafka_offset"):
+        k = (r["topic"], r["partition"])
+        if r["topic"] != "svc-logs":
+            continue
+        if k in largest and largest[k] >= r["offset"]:
+            assert got[k] == (largest[k] + 1, -(-(largest[k] + 1 - r["offset"]) // m))
+        else:
+            assert got[k] == (r["offset"], 0)

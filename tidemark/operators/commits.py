@@ -76,38 +76,63 @@ def redelivered_offsets(commits: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("depth") >= 2, length)), F.lit(0)).cast("long").alias("redelivered"))
 
 
-def covered_records(keys: DataFrame, intervals: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def covered_records(keys: DataFrame, intervals: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                    carry=()) -> DataFrame:
     """Records whose offset lies in one of the disjoint [from, until) intervals.
 
     An interval join done as an equi-join: intervals are cut at offset-block
     boundaries and joined on (topic, partition, block), so each record meets
-    only the pieces of its own block.
+    only the pieces of its own block.  ``carry`` names interval columns to keep.
     """
     b = int(block_size)
     pieces = (intervals
               .withColumn("_block", F.explode(F.sequence(F.expr(f"from_offset div {b}"),
                                                         F.expr(f"(until_offset - 1) div {b}"))))
-              .select(*PARTITION_KEY, "_block", "from_offset", "until_offset"))
+              .select(*PARTITION_KEY, "_block", "from_offset", "until_offset", *carry))
     return (keys.withColumn("_block", F.expr(f"`offset` div {b}"))
             .join(pieces, PARTITION_KEY + ["_block"])
             .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
-            .select(*keys.columns))
+            .select(*keys.columns, *carry))
 
 
-def group_coverage(commits: DataFrame, group: str) -> DataFrame:
-    """Disjoint offset intervals a group has committed, per partition."""
-    ranges = _commit_ranges(commits.where(F.col("group_id") == group))
-    seg = _coverage_segments(ranges, GROUP_KEY)
-    # Merge touching segments into maximal intervals.
-    w = Window.partitionBy(*PARTITION_KEY).orderBy("from_offset")
+def merged_coverage(commits: DataFrame) -> DataFrame:
+    """Disjoint maximal offset intervals each group has committed, per partition."""
+    seg = _coverage_segments(_commit_ranges(commits), GROUP_KEY)
+    w = Window.partitionBy(*GROUP_KEY).orderBy("from_offset")
     starts = (seg.withColumn("_prev_end", F.lag("until_offset").over(w))
               .withColumn("_new", F.when(F.col("_prev_end") == F.col("from_offset"), 0).otherwise(1))
               .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return starts.groupBy(*PARTITION_KEY, "_run").agg(
+    return starts.groupBy(*GROUP_KEY, "_run").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")) \
         .drop("_run")
 
 
+def group_coverage(commits: DataFrame, group: str) -> DataFrame:
+    """Disjoint offset intervals one group has committed, per partition."""
+    return merged_coverage(commits.where(F.col("group_id") == group)).drop("group_id")
+
+
+def commit_gaps(commits: DataFrame, records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Offsets a group skipped between its first and last committed offset.
+
+    The at-most-once counterpart of ``redelivered_offsets``: one row per
+    maximal run of offsets no commit of the group covers, with ``records``,
+    the retained records inside it (records skipped, not only offset holes).
+    """
+    cov = merged_coverage(commits)
+    w = Window.partitionBy(*GROUP_KEY).orderBy("from_offset")
+    gaps = (cov.withColumn("_next", F.lead("from_offset").over(w))
+            .where(F.col("_next") > F.col("until_offset"))
+            .select(*GROUP_KEY, F.col("until_offset").alias("from_offset"), F.col("_next").alias("until_offset")))
+    keys = records.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    inside = (covered_records(keys, gaps, block_size, carry=("group_id", "from_offset"))
+              .groupBy(*GROUP_KEY, "from_offset").agg(F.count(F.lit(1)).alias("records")))
+    return (gaps.join(inside, GROUP_KEY + ["from_offset"], "left")
+            .select(*GROUP_KEY, "from_offset", "until_offset",
+                    (F.col("until_offset") - F.col("from_offset")).alias("size"),
+                    F.coalesce("records", F.lit(0)).cast("long").alias("records")))
+
+
 def start_position(partitions: DataFrame, records: DataFrame, commits: DataFrame,
                    topic: str = "chat-text", group: str = "wordcount-live",
                    policy: str = "earliest") -> DataFrame:

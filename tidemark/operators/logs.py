@@ -162,6 +162,14 @@ def errors_per_window(records: DataFrame, topic: str = "svc-logs", minutes: int
     return rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("log_count"))
 
 
+def error_counts_by_topic_hour(records: DataFrame) -> DataFrame:
+    """ERROR lines per log topic and event-time hour, for dashboards without minute detail."""
+    rows = (parse_lines(records, level=ERROR)
+            .select(*RECORD_KEY, window_floor(F.col("time"), 60).alias("hour_start"))
+            .dropDuplicates(RECORD_KEY))
+    return rows.groupBy("topic", "hour_start").agg(F.count(F.lit(1)).alias("log_count"))
+
+
 def dense_minutes(counts: DataFrame) -> DataFrame:
     """Per-minute counts with zero rows for quiet minutes between the first and last.
 

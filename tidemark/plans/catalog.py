@@ -143,6 +143,10 @@ def error_counts_backfill(spark, base):
     return backfill.backfill_error_counts(_logs(spark, base), target, LOG_TOPIC)
 
 
+def error_counts_by_topic_hour(spark, base):
+    return G.error_counts_by_topic_hour(_logs(spark, base))
+
+
 def level_counts_per_minute(spark, base):
     return G.level_counts_per_minute(_logs(spark, base), LOG_TOPIC)
 
@@ -278,6 +282,10 @@ def redelivered_offsets(spark, base):
     return C.redelivered_offsets(read_table(spark, base, "group_commits"))
 
 
+def commit_gaps(spark, base):
+    return C.commit_gaps(read_table(spark, base, "group_commits"), _all(spark, base))
+
+
 def start_position(spark, base):
     return C.start_position(read_table(spark, base, "topic_partitions"), _all(spark, base),
                             read_table(spark, base, "group_commits"), TEXT_TOPIC, "wordcount-live", "earliest")
