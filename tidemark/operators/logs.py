@@ -124,6 +124,22 @@ def batch_errors_per_minute(batch: DataFrame) -> DataFrame:
     return count_by_minute(error_minutes(batch))
 
 
+def error_minute_or_null(records: DataFrame) -> DataFrame:
+    """Per row: record key and the minute of its line if it is a parsed ERROR line, else null.
+
+    Narrow rows for de-duplication and offset ranges, computed before any shuffle.
+    """
+    return _fields(records).select(
+        *RECORD_KEY,
+        F.when((F.col("level") == ERROR) & F.col("time").isNotNull(),
+               minute_floor(F.col("time"))).alias("log_time"))
+
+
+def count_error_minutes(narrow: DataFrame) -> DataFrame:
+    """Counts per minute of distinct narrow rows from ``error_minute_or_null``."""
+    return count_by_minute(narrow.where(F.col("log_time").isNotNull()))
+
+
 def level_counts_per_minute(records: DataFrame, topic: str = "svc-logs") -> DataFrame:
     """Parsed lines per (minute, level), for every level."""
     parsed = (parse_lines(of_topics(records, topic))

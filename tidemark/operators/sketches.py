@@ -1,6 +1,7 @@
 """Mergeable heavy-hitter summaries (Misra-Gries) for frequent words.
 
-Each task reduces its tokens to at most ``k`` counters; the summaries are then
+Each task tokenizes its decoded values and reduces the tokens to at most
+``k`` counters; the summaries are then
 summed per word by Spark and reduced to ``k`` counters again.  Every estimate
 lies in [count - N/(k+1), count], so with k >= 1/e the error is below e*N, and
 only k rows per task are shuffled instead of the task's whole vocabulary.
@@ -10,13 +11,14 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.text import decoded_texts, words
+from tidemark.operators.text import decoded_texts
 
 _SUMMARY_SCHEMA = "word string, c long, n long"
 
@@ -35,17 +37,33 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
+def _tokens(value):
+    """Tokens of one decoded value; the same rule as ``tidemark.functions.tokens``."""
+    if value is None:
+        return ()
+    if value == "":
+        return ("",)
+    trimmed = value.rstrip(" ")
+    return trimmed.split(" ") if trimmed else ()
+
+
 def _local_summaries(k: int):
     def summarize(batches):
         local: pd.Series | None = None
         n = 0
         for pdf in batches:
-            n += len(pdf)
-            vc = pdf["word"].value_counts()
+            counts = Counter()
+            for value in pdf["value"]:
+                counts.update(_tokens(value))
+            n += sum(counts.values())
+            if not counts:
+                continue
+            vc = pd.Series(counts, dtype="int64")
             local = vc if local is None else local.add(vc, fill_value=0)
             if len(local) > 8 * k:
                 local = _reduce(local, k)
         if local is None:
+            yield pd.DataFrame({"word": [None], "c": [0], "n": [n]})
             return
         local = _reduce(local, k)
         yield pd.DataFrame({"word": local.index.astype(object), "c": local.values.astype("int64"),
@@ -60,9 +78,9 @@ def frequent_words_approx(records: DataFrame, topic: str = "chat-text", share: f
     if not 0 < error < share:
         raise ValueError("need 0 < error < share")
     k = int(math.ceil(1.0 / error))
-    tokens = words(decoded_texts(records, topic))
+    texts = decoded_texts(records, topic).select("value")
     # At most k + 1 rows per task; kept so the total and the merge reuse one pass.
-    parts = tokens.mapInPandas(_local_summaries(k), _SUMMARY_SCHEMA).persist()
+    parts = texts.mapInPandas(_local_summaries(k), _SUMMARY_SCHEMA).persist()
     total = parts.agg(F.sum("n")).collect()[0][0] or 0
     merged = (parts.where(F.col("word").isNotNull())
               .groupBy("word").agg(F.sum("c").alias("c")))

@@ -70,18 +70,19 @@ def transactional_sink(store: TableStore, records: DataFrame, topic: str = "svc-
     so a partition whose first batch record lies above the stored offset fails
     the compare-and-set.  Returns the topic's ledger after the commit.
     """
-    from tidemark.operators.logs import batch_errors_per_minute
-    from tidemark.operators.records import batch_offset_ranges, distinct_records
+    from tidemark.operators.logs import count_error_minutes, error_minute_or_null
+    from tidemark.operators.records import batch_offset_ranges
 
     spark = records.sparkSession
     version = store.version()
     stored = spark.createDataFrame([(t, p, o) for (t, p), o in ledger_offsets(store, version, topic).items()],
                                    "topic string, partition int, _stored long")
-    batch = (distinct_records(records.where(F.col("topic") == topic), "key", "value", "timestamp")
+    batch = (error_minute_or_null(records.where(F.col("topic") == topic))
              .join(stored, ["topic", "partition"])
-             .where(F.col("offset") >= F.col("_stored")).drop("_stored")).persist()
+             .where(F.col("offset") >= F.col("_stored")).drop("_stored")
+             .dropDuplicates(["topic", "partition", "offset"])).persist()
     try:
-        new_version = commit_batch(store, version, batch_errors_per_minute(batch), batch_offset_ranges(batch))
+        new_version = commit_batch(store, version, count_error_minutes(batch), batch_offset_ranges(batch))
     finally:
         batch.unpersist()
     return store.read(LEDGER, new_version).where(F.col("topic") == topic)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.commits import committed_positions
-from tidemark.operators.logs import batch_errors_per_minute
+from tidemark.operators.logs import count_error_minutes, error_minute_or_null
 from tidemark.operators.records import (
     batched_records, distinct_records, of_topics, partition_bounds,
 )
@@ -181,20 +181,28 @@ def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_los
     commit_ledger(store, version, moved, {"skipped_lost_input": True})
 
 
-def ledger_batch(store: TableStore, topic: str, results: str, delta_fn):
+def _texts(records: DataFrame) -> DataFrame:
+    return records.select("topic", "partition", "offset", "value")
+
+
+def ledger_batch(store: TableStore, topic: str, results: str, narrow_fn, delta_fn):
     """A ``foreachBatch`` function committing per-batch deltas exactly once.
 
     Per batch: read the ledger, drop records below the stored offsets (replays
     of committed batches), compute the delta and the ranges (from the stored
     offset to the last record + 1), then commit both in one store version.  A
     batch whose records all lie below the ledger commits nothing.
+    ``narrow_fn`` projects raw records to the key and the columns the delta
+    needs, per row, before copies are removed; ``delta_fn`` turns the distinct
+    narrow rows into the counts to add.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         version = store.version()
         offsets = ledger_offsets(store, version, topic)
-        fresh = (distinct_records(of_topics(batch, topic), "key", "value", "timestamp")
+        fresh = (narrow_fn(of_topics(batch, topic))
                  .join(_ledger_frame(batch.sparkSession, offsets), PARTITION_KEY)
-                 .where(F.col("offset") >= F.col("_stored"))).persist()
+                 .where(F.col("offset") >= F.col("_stored"))
+                 .dropDuplicates(["topic", "partition", "offset"])).persist()
         try:
             ends = fresh.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset")).collect()
             if not ends:
@@ -218,7 +226,7 @@ def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: st
     (first retained offset per partition) shows lost input.
     """
     check_ledger(store, topic, bounds, "fail")
-    fn = ledger_batch(store, topic, RESULTS, batch_errors_per_minute)
+    fn = ledger_batch(store, topic, RESULTS, error_minute_or_null, count_error_minutes)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "exactly-once"),
                      interval_seconds, available_now)
@@ -264,7 +272,7 @@ def cumulative_word_counts(stream: DataFrame, store: TableStore, work_dir: str,
     A partition whose input was lost is read from its first retained record.
     """
     check_ledger(store, topic, bounds, "skip")
-    fn = ledger_batch(store, topic, WORD_TOTALS, batch_word_count)
+    fn = ledger_batch(store, topic, WORD_TOTALS, _texts, batch_word_count)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "cumulative-words"),
                      interval_seconds, available_now)
