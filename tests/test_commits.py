@@ -47,9 +47,10 @@ def test_positions_lag_and_repeats(spark, small):
         d = depth.setdefault(k, Counter())
         for o in range(c["from_offset"], c["until_offset"]):
             d[o] += 1
-    got = {(r.group_id, r.topic, r.partition): (r.covered, r.redelivered)
-           for r in C.redelivered_offsets(df).collect()}
-    assert got == {k: (len(d), sum(1 for v in d.values() if v >= 2)) for k, d in depth.items()}
+    for block in (3, 1 << 16):
+        got = {(r.group_id, r.topic, r.partition): (r.covered, r.redelivered)
+               for r in C.redelivered_offsets(df, block).collect()}
+        assert got == {k: (len(d), sum(1 for v in d.values() if v >= 2)) for k, d in depth.items()}
 
 
 def test_error_counts_for_ranges(spark, small):

@@ -1,9 +1,9 @@
 """Consumer-group commit log: positions, lag, repeats and replays of ranges.
 
 The commit log has one row per (batch, partition), so it grows with the number
-of batches, not with the records.  Record-side work is always an aggregation
-or an equi-join on (topic, partition, offset block), never a pairing of every
-record with every commit.
+of batches, not with the records.  Sweeps over committed ranges run per offset
+block, and record-side work is an aggregation or an equi-join on (topic,
+partition, offset block), never a pairing of every record with every commit.
 """
 
 from __future__ import annotations
@@ -55,21 +55,40 @@ def _commit_ranges(commits: DataFrame) -> DataFrame:
             .select(*GROUP_KEY, "from_offset", "until_offset", "committed_at").distinct())
 
 
-def _coverage_segments(ranges: DataFrame, keys) -> DataFrame:
-    """Sweep over range ends: segments [pos, next) with how many ranges cover them."""
-    ev = (ranges.select(*keys, F.col("from_offset").alias("pos"), F.lit(1).alias("d"))
-          .unionByName(ranges.select(*keys, F.col("until_offset").alias("pos"), F.lit(-1).alias("d")))
-          .groupBy(*keys, "pos").agg(F.sum("d").alias("d")))
-    w = Window.partitionBy(*keys).orderBy("pos")
+def _block_pieces(ranges: DataFrame, keys, block_size: int) -> DataFrame:
+    """Cut [from, until) ranges at offset-block boundaries: one piece per block touched."""
+    b = int(block_size)
+    block = F.col("_block")
+    return (ranges
+            .withColumn("_block", F.explode(F.sequence(F.expr(f"from_offset div {b}"),
+                                                      F.expr(f"(until_offset - 1) div {b}"))))
+            .select(*keys, "_block",
+                    F.greatest(F.col("from_offset"), block * b).alias("from_offset"),
+                    F.least(F.col("until_offset"), (block + 1) * b).alias("until_offset")))
+
+
+def _coverage_segments(ranges: DataFrame, keys, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Sweep over range ends, per offset block: segments [pos, next) and how many ranges cover them.
+
+    Ranges are cut at block boundaries first, so each window sorts only the
+    range ends inside one block of one partition, however long the commit
+    history of a hot partition grows.
+    """
+    bk = list(keys) + ["_block"]
+    pieces = _block_pieces(ranges, keys, block_size)
+    ev = (pieces.select(*bk, F.col("from_offset").alias("pos"), F.lit(1).alias("d"))
+          .unionByName(pieces.select(*bk, F.col("until_offset").alias("pos"), F.lit(-1).alias("d")))
+          .groupBy(*bk, "pos").agg(F.sum("d").alias("d")))
+    w = Window.partitionBy(*bk).orderBy("pos")
     return (ev.withColumn("depth", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("next", F.lead("pos").over(w))
             .where(F.col("next").isNotNull() & (F.col("depth") > 0))
-            .select(*keys, F.col("pos").alias("from_offset"), F.col("next").alias("until_offset"), "depth"))
+            .select(*bk, F.col("pos").alias("from_offset"), F.col("next").alias("until_offset"), "depth"))
 
 
-def redelivered_offsets(commits: DataFrame) -> DataFrame:
+def redelivered_offsets(commits: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per group and partition: offsets covered by any commit, and by two or more."""
-    seg = _coverage_segments(_commit_ranges(commits), GROUP_KEY)
+    seg = _coverage_segments(_commit_ranges(commits), GROUP_KEY, block_size)
     length = F.col("until_offset") - F.col("from_offset")
     return seg.groupBy(*GROUP_KEY).agg(
         F.sum(length).cast("long").alias("covered"),
@@ -95,21 +114,27 @@ def covered_records(keys: DataFrame, intervals: DataFrame, block_size: int = DEF
             .select(*keys.columns, *carry))
 
 
-def merged_coverage(commits: DataFrame) -> DataFrame:
-    """Disjoint maximal offset intervals each group has committed, per partition."""
-    seg = _coverage_segments(_commit_ranges(commits), GROUP_KEY)
-    w = Window.partitionBy(*GROUP_KEY).orderBy("from_offset")
+def merged_coverage(commits: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Disjoint offset intervals each group has committed, per partition and offset block.
+
+    Touching segments inside a block are merged; intervals never cross a
+    block boundary, so two may touch there.
+    """
+    bk = GROUP_KEY + ["_block"]
+    seg = _coverage_segments(_commit_ranges(commits), GROUP_KEY, block_size)
+    w = Window.partitionBy(*bk).orderBy("from_offset")
     starts = (seg.withColumn("_prev_end", F.lag("until_offset").over(w))
               .withColumn("_new", F.when(F.col("_prev_end") == F.col("from_offset"), 0).otherwise(1))
               .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return starts.groupBy(*GROUP_KEY, "_run").agg(
+    return starts.groupBy(*bk, "_run").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")) \
         .drop("_run")
 
 
-def group_coverage(commits: DataFrame, group: str) -> DataFrame:
+def group_coverage(commits: DataFrame, group: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Disjoint offset intervals one group has committed, per partition."""
-    return merged_coverage(commits.where(F.col("group_id") == group)).drop("group_id")
+    return (merged_coverage(commits.where(F.col("group_id") == group), block_size)
+            .drop("group_id", "_block"))
 
 
 def commit_gaps(commits: DataFrame, records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -118,16 +143,25 @@ def commit_gaps(commits: DataFrame, records: DataFrame, block_size: int = DEFAUL
     The at-most-once counterpart of ``redelivered_offsets``: one row per
     maximal run of offsets no commit of the group covers, with ``records``,
     the retained records inside it (records skipped, not only offset holes).
+    Gaps inside a block come from a window over the block's intervals; gaps
+    between blocks from a window over one row per non-empty block.
     """
-    cov = merged_coverage(commits)
-    w = Window.partitionBy(*GROUP_KEY).orderBy("from_offset")
-    gaps = (cov.withColumn("_next", F.lead("from_offset").over(w))
-            .where(F.col("_next") > F.col("until_offset"))
-            .select(*GROUP_KEY, F.col("until_offset").alias("from_offset"), F.col("_next").alias("until_offset")))
+    cov = merged_coverage(commits, block_size)
+    inside_w = Window.partitionBy(*GROUP_KEY, "_block").orderBy("from_offset")
+    within = (cov.withColumn("_next", F.lead("from_offset").over(inside_w))
+              .where(F.col("_next") > F.col("until_offset"))
+              .select(*GROUP_KEY, F.col("until_offset").alias("from_offset"), F.col("_next").alias("until_offset")))
+    blocks = cov.groupBy(*GROUP_KEY, "_block").agg(F.min("from_offset").alias("_lo"),
+                                                   F.max("until_offset").alias("_hi"))
+    across_w = Window.partitionBy(*GROUP_KEY).orderBy("_block")
+    between = (blocks.withColumn("_next", F.lead("_lo").over(across_w))
+               .where(F.col("_next") > F.col("_hi"))
+               .select(*GROUP_KEY, F.col("_hi").alias("from_offset"), F.col("_next").alias("until_offset")))
+    gaps = within.unionByName(between)
     keys = records.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
-    inside = (covered_records(keys, gaps, block_size, carry=("group_id", "from_offset"))
-              .groupBy(*GROUP_KEY, "from_offset").agg(F.count(F.lit(1)).alias("records")))
-    return (gaps.join(inside, GROUP_KEY + ["from_offset"], "left")
+    counted = (covered_records(keys, gaps, block_size, carry=("group_id", "from_offset"))
+               .groupBy(*GROUP_KEY, "from_offset").agg(F.count(F.lit(1)).alias("records")))
+    return (gaps.join(counted, GROUP_KEY + ["from_offset"], "left")
             .select(*GROUP_KEY, "from_offset", "until_offset",
                     (F.col("until_offset") - F.col("from_offset")).alias("size"),
                     F.coalesce("records", F.lit(0)).cast("long").alias("records")))

@@ -29,5 +29,5 @@ def error_counts_for_ranges(records: DataFrame, commits: DataFrame, group: str =
     so a record inside several ranges counts once.
     """
     errors = error_minutes(records)
-    covered = covered_records(errors, group_coverage(commits, group), block_size)
+    covered = covered_records(errors, group_coverage(commits, group, block_size), block_size)
     return count_by_minute(covered)
