@@ -82,7 +82,8 @@ def test_errors_by_key_and_top_keys(spark, base):
         if h is not None:
             per_host[h] += n
     ranked = sorted(per_host.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
-    got = [(r.rank, r.host, r.error_count) for r in logs.top_error_keys(_records(spark, base)).orderBy("rank").collect()]
+    top = logs.top_error_keys(_records(spark, base)).orderBy("rank").collect()
+    got = [(r.rank, r.host, r.error_count) for r in top]
     assert got == [(i + 1, h, n) for i, (h, n) in enumerate(ranked)]
 
 
@@ -152,5 +153,6 @@ def test_fields_and_times_per_record(spark, base):
 def test_error_counts_by_topic_hour(spark, base):
     rows = bf.load(base, "log_records")
     want = Counter((r["topic"], t.replace(minute=0, second=0)) for r, t, lv in bf.parsed(rows) if lv == "ERROR")
-    got = {(r.topic, r.hour_start): r.log_count for r in logs.error_counts_by_topic_hour(_records(spark, base)).collect()}
+    hourly = logs.error_counts_by_topic_hour(_records(spark, base)).collect()
+    got = {(r.topic, r.hour_start): r.log_count for r in hourly}
     assert got == dict(want)

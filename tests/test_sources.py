@@ -34,7 +34,8 @@ def test_stream_equals_table(spark, small):
     got = []
 
     def keep(batch, batch_id):
-        got.extend(tuple(r) for r in subscribe_topics(batch, ["svc-logs", "nope"]).select("topic", "partition", "offset").collect())
+        picked = subscribe_topics(batch, ["svc-logs", "nope"]).select("topic", "partition", "offset")
+        got.extend(tuple(r) for r in picked.collect())
 
     run_to_end(per_batch(stream_records(spark, small), keep, ck, available_now=True))
     want = {tuple(r) for r in subscribe_topics(read_records(spark, small), "svc-logs")
@@ -45,7 +46,8 @@ def test_stream_equals_table(spark, small):
 
 def test_assign_partitions(spark, small):
     recs = read_records(spark, small)
-    assignment = spark.createDataFrame([("svc-logs", 0, 10**9), ("svc-logs", 1, 0)], "topic string, partition int, offset long")
+    assignment = spark.createDataFrame([("svc-logs", 0, 10**9), ("svc-logs", 1, 0)],
+                                       "topic string, partition int, offset long")
     got = assign_partitions(recs, assignment)
     assert got.columns == RAW_RECORD_SCHEMA.fieldNames()
     want = recs.where((F.col("topic") == "svc-logs") & (F.col("partition") == 1)).count()

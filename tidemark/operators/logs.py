@@ -15,7 +15,7 @@ from tidemark.functions import (
     decode_utf8, epoch_seconds_ntz, log_level, log_time_parses, minute_floor, parse_log_time as time_of,
     window_floor,
 )
-from tidemark.operators.records import distinct_records, of_topics
+from tidemark.operators.records import of_topics
 from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE, with_batch_start
 from tidemark.sources.tables import RECORD_KEY
 

@@ -28,7 +28,8 @@ from tidemark.sinks.console import console_sink as _print_batch
 from tidemark.sinks.store import TableStore
 from tidemark.sinks.transactional import RESULTS, seed_store, transactional_sink as _commit_one_batch
 from tidemark.sources.tables import (
-    COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY, TEXT_TABLE, read_records, read_table, stream_records,
+    COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY, TEXT_TABLE, read_records,
+    read_table, stream_records,
 )
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import per_batch as _per_batch, run_to_end
