@@ -50,20 +50,22 @@ def parse_log_time(records: DataFrame) -> DataFrame:
             .dropDuplicates(RECORD_KEY))
 
 
-def parse_lines(records: DataFrame, *extra, level: str | None = None) -> DataFrame:
+def parse_lines(records: DataFrame, *extra, level: str | None = None, with_level: bool = True) -> DataFrame:
     """Rows of parsed lines (copies still present) plus extra columns.
 
     The filter uses only the level match and the cheap time-text test, so the
     time is built once, in the projection after the filter.  With ``level``
-    given, only lines of that level are kept.
+    given, only lines of that level are kept.  ``with_level=False`` leaves the
+    level out, saving the second regex evaluation when no level is given.
     """
     value = decode_utf8(F.col("value"))
     lvl = log_level(value)
     keep = (lvl == F.lit(level)) if level is not None else (lvl != "")
-    return (records.where(keep & log_time_parses(value))
-            .select(*RECORD_KEY, *extra, time_of(decode_utf8(F.col("value"))).alias("time"),
-                    (F.lit(level) if level is not None else log_level(decode_utf8(F.col("value"))))
-                    .alias("level")))
+    cols = [*RECORD_KEY, *extra, time_of(decode_utf8(F.col("value"))).alias("time")]
+    if with_level:
+        cols.append((F.lit(level) if level is not None else log_level(decode_utf8(F.col("value"))))
+                    .alias("level"))
+    return records.where(keep & log_time_parses(value)).select(*cols)
 
 
 def parse_logs(records: DataFrame) -> DataFrame:
@@ -211,7 +213,7 @@ def error_counts_dense(records: DataFrame, topic: str = "svc-logs") -> DataFrame
 
 def _lags(records: DataFrame, topic: str | None) -> DataFrame:
     src = of_topics(records, topic) if topic is not None else records
-    return (parse_lines(src, "timestamp")
+    return (parse_lines(src, "timestamp", with_level=False)
             .select(*RECORD_KEY,
                     (F.unix_micros("timestamp") / 1e6 - epoch_seconds_ntz(F.col("time"))).alias("lag"))
             .dropDuplicates(RECORD_KEY))
