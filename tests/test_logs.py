@@ -156,3 +156,27 @@ def test_error_counts_by_topic_hour(spark, base):
     hourly = logs.error_counts_by_topic_hour(_records(spark, base)).collect()
     got = {(r.topic, r.hour_start): r.log_count for r in hourly}
     assert got == dict(want)
+
+
+def test_baseline_spikes_against_direct_rolling_mean(spark):
+    import datetime as dt
+    import math
+    import random
+
+    rnd = random.Random(7)
+    start = dt.datetime(2026, 3, 7, 22, 0)
+    # Made-up per-minute counts over a midnight, with spikes before and just after it.
+    counts = {start + dt.timedelta(minutes=i): rnd.randint(0, 4) for i in range(240) if rnd.random() < 0.8}
+    counts[dt.datetime(2026, 3, 8, 0, 1)] = 60
+    counts[dt.datetime(2026, 3, 7, 23, 30)] = 45
+    df = spark.createDataFrame(list(counts.items()), "log_time timestamp_ntz, log_count long")
+    got = {r.log_time: r.log_count for r in logs.baseline_spikes(df, 60, 3.0, 5).collect()}
+    want = {}
+    for t, c in counts.items():
+        prev = [counts.get(t - dt.timedelta(minutes=k), 0) for k in range(1, 61)]
+        mean = sum(prev) / 60
+        var = max(sum(x * x for x in prev) / 60 - mean * mean, 0.0)
+        if c > mean + 3 * math.sqrt(var) and c >= 5:
+            want[t] = c
+    assert got == want
+    assert dt.datetime(2026, 3, 8, 0, 1) in got
