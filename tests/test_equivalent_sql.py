@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same tables."""
+"""Queries compared with their equivalent SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
 
@@ -48,7 +48,7 @@ def base(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, base, name):
+def test_query_equals_equivalent_sql(spark, base, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -197,7 +197,7 @@ def start_position(partitions: DataFrame, records: DataFrame, commits: DataFrame
                          F.col("position").isNotNull().alias("from_stored"))
 
 
-# Reference SQL (DuckDB) for the commit-log queries with their default
+# Equivalent SQL (DuckDB) for the commit-log queries with their default
 # parameters, over tables registered as views under their own names.
 COMMITTED_POSITIONS_SQL = """
 SELECT group_id, topic, "partition", until_offset AS position, committed_at FROM (

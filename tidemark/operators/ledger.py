@@ -144,7 +144,7 @@ def offsets_for_time(records: DataFrame, partitions: DataFrame, topic: str = "sv
     return declared.join(first, PARTITION_KEY, "left").select("topic", "partition", "offset")
 
 
-# Reference SQL (DuckDB) for the ledger queries with their default parameters,
+# Equivalent SQL (DuckDB) for the ledger queries with their default parameters,
 # over tables registered as views under their own names.
 READ_OFFSETS_SQL = """
 SELECT topic, "partition", "offset" FROM kafka_offset WHERE topic = 'svc-logs'

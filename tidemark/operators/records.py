@@ -116,7 +116,7 @@ def partition_bounds(records: DataFrame) -> DataFrame:
         F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"))
 
 
-# Reference SQL (DuckDB) for record queries whose meaning needs no text
+# Equivalent SQL (DuckDB) for record queries whose meaning needs no text
 # decoding, over tables registered as views under their own names.
 _ALL_RECORDS_SQL = """(SELECT * FROM log_records UNION ALL SELECT * FROM text_records)"""
 
