@@ -24,9 +24,10 @@ def test_kafka_options():
 def test_console_sink_prints_every_row(spark, capsys):
     df = spark.createDataFrame([(str(i), i) for i in range(45)], "word string, word_count long")
     assert console_sink(df, 3) == 45
-    out = capsys.readouterr().out
-    assert "batch 3: 45 rows" in out
-    assert all(f"|{i:<4}|" in out or f"|{i} " in out or f"|{i}|" in out for i in range(45))
+    lines = capsys.readouterr().out.splitlines()
+    assert "batch 3: 45 rows" in lines[-1]
+    assert lines[1] == "word\tword_count"
+    assert sorted(lines[2:-1]) == sorted(f"{i}\t{i}" for i in range(45))
 
 
 def test_stream_equals_table(spark, small):

@@ -88,6 +88,10 @@ def frequent_words_approx(records: DataFrame, topic: str = "chat-text", share: f
     cut_rows = merged.orderBy(F.desc("c")).limit(k + 1).collect()
     cut = cut_rows[k]["c"] if len(cut_rows) > k else 0
     floor = (share - error) * total
-    return (merged.select("word", (F.col("c") - F.lit(cut)).alias("est_count"))
-            .where((F.col("est_count") > 0) & (F.col("est_count") >= F.lit(floor)))
-            .withColumn("est_count", F.col("est_count").cast("long")))
+    # At most 1 / (share - error) words qualify, so the answer is small and
+    # bounded; materialize it and release the cached summaries.
+    found = (merged.select("word", (F.col("c") - F.lit(cut)).alias("est_count"))
+             .where((F.col("est_count") > 0) & (F.col("est_count") >= F.lit(floor)))
+             .withColumn("est_count", F.col("est_count").cast("long"))).collect()
+    parts.unpersist()
+    return records.sparkSession.createDataFrame(found, "word string, est_count long")

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def console_sink(batch: DataFrame, batch_id: int, num_rows: int | None = None) -> int:
-    """Print every row of a batch, untruncated and unordered; returns the row count.
+def _cell(v) -> str:
+    return "null" if v is None else str(v)
 
-    ``num_rows`` defaults to the batch's size, so nothing is cut off.  Large
-    results belong in a table sink instead.
+
+def console_sink(batch: DataFrame, batch_id: int) -> int:
+    """Print every row of a batch to standard output, unordered; returns the row count.
+
+    Rows are streamed to the driver one partition at a time, so a large batch
+    needs memory for one partition only; nothing is truncated.  Large results
+    belong in a table sink instead.
     """
-    n = batch.count() if num_rows is None else num_rows
+    print(f"-------- batch {batch_id} --------")
+    print("\t".join(batch.columns))
+    n = 0
+    for row in batch.toLocalIterator():
+        print("\t".join(_cell(v) for v in row))
+        n += 1
     print(f"-------- batch {batch_id}: {n} rows --------")
-    if n:
-        batch.show(n, truncate=False)
     return n
