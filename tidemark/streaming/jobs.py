@@ -292,3 +292,19 @@ def record_read_log(stream: DataFrame, output: str, checkpoint: str, run: int,
                                         F.lit(run).cast("int").alias("run"))
          .write.mode("append").parquet(output))
     return per_batch(stream, process, checkpoint, interval_seconds, available_now)
+
+
+# ------------------------------------------------------------------- kafka
+def ledger_kafka_stream(spark, store: TableStore, bootstrap: str, topic: str,
+                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka stream of exactly the ledger's partitions of ``topic``, from their stored offsets.
+
+    With Kafka a filter cannot seek, so the start positions go into the
+    source options (``assign`` and ``startingOffsets``); the per-batch ledger
+    check still drops anything below the stored offsets.
+    """
+    from tidemark.sources.kafka import assign_options, kafka_stream
+    positions = [(t, p, o) for (t, p), o in sorted(ledger_offsets(store, None, topic).items())]
+    if not positions:
+        raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
+    return kafka_stream(spark, assign_options(bootstrap, positions, max_offsets_per_trigger))
