@@ -59,26 +59,32 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------------ records
 def decode_records(spark, base):
+    """Key and value of every distinct record decoded as UTF-8, bad bytes replaced."""
     return R.decode_records(_all(spark, base))
 
 
 def dedupe_records(spark, base):
+    """One row per record (topic, partition, offset) with the number of delivered copies."""
     return R.dedupe_records(_all(spark, base))
 
 
 def record_quality_summary(spark, base):
+    """Per partition: records, extra copies, null, empty and invalid-UTF-8 values, null keys."""
     return R.record_quality_summary(_all(spark, base))
 
 
 def offset_ranges(spark, base):
+    """Offset range each 5-second arrival batch read per partition, with its record count."""
     return R.offset_ranges(_all(spark, base), 5.0)
 
 
 def missing_offset_ranges(spark, base):
+    """Runs of absent offsets between each partition's first and last record."""
     return R.missing_offset_ranges(_all(spark, base))
 
 
 def partition_throughput(spark, base):
+    """Records and value bytes appended per partition and hour."""
     return R.partition_throughput(_all(spark, base))
 
 
@@ -116,178 +122,219 @@ def assign_partitions(spark, base):
 
 # --------------------------------------------------------------------- logs
 def extract_log_fields(spark, base):
+    """Time text and level of each log record whose whole line matches the layout."""
     return G.extract_log_fields(_logs(spark, base))
 
 
 def parse_log_time(spark, base):
+    """The first 19 characters of each log line parsed as a zone-less time, else null."""
     return G.parse_log_time(_logs(spark, base))
 
 
 def parse_logs(spark, base):
+    """(time, level) of every log record that parses; other lines are dropped."""
     return G.parse_logs(_logs(spark, base))
 
 
 def filter_level(spark, base, level="ERROR"):
+    """Parsed log rows whose level is exactly ERROR."""
     return G.filter_level(G.parse_logs(_logs(spark, base)), level)
 
 
 def minute_bucket(spark, base):
+    """Each parsed log time floored to its minute, zone-less."""
     return G.minute_bucket(G.parse_logs(_logs(spark, base)))
 
 
 def errors_per_minute(spark, base):
+    """ERROR lines per 5-second arrival batch and event-time minute of svc-logs."""
     return G.errors_per_minute(_logs(spark, base), LOG_TOPIC, 5.0)
 
 
 def error_counts_backfill(spark, base):
+    """ERROR lines per minute over every retained svc-logs record, written to a new table."""
     target = os.path.join(new_run_dir(spark, "error-counts"), "error_log")
     return backfill.backfill_error_counts(_logs(spark, base), target, LOG_TOPIC)
 
 
 def error_counts_by_topic_hour(spark, base):
+    """ERROR lines per log topic and event-time hour."""
     return G.error_counts_by_topic_hour(_logs(spark, base))
 
 
 def level_counts_per_minute(spark, base):
+    """Parsed svc-logs lines per minute and level."""
     return G.level_counts_per_minute(_logs(spark, base), LOG_TOPIC)
 
 
 def errors_per_minute_by_key(spark, base):
+    """ERROR lines per sending host and minute of svc-logs."""
     return G.errors_per_minute_by_key(_logs(spark, base), LOG_TOPIC)
 
 
 def top_error_keys(spark, base):
+    """The 10 hosts with the most ERROR lines in svc-logs."""
     return G.top_error_keys(_logs(spark, base), LOG_TOPIC, 10)
 
 
 def errors_per_window(spark, base):
+    """ERROR lines of svc-logs per hour-long window aligned to midnight."""
     return G.errors_per_window(_logs(spark, base), LOG_TOPIC, 60)
 
 
 def error_counts_dense(spark, base):
+    """ERROR lines per minute of svc-logs with zero rows for quiet minutes."""
     return G.error_counts_dense(_logs(spark, base), LOG_TOPIC)
 
 
 def late_record_stats(spark, base):
+    """Per partition of svc-logs: parsed lines, lines more than 60 s late, worst lag."""
     return G.late_record_stats(_logs(spark, base), LOG_TOPIC, 60.0)
 
 
 def event_lag_percentiles(spark, base):
+    """Approximate p50, p95 and p99 arrival lag per log topic, with exact counts."""
     return G.event_lag_percentiles(_logs(spark, base))
 
 
 def malformed_log_lines(spark, base):
+    """svc-logs records the parser drops, with the reason, written to a quarantine table."""
     target = os.path.join(new_run_dir(spark, "quarantine"), "malformed_log_lines")
     return backfill.quarantine_malformed(_logs(spark, base), target, LOG_TOPIC)
 
 
 def distinct_error_hosts_approx(spark, base):
+    """Distinct hosts sending ERROR lines per minute of svc-logs."""
     return G.distinct_error_hosts(_logs(spark, base), LOG_TOPIC)
 
 
 def error_spike_detection(spark, base):
+    """Minutes of svc-logs whose ERROR count is far above the hour before them."""
     return G.error_spike_detection(_logs(spark, base), read_table(spark, base, "error_log"), LOG_TOPIC)
 
 
 def audit_error_counts(spark, base):
+    """Minutes where the stored error_log count differs from a recount of svc-logs."""
     return audit.audit_error_counts(read_table(spark, base, "error_log"), _logs(spark, base), LOG_TOPIC)
 
 
 def error_counts_for_ranges(spark, base):
+    """ERROR lines per minute over the offset ranges group ops-tail committed."""
     return audit.error_counts_for_ranges(_logs(spark, base), read_table(spark, base, "group_commits"), "ops-tail")
 
 
 # --------------------------------------------------------------------- text
 def tokenize(spark, base):
+    """One row per token of every text record, with its position."""
     return X.tokenize(_texts(spark, base))
 
 
 def word_count(spark, base):
+    """Word counts per 2-second arrival batch of the text records."""
     return X.word_count(_texts(spark, base), 2.0)
 
 
 def word_count_backfill(spark, base):
+    """Word totals over every chat-text record, written to a new table."""
     target = os.path.join(new_run_dir(spark, "word-counts"), "word_counts")
     return backfill.backfill_word_counts(_texts(spark, base), target, TEXT_TOPIC)
 
 
 def top_words(spark, base):
+    """The 20 most frequent words of chat-text."""
     return X.top_words(_texts(spark, base), TEXT_TOPIC, 20)
 
 
 def distinct_words_approx(spark, base):
+    """Approximate distinct words per hour of arrival in chat-text."""
     return X.distinct_words_approx(_texts(spark, base), TEXT_TOPIC)
 
 
 def frequent_words_approx(spark, base):
+    """Words above 0.1% of all chat-text tokens, counts within 0.02% of all tokens."""
     return _frequent_words(_texts(spark, base), TEXT_TOPIC, 0.001, 0.0002)
 
 
 # ------------------------------------------------------------------- ledger
 def read_offsets(spark, base):
+    """Ledger rows of svc-logs."""
     return L.read_offsets(read_table(spark, base, "kafka_offset"), LOG_TOPIC)
 
 
 def partition_counts(spark, base):
+    """Partitions per topic declared at the source and stored in the ledger."""
     return L.partition_counts(read_table(spark, base, "topic_partitions"), read_table(spark, base, "kafka_offset"))
 
 
 def resume_offsets(spark, base):
+    """Resume offset per svc-logs partition: stored offset, or 0 for new partitions."""
     return L.resume_offsets(read_table(spark, base, "topic_partitions"),
                             read_table(spark, base, "kafka_offset"), LOG_TOPIC)
 
 
 def additive_upsert(spark, base):
+    """The stored error_log with a recount of svc-logs added to it."""
     delta = G.error_counts_backfill(_logs(spark, base), LOG_TOPIC)
     return L.additive_upsert(read_table(spark, base, "error_log"), delta)
 
 
 def insert_if_absent(spark, base):
+    """The ledger plus each unknown partition at its first present offset."""
     firsts = R.partition_bounds(_all(spark, base)).select(
         *PARTITION_KEY, F.col("first_offset").alias("offset"))
     return L.insert_if_absent(read_table(spark, base, "kafka_offset"), firsts)
 
 
 def advance_offsets(spark, base, topic=LOG_TOPIC):
+    """The svc-logs ledger moved over its unread records by compare-and-set, all or nothing."""
     ledger = read_table(spark, base, "kafka_offset")
     ranges = L.unread_ranges(ledger, _all(spark, base), topic)
     return L.read_offsets(L.advance_offsets(ledger, ranges), topic)
 
 
 def detect_offset_gaps(spark, base):
+    """Ledger partitions whose stored offset lies below the first record still present."""
     return L.detect_offset_gaps(read_table(spark, base, "kafka_offset"), _all(spark, base))
 
 
 def orphan_ledger_rows(spark, base):
+    """Ledger rows of partitions the source no longer declares."""
     return L.orphan_ledger_rows(read_table(spark, base, "kafka_offset"), read_table(spark, base, "topic_partitions"))
 
 
 def ledger_backlog(spark, base):
+    """Per ledger row: the partition's end offset and unread records."""
     return L.ledger_backlog(read_table(spark, base, "kafka_offset"), _all(spark, base))
 
 
 def offsets_for_time(spark, base):
+    """First offset appended at or after 2026-03-07 12:00 UTC per svc-logs partition."""
     return L.offsets_for_time(_all(spark, base), read_table(spark, base, "topic_partitions"), LOG_TOPIC, REPLAY_FROM)
 
 
 # ------------------------------------------------------------------ commits
 def committed_positions(spark, base):
+    """Where each consumer group resumes per partition, from its newest commit."""
     return C.committed_positions(read_table(spark, base, "group_commits"))
 
 
 def consumer_group_lag(spark, base):
+    """Per group position: end offset, lag and pending records."""
     return C.consumer_group_lag(read_table(spark, base, "group_commits"), _all(spark, base))
 
 
 def redelivered_offsets(spark, base):
+    """Per group and partition: offsets committed at all and more than once."""
     return C.redelivered_offsets(read_table(spark, base, "group_commits"))
 
 
 def commit_gaps(spark, base):
+    """Offset runs each group skipped between its first and last committed offset."""
     return C.commit_gaps(read_table(spark, base, "group_commits"), _all(spark, base))
 
 
 def start_position(spark, base):
+    """Start offset per chat-text partition for group wordcount-live, else the earliest."""
     return C.start_position(read_table(spark, base, "topic_partitions"), _all(spark, base),
                             read_table(spark, base, "group_commits"), TEXT_TOPIC, "wordcount-live", "earliest")
 
@@ -303,16 +350,19 @@ def _seeded_store(spark, base, name, results_name=RESULTS, results=None):
 
 
 def transactional_sink(spark, base):
+    """Commit all unread svc-logs records in one transaction; the ledger after it."""
     store = _seeded_store(spark, base, "transactional-sink")
     return _commit_one_batch(store, _logs(spark, base), LOG_TOPIC)
 
 
 def rate_limited_catch_up(spark, base, max_offsets=1000):
+    """Catch up svc-logs in committed rounds of 1000 offsets per partition."""
     store = _seeded_store(spark, base, "catch-up")
     return _catch_up(store, _logs(spark, base), LOG_TOPIC, max_offsets)
 
 
 def exactly_once_error_counts(spark, base):
+    """Stream svc-logs into the result table exactly once; the final table."""
     store = _seeded_store(spark, base, "exactly-once")
     bounds = R.partition_bounds(_logs(spark, base))
     run_to_end(jobs.exactly_once_error_counts(stream_records(spark, base, (LOG_TABLE,)), store, store.root,
@@ -321,6 +371,7 @@ def exactly_once_error_counts(spark, base):
 
 
 def bootstrapped_error_counts(spark, base):
+    """The exactly-once stream after registering new partitions at offset 0."""
     store = _seeded_store(spark, base, "bootstrapped")
     bounds = R.partition_bounds(_logs(spark, base))
     run_to_end(jobs.bootstrapped_error_counts(stream_records(spark, base, (LOG_TABLE,)), store,
@@ -330,6 +381,7 @@ def bootstrapped_error_counts(spark, base):
 
 
 def cumulative_word_counts(spark, base):
+    """Stream chat-text into running word totals exactly once; the final totals."""
     empty = spark.createDataFrame([], "word string, word_count long")
     store = _seeded_store(spark, base, "cumulative-words", jobs.WORD_TOTALS, empty)
     bounds = R.partition_bounds(_texts(spark, base))
@@ -343,6 +395,7 @@ _WORDS = "batch_start timestamp, word string, word_count long"
 
 
 def stream_word_count(spark, base):
+    """Stream chat-text word counts per 2-second batch with no progress kept."""
     work = new_run_dir(spark, "stream-word-count")
     out = os.path.join(work, "word_counts")
     run_to_end(jobs.stream_word_count(stream_records(spark, base, (TEXT_TABLE,)), out, work,
@@ -351,6 +404,7 @@ def stream_word_count(spark, base):
 
 
 def checkpointed_word_count(spark, base):
+    """Stream chat-text word counts per 5-second batch with a checkpoint."""
     work = new_run_dir(spark, "checkpointed-word-count")
     out = os.path.join(work, "word_counts")
     run_to_end(jobs.checkpointed_word_count(stream_records(spark, base, (TEXT_TABLE,)), out,
@@ -371,11 +425,13 @@ def _run_committed(spark, base, group, with_output):
 
 
 def committed_word_count(spark, base):
+    """Stream chat-text word counts from group wordcount-live's commits, committing after output."""
     _, out, _ = _run_committed(spark, base, "wordcount-live", True)
     return _read_output(spark, out, _WORDS)
 
 
 def commit_after_output(spark, base, group="replay-audit"):
+    """The commit rows a fresh group appends while streaming chat-text word counts."""
     _, _, commit_table = _run_committed(spark, base, group, True)
     before = read_table(spark, base, "group_commits").select(*COMMIT_SCHEMA.fieldNames())
     after = spark.read.parquet(commit_table).select(*COMMIT_SCHEMA.fieldNames())

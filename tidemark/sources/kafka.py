@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 
 def subscribe_options(bootstrap: str, topics: list[str], starting: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> dict[str, str]:
+    """Options that read every partition of ``topics`` from ``starting``.
+
+    ``min_partitions`` splits large topic partitions into more Spark tasks,
+    so a hot partition does not become one long task.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap,
         "subscribe": ",".join(topics),
@@ -24,11 +30,14 @@ def subscribe_options(bootstrap: str, topics: list[str], starting: str = "earlie
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
 def assign_options(bootstrap: str, positions: list[tuple[str, int, int]],
-                   max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                   max_offsets_per_trigger: int | None = None,
+                   min_partitions: int | None = None) -> dict[str, str]:
     """Options that read only the given partitions, each from its offset inclusive.
 
     ``positions`` holds one (topic, partition, offset) per partition, as read
@@ -47,6 +56,8 @@ def assign_options(bootstrap: str, positions: list[tuple[str, int, int]],
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
