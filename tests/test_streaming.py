@@ -246,3 +246,23 @@ def test_rate_limited_catch_up(spark, small):
             assert got[k] == (largest[k] + 1, -(-(largest[k] + 1 - r["offset"]) // m))
         else:
             assert got[k] == (r["offset"], 0)
+
+
+def test_losing_writer_leaves_no_staged_data(spark, small):
+    st = _store(spark, small, os.path.join(_scratch(), "store"))
+    v = st.version()
+    counts = spark.createDataFrame([], "log_time timestamp_ntz, log_count long")
+    row = st.read(LEDGER).where("topic = 'svc-logs'").collect()[0]
+    ranges = [(row.topic, row.partition, row.offset, row.offset + 1)]
+    commit_batch(st, v, counts, ranges)
+    before = set(os.listdir(os.path.join(st.root, "data")))
+    # The second writer read version v too; make its version check pass so it
+    # reaches the publish step and loses the race there.
+    st_version = st.version
+    st.version = lambda: v
+    try:
+        with pytest.raises(ConcurrentCommit):
+            commit_batch(st, v, counts, ranges)
+    finally:
+        st.version = st_version
+    assert set(os.listdir(os.path.join(st.root, "data"))) == before

@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 import time
 import uuid
 
@@ -131,8 +132,15 @@ class TableStore:
             raise ConcurrentCommit(f"store moved past version {base_version}")
         tables = dict(self.manifest(base_version)["tables"])
         additive = additive or {}
+        staged: list[str] = []
+
+        def write(name: str, df: DataFrame) -> str:
+            rel = self._write(name, df)
+            staged.append(rel)
+            return rel
+
         for name, df in (replace or {}).items():
-            entry = {"kind": "parquet", "paths": [self._write(name, df)], "schema": self.ddl(df)}
+            entry = {"kind": "parquet", "paths": [write(name, df)], "schema": self.ddl(df)}
             if name in additive:
                 entry.update(kind="additive", key=additive[name][0], value=additive[name][1])
             tables[name] = entry
@@ -143,9 +151,9 @@ class TableStore:
             if len(entry["paths"]) >= COMPACT_AFTER:
                 merged = self._read_entry(entry).unionByName(df).groupBy(entry["key"]).agg(
                     F.sum(entry["value"]).cast("long").alias(entry["value"]))
-                entry["paths"] = [self._write(name, merged)]
+                entry["paths"] = [write(name, merged)]
             else:
-                entry["paths"] = entry["paths"] + [self._write(name, df)]
+                entry["paths"] = entry["paths"] + [write(name, df)]
             tables[name] = entry
         for name, (schema, values) in (rows or {}).items():
             tables[name] = {"kind": "rows", "schema": schema,
@@ -156,6 +164,9 @@ class TableStore:
         try:
             fd = os.open(target, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
         except FileExistsError:
+            # Never published: the folders this call wrote are removed again.
+            for rel in staged:
+                shutil.rmtree(os.path.join(self.root, rel), ignore_errors=True)
             raise ConcurrentCommit(f"another writer published version {base_version + 1}") from None
         with os.fdopen(fd, "w") as fh:
             json.dump(manifest, fh)
