@@ -40,7 +40,8 @@ REPLAY_FROM = dt.datetime(2026, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _logs(spark, base):
-    return read_records(spark, base, (LOG_TABLE,))
+    # Log parsing is CPU-heavy per row: spread a single-split table first.
+    return read_records(spark, base, (LOG_TABLE,), spread=True)
 
 
 def _texts(spark, base):

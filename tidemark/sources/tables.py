@@ -55,13 +55,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE), spread: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE), spread: bool = False) -> DataFrame:
     """Raw records of one or more record tables, as one DataFrame.
 
     With ``spread``, input that splits into fewer partitions than the session
     can run at once (a small table in one row group) is spread round-robin
-    first, so per-row parsing uses every core.  Large inputs already split
-    into many partitions and are left as they are.
+    first, so CPU-heavy per-row work such as log parsing uses every core.
+    Large inputs already split into many partitions and are left as they are.
     """
     frames = [spark.read.schema(RAW_RECORD_SCHEMA).parquet(table_path(base, t)) for t in tables]
     out = frames[0]
