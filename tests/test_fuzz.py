@@ -48,3 +48,15 @@ def test_log_lines_match_python(spark):
         text, level = bf.fields(v)
         assert (r.text, r.level) == (text, level), repr(v)
         assert r.time == bf.parse_time(v), repr(v)
+
+
+def test_utf8_repair_matches_python(spark):
+    from tidemark.functions import decode_utf8
+    rnd = random.Random(3)
+    pieces = [b"a", b" ", b"\xc3\xa9", b"\xe2\x82\xac", b"\xf0\x9f\x98\x80", b"\xff", b"\xc3", b"\xe2\x82",
+              b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\x80", b"\xef\xbb\xbf"]
+    values = [b"".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, b binary")
+    got = {r.i: r.s for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == v.decode("utf-8", "replace"), v
