@@ -124,8 +124,13 @@ def committed_word_count(stream: DataFrame, starts: DataFrame, output: str | Non
     ``commit_table``.  A crash between the two repeats the batch on restart;
     nothing is skipped.  No checkpoint-based progress is kept.
     """
+    # Read the positions once, before starting (one row per partition): the
+    # job appends to the commit table, which must not move them mid-run.
+    fixed = stream.sparkSession.createDataFrame(
+        [tuple(r) for r in starts.select(*PARTITION_KEY, "start_offset").collect()],
+        "topic string, partition int, start_offset long")
     src = (of_topics(stream, topic)
-           .join(starts.select(*PARTITION_KEY, "start_offset"), PARTITION_KEY)
+           .join(fixed, PARTITION_KEY)
            .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
