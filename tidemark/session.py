@@ -42,20 +42,24 @@ def shared_dir(spark: SparkSession) -> str:
     picks a machine-local folder itself: configure the setting on the cluster.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session: the setting must come from the conf
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
+    if not path and sc is not None and sc.master.startswith("local"):
         # Local mode runs every task on this machine, so a local folder is shared.
         import tempfile
         path = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "
             "and the driver share (for example an HDFS or object-store path)")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.removeprefix("file:")
 
 

@@ -71,11 +71,16 @@ def read_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE),
 
 
 def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    Sessions without the RDD view (Spark Connect) keep ``df`` as it is.
+    """
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def stream_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE),
