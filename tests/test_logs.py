@@ -180,3 +180,11 @@ def test_baseline_spikes_against_direct_rolling_mean(spark):
             want[t] = c
     assert got == want
     assert dt.datetime(2026, 3, 8, 0, 1) in got
+
+
+def test_error_counts_by_key_window(spark, base):
+    rows = [r for r in bf.load(base, "log_records") if r["topic"] == "svc-logs"]
+    want = Counter((bf.decode(r["key"]), t.replace(minute=(t.minute // 30) * 30, second=0))
+                   for r, t, lv in bf.parsed(rows) if lv == "ERROR")
+    got = logs.error_counts_by_key_window(_records(spark, base), "svc-logs", 30).collect()
+    assert {(r.host, r.window_start): r.log_count for r in got} == dict(want)

@@ -180,6 +180,18 @@ def errors_per_window(records: DataFrame, topic: str = "svc-logs", minutes: int
     return rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("log_count"))
 
 
+def error_counts_by_key_window(records: DataFrame, topic: str = "svc-logs", minutes: int = 60) -> DataFrame:
+    """ERROR lines per sending host and tumbling window of ``minutes``, aligned to midnight.
+
+    Ranks hosts per hour without minute-level rows; a null key is its own host.
+    """
+    rows = (parse_lines(of_topics(records, topic), "key", level=ERROR)
+            .select(*RECORD_KEY, "key", window_floor(F.col("time"), minutes).alias("window_start"))
+            .dropDuplicates(RECORD_KEY))
+    return (rows.groupBy(decode_utf8(F.col("key")).alias("host"), "window_start")
+            .agg(F.count(F.lit(1)).alias("log_count")))
+
+
 def error_counts_by_topic_hour(records: DataFrame) -> DataFrame:
     """ERROR lines per log topic and event-time hour, for dashboards without minute detail."""
     rows = (parse_lines(records, level=ERROR)

@@ -158,6 +158,11 @@ def error_counts_backfill(spark, base):
     return backfill.backfill_error_counts(_logs(spark, base), target, LOG_TOPIC)
 
 
+def error_counts_by_key_window(spark, base):
+    """ERROR lines of svc-logs per sending host and hour-long window."""
+    return G.error_counts_by_key_window(_logs(spark, base), LOG_TOPIC, 60)
+
+
 def error_counts_by_topic_hour(spark, base):
     """ERROR lines per log topic and event-time hour."""
     return G.error_counts_by_topic_hour(_logs(spark, base))
