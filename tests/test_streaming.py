@@ -89,15 +89,21 @@ def test_exactly_once_over_batches_restarts_and_replays(spark, small):
     assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
 
 
-def test_one_batch_equals_many(spark, small):
-    work = _scratch()
-    store = _store(spark, small, os.path.join(work, "store"))
-    landing = os.path.join(work, "landing")
-    records = read_records(spark, small, ("log_records",))
-    land(records, landing, 0)
-    _run_exactly_once(spark, store, landing, work, partition_bounds(records))
-    want, _ = _expected_counts(small)
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_one_batch_equals_many(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    records = read_records(spark, base, ("log_records",))
+    want, offsets = _expected_counts(base)
+    for parts in (1, 5):
+        work = _scratch()
+        store = _store(spark, base, os.path.join(work, "store"))
+        landing = os.path.join(work, "landing")
+        for i, piece in enumerate(_split(spark, records, parts) if parts > 1 else [records]):
+            land(piece, landing, i)
+        _run_exactly_once(spark, store, landing, work, partition_bounds(records))
+        assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
+        got = {(r.topic, r.partition): r.offset for r in store.read(LEDGER).where("topic = 'svc-logs'").collect()}
+        assert got == offsets
 
 
 def test_racing_writers(spark, small):
