@@ -87,3 +87,15 @@ def test_distinct_words_per_hour(spark, base):
     assert set(got) == set(hours)
     for h, ws in hours.items():
         assert abs(got[h] - len(ws)) <= 0.05 * len(ws)
+
+
+def test_word_count_by_key(spark, base):
+    rows = bf.load(base, "text_records")
+    starts = bf.batch_starts(rows, 2.0)
+    want = Counter()
+    for r in bf.distinct(rows):
+        for tok in bf.tokens(bf.decode(r["value"])):
+            want[(starts[(r["topic"], r["partition"], r["offset"])], bf.decode(r["key"]), tok)] += 1
+    got = {(r.batch_start, r.user, r.word): r.word_count
+           for r in text.word_count_by_key(_texts(spark, base), 2.0, block_size=16).collect()}
+    assert got == dict(want)

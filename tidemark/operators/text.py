@@ -63,6 +63,16 @@ def word_count(records: DataFrame, interval_seconds: float = 2.0, topic: str | N
     return count_words(words(texts.join(batches, RECORD_KEY), "batch_start"), "batch_start")
 
 
+def word_count_by_key(records: DataFrame, interval_seconds: float = 2.0, topic: str = "chat-text",
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Word counts per batch and message key (the sending user); a null key is its own user."""
+    src = of_topics(records, topic)
+    batches = with_batch_start(distinct_records(src, "timestamp"), interval_seconds, block_size, raw=src) \
+        .select(*RECORD_KEY, "batch_start")
+    texts = decoded_texts(src, None, "key").withColumn("user", decode_utf8(F.col("key")))
+    return count_words(words(texts.join(batches, RECORD_KEY), "batch_start", "user"), "batch_start", "user")
+
+
 def top_words(records: DataFrame, topic: str = "chat-text", k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties by word in code-point order."""
     top = word_count_backfill(records, topic).orderBy(F.desc("word_count"), F.asc("word")).limit(k)

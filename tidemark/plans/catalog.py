@@ -240,6 +240,11 @@ def word_count(spark, base):
     return X.word_count(_texts(spark, base), 2.0)
 
 
+def word_count_by_key(spark, base):
+    """Word counts of chat-text per 2-second batch and sending user."""
+    return X.word_count_by_key(_texts(spark, base), 2.0, TEXT_TOPIC)
+
+
 def word_count_backfill(spark, base):
     """Word totals over every chat-text record, written to a new table."""
     target = os.path.join(new_run_dir(spark, "word-counts"), "word_counts")
