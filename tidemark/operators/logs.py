@@ -8,7 +8,7 @@ time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
@@ -22,13 +22,9 @@ from tidemark.sources.tables import RECORD_KEY
 ERROR = "ERROR"
 
 
-def _fields(records: DataFrame, *extra) -> DataFrame:
-    """Per row: key columns, extras, and the decoded value's level and time."""
-    value = decode_utf8(F.col("value"))
-    return records.select(*RECORD_KEY, *extra, value.alias("_value")).select(
-        *RECORD_KEY, *extra,
-        F.nullif(log_level(F.col("_value")), F.lit("")).alias("level"),
-        time_of(F.col("_value")).alias("time"))
+def _error_minute(value: Column) -> Column:
+    """The minute of an ERROR line whose time parses, else null; the time is built only then."""
+    return F.when((log_level(value) == ERROR) & log_time_parses(value), minute_floor(time_of(value)))
 
 
 def extract_log_fields(records: DataFrame) -> DataFrame:
@@ -112,10 +108,7 @@ def errors_per_minute(records: DataFrame, topic: str = "svc-logs", interval_seco
     since a batch's range does not depend on what the parser keeps.
     """
     src = of_topics(records, topic)
-    flagged = _fields(src, "timestamp").select(
-        *RECORD_KEY, "timestamp",
-        F.when((F.col("level") == ERROR) & F.col("time").isNotNull(),
-               minute_floor(F.col("time"))).alias("log_time"))
+    flagged = src.select(*RECORD_KEY, "timestamp", _error_minute(decode_utf8(F.col("value"))).alias("log_time"))
     batched = with_batch_start(flagged.dropDuplicates(RECORD_KEY), interval_seconds, block_size, raw=src)
     return (batched.where(F.col("log_time").isNotNull())
             .groupBy("batch_start", "log_time").agg(F.count(F.lit(1)).alias("log_count")))
@@ -131,10 +124,7 @@ def error_minute_or_null(records: DataFrame) -> DataFrame:
 
     Narrow rows for de-duplication and offset ranges, computed before any shuffle.
     """
-    return _fields(records).select(
-        *RECORD_KEY,
-        F.when((F.col("level") == ERROR) & F.col("time").isNotNull(),
-               minute_floor(F.col("time"))).alias("log_time"))
+    return records.select(*RECORD_KEY, _error_minute(decode_utf8(F.col("value"))).alias("log_time"))
 
 
 def count_error_minutes(narrow: DataFrame) -> DataFrame:
