@@ -128,14 +128,17 @@ def test_lag_stats(spark, base):
 def test_counts_do_not_depend_on_session_zone(spark, small):
     recs = _records(spark, small)
     base = sorted(tuple(r) for r in logs.errors_per_minute(recs, "svc-logs", 5.0).collect())
+    dense = sorted(tuple(r) for r in logs.error_counts_dense(recs).collect())
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         other = sorted(tuple(r) for r in logs.errors_per_minute(recs, "svc-logs", 5.0).collect())
-        dense = logs.error_counts_dense(recs).count()
+        other_dense = sorted(tuple(r) for r in logs.error_counts_dense(recs).collect())
+        lags = sorted(tuple(r) for r in logs.late_record_stats(recs).collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == base
-    assert dense == logs.error_counts_dense(recs).count()
+    assert other_dense == dense
+    assert lags == sorted(tuple(r) for r in logs.late_record_stats(recs).collect())
 
 
 def test_fields_and_times_per_record(spark, base):

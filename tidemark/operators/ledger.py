@@ -135,10 +135,17 @@ def ledger_backlog(ledger: DataFrame, records: DataFrame) -> DataFrame:
 
 def offsets_for_time(records: DataFrame, partitions: DataFrame, topic: str = "svc-logs",
                      at=None) -> DataFrame:
-    """First offset per declared partition appended at or after ``at`` (null if none)."""
+    """First offset per declared partition appended at or after ``at`` (null if none).
+
+    ``at`` is a datetime; one without a time zone is read as UTC.
+    """
     if at is None:
         raise ValueError("a point in time is required")
-    first = (records.where((F.col("topic") == topic) & (F.col("timestamp") >= F.lit(at).cast("timestamp")))
+    import datetime as dt
+    if isinstance(at, dt.datetime) and at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)
+    micros = (at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    first = (records.where((F.col("topic") == topic) & (F.unix_micros("timestamp") >= F.lit(micros)))
              .groupBy(*PARTITION_KEY).agg(F.min("offset").alias("offset")))
     declared = partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct()
     return declared.join(first, PARTITION_KEY, "left").select("topic", "partition", "offset")

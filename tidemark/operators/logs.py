@@ -201,9 +201,11 @@ def dense_minutes(counts: DataFrame) -> DataFrame:
     if bounds.a is None:
         return counts.limit(0)
     span = int((bounds.b - bounds.a).total_seconds() // 60)
+    # A text literal cast to TIMESTAMP_NTZ stays zone-less; a datetime literal
+    # would pass through the session time zone.
+    first = F.lit(bounds.a.isoformat(sep=" ")).cast("timestamp_ntz")
     grid = spark.range(0, span + 1).select(
-        (F.lit(bounds.a).cast("timestamp_ntz")
-         + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id").cast("int"), F.lit(0))).alias("log_time"))
+        (first + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id").cast("int"), F.lit(0))).alias("log_time"))
     return (grid.join(counts, "log_time", "left")
             .select("log_time", F.coalesce("log_count", F.lit(0)).cast("long").alias("log_count")))
 
