@@ -75,10 +75,12 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
                 if (t, p) in end_of and end_of[(t, p)] > off]
         if not plan:
             break
-        ranges = spark.createDataFrame(plan, "topic string, partition int, from_offset long, until_offset long")
-        batch = (errors.where(_round_filter(plan))
-                 .join(ranges, PARTITION_KEY)
-                 .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
+        batch = errors.where(_round_filter(plan))
+        if len(plan) > _MAX_PUSHED_RANGES:
+            # The pushed filter is only a global bound here; the join is exact.
+            ranges = spark.createDataFrame(plan, "topic string, partition int, from_offset long, until_offset long")
+            batch = (batch.join(ranges, PARTITION_KEY)
+                     .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
         counts = batch.groupBy("log_time").agg(F.count(F.lit(1)).alias("log_count"))
         version = commit_batch(store, version, counts, plan,
                                info={"round": max(rounds.values(), default=0) + 1})
