@@ -1,4 +1,7 @@
-"""Random strings through the tokenizer and the log-line parser, against plain Python."""
+"""Random strings through the tokenizer and the log-line parser, against plain Python.
+
+All inputs here, including the corrupted byte strings, are made up for the test.
+"""
 
 import random
 
