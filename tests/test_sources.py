@@ -53,3 +53,23 @@ def test_assign_partitions(spark, small):
     assert got.columns == RAW_RECORD_SCHEMA.fieldNames()
     want = recs.where((F.col("topic") == "svc-logs") & (F.col("partition") == 1)).count()
     assert got.count() == want
+
+
+def test_ledger_kafka_stream_assigns_stored_offsets(spark, monkeypatch):
+    import tempfile
+
+    from tidemark.sinks.store import TableStore
+    from tidemark.sinks.transactional import seed_store
+    from tidemark.sources import kafka
+    from tidemark.streaming import jobs
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ledger = spark.createDataFrame([("svc-logs", 1, 40), ("svc-logs", 0, 7), ("edge-logs", 0, 3)],
+                                   "topic string, partition int, offset long")
+    seed_store(store, ledger, spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
+    seen = {}
+    monkeypatch.setattr(kafka, "kafka_stream", lambda s, opts: seen.update(opts) or "stream")
+    assert jobs.ledger_kafka_stream(spark, store, "b:9092", "svc-logs", 1000) == "stream"
+    assert json.loads(seen["assign"]) == {"svc-logs": [0, 1]}
+    assert json.loads(seen["startingOffsets"]) == {"svc-logs": {"0": 7, "1": 40}}
+    assert seen["maxOffsetsPerTrigger"] == "1000"
