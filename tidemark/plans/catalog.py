@@ -351,9 +351,9 @@ def start_position(spark, base):
 
 
 # ------------------------------------------------------- exactly-once store
-def _seeded_store(spark, base, name, results_name=RESULTS, results=None):
+def _seeded_store(spark, base, name, results_name=RESULTS, results=None, key="log_time", value="log_count"):
+    """A new store holding the ledger table and a result table (default: error_log)."""
     store = TableStore(spark, new_run_dir(spark, name))
-    key, value = ("log_time", "log_count") if results is None else ("word", "word_count")
     if results is None:
         results = read_table(spark, base, "error_log")
     seed_store(store, read_table(spark, base, "kafka_offset"), results, results_name, key, value)
@@ -394,7 +394,7 @@ def bootstrapped_error_counts(spark, base):
 def cumulative_word_counts(spark, base):
     """Stream chat-text into running word totals exactly once; the final totals."""
     empty = spark.createDataFrame([], "word string, word_count long")
-    store = _seeded_store(spark, base, "cumulative-words", jobs.WORD_TOTALS, empty)
+    store = _seeded_store(spark, base, "cumulative-words", jobs.WORD_TOTALS, empty, "word", "word_count")
     bounds = R.partition_bounds(_texts(spark, base))
     run_to_end(jobs.cumulative_word_counts(stream_records(spark, base, (TEXT_TABLE,)), store, store.root,
                                            TEXT_TOPIC, bounds, available_now=True))
