@@ -191,3 +191,11 @@ def test_error_counts_by_key_window(spark, base):
                    for r, t, lv in bf.parsed(rows) if lv == "ERROR")
     got = logs.error_counts_by_key_window(_records(spark, base), "svc-logs", 30).collect()
     assert {(r.host, r.window_start): r.log_count for r in got} == dict(want)
+
+
+def test_batch_errors_per_minute(spark, base):
+    from tidemark.operators.records import distinct_records
+    rows = bf.load(base, "log_records")
+    batch = distinct_records(_records(spark, base).where("topic = 'svc-logs'"), "key", "value", "timestamp")
+    got = {r.log_time: r.log_count for r in logs.batch_errors_per_minute(batch).collect()}
+    assert got == bf.error_counts(rows, "svc-logs")

@@ -21,7 +21,7 @@ from tidemark.operators.logs import ERROR, parse_lines
 from tidemark.operators.records import of_topics, partition_bounds
 from tidemark.session import shared_dir
 from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, ledger_offsets
+from tidemark.sinks.transactional import LEDGER, commit_batch, ledger_offsets
 from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 from tidemark.streaming.jobs import check_ledger
 
@@ -92,7 +92,3 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
                                     "topic string, partition int, rounds long")
     return (final.join(counted, PARTITION_KEY, "left")
             .select("topic", "partition", "offset", F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds")))
-
-
-def result_table(store: TableStore) -> DataFrame:
-    return store.read(RESULTS)
