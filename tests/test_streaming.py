@@ -272,3 +272,26 @@ def test_losing_writer_leaves_no_staged_data(spark, small):
     finally:
         st.version = st_version
     assert set(os.listdir(os.path.join(st.root, "data"))) == before
+
+
+def test_continuous_trigger_picks_up_new_files(spark, small):
+    work = _scratch()
+    records = read_records(spark, small, ("log_records",))
+    store = _store(spark, small, os.path.join(work, "store"))
+    landing = os.path.join(work, "landing")
+    pieces = _split(spark, records, 3)
+    land(pieces[0], landing, 0)
+    query = jobs.exactly_once_error_counts(stream_folder(spark, landing, 1), store, work, "svc-logs",
+                                           partition_bounds(records), os.path.join(work, "ck"),
+                                           interval_seconds=1.0)
+    try:
+        query.processAllAvailable()
+        for i, piece in enumerate(pieces[1:], start=1):
+            land(piece, landing, i)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    want, offsets = _expected_counts(small)
+    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
+    ledger = store.read(LEDGER).where("topic = 'svc-logs'").collect()
+    assert {(r.topic, r.partition): r.offset for r in ledger} == offsets
