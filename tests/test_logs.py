@@ -199,3 +199,13 @@ def test_batch_errors_per_minute(spark, base):
     batch = distinct_records(_records(spark, base).where("topic = 'svc-logs'"), "key", "value", "timestamp")
     got = {r.log_time: r.log_count for r in logs.batch_errors_per_minute(batch).collect()}
     assert got == bf.error_counts(rows, "svc-logs")
+
+
+def test_error_spike_detection_series(spark, small):
+    from tidemark.sources.tables import read_table
+    stored = {r["log_time"]: r["log_count"] for r in bf.load(small, "error_log")}
+    recount = bf.error_counts(bf.load(small, "log_records"), "svc-logs")
+    series = {m: max(stored.get(m, 0), recount.get(m, 0)) for m in set(stored) | set(recount)}
+    direct = logs.baseline_spikes(spark.createDataFrame(list(series.items()), "log_time timestamp_ntz, log_count long"))
+    got = logs.error_spike_detection(_records(spark, small), read_table(spark, small, "error_log"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in direct.collect())
