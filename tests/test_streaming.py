@@ -89,7 +89,7 @@ def test_exactly_once_over_batches_restarts_and_replays(spark, small):
     assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_one_batch_equals_many(spark, data_root, scale):
     base = os.path.join(data_root, scale)
     records = read_records(spark, base, ("log_records",))
