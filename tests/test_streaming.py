@@ -295,3 +295,48 @@ def test_continuous_trigger_picks_up_new_files(spark, small):
     assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
     ledger = store.read(LEDGER).where("topic = 'svc-logs'").collect()
     assert {(r.topic, r.partition): r.offset for r in ledger} == offsets
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cumulative_words_and_bootstrap_with_ledger(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    work = _scratch()
+    texts = read_records(spark, base, ("text_records",))
+    ledger = {(r["topic"], r["partition"]): r["offset"] for r in bf.load(base, "kafka_offset")}
+    text_rows = bf.load(base, "text_records")
+    firsts = {}
+    for r in text_rows:
+        k = (r["topic"], r["partition"])
+        firsts[k] = min(firsts.get(k, r["offset"]), r["offset"])
+    want = Counter()
+    for r in bf.distinct(text_rows):
+        k = (r["topic"], r["partition"])
+        if r["topic"] == "chat-text" and k in ledger and r["offset"] >= max(ledger[k], firsts[k]):
+            want.update(bf.tokens(bf.decode(r["value"])))
+    store = TableStore(spark, os.path.join(work, "words"))
+    seed_store(store, read_table(spark, base, "kafka_offset"),
+               spark.createDataFrame([], "word string, word_count long"), jobs.WORD_TOTALS, "word", "word_count")
+    landing = os.path.join(work, "texts")
+    for i, piece in enumerate(_split(spark, texts, 3, interval=5.0)):
+        land(piece, landing, i)
+    run_to_end(jobs.cumulative_word_counts(stream_folder(spark, landing, 1), store, work, "chat-text",
+                                           partition_bounds(texts), available_now=True))
+    assert {r.word: r.word_count for r in store.read(jobs.WORD_TOTALS).collect()} == dict(want)
+
+    logs_df = read_records(spark, base, ("log_records",))
+    boot = dict(ledger)
+    for r in bf.load(base, "topic_partitions"):
+        if r["topic"] == "svc-logs":
+            boot.setdefault((r["topic"], r["partition"]), 0)
+    store = _store(spark, base, os.path.join(work, "errors"))
+    landing = os.path.join(work, "logs")
+    land(logs_df, landing, 0)
+    run_to_end(jobs.bootstrapped_error_counts(stream_folder(spark, landing, 1), store,
+                                              read_table(spark, base, "topic_partitions"), work, "svc-logs",
+                                              partition_bounds(logs_df), available_now=True))
+    want = Counter({r["log_time"]: r["log_count"] for r in bf.load(base, "error_log")})
+    for r, t, lv in bf.parsed([r for r in bf.load(base, "log_records") if r["topic"] == "svc-logs"]):
+        k = (r["topic"], r["partition"])
+        if k in boot and r["offset"] >= boot[k] and lv == "ERROR":
+            want[bf.minute(t)] += 1
+    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == dict(want)
