@@ -77,3 +77,70 @@ def test_staged_row_count_is_checked():
     with pytest.raises(RuntimeError):
         jdbc.commit_in_transaction(lambda: conn, "s3", 3, [("t", 0, 1, 5)])
     assert conn.ledger == {("t", 0): 1} and conn.rollbacks == 1
+
+
+def test_stream_into_database_exactly_once(spark, small):
+    """Drive the database job through a real file stream; only SQL execution is simulated."""
+    import os
+    import tempfile
+    from collections import Counter
+
+    from tests import bruteforce as bf
+    from tests.landing import land
+    from tidemark.sources.tables import read_records, stream_folder
+    from tidemark.streaming.runner import per_batch, run_to_end
+
+    ledger = {(r["topic"], r["partition"]): r["offset"] for r in bf.load(small, "kafka_offset")}
+    state = {"ledger": dict(ledger), "results": Counter(), "staged": {}}
+
+    class Conn(FakeConnection):
+        def __init__(self):
+            super().__init__(state["ledger"], 0)
+
+        def cursor(self):
+            cur = FakeCursor(self)
+            run = cur.execute
+
+            def execute(sql, params=()):
+                if sql.startswith("SELECT COUNT(*)"):
+                    self.staged = len(state["staged"][sql.split("`")[1]])
+                if sql.startswith("INSERT INTO `error_log`"):
+                    self.merge = state["staged"][sql.split("FROM `")[1].split("`")[0]]
+                run(sql, params)
+            cur.execute = execute
+            return cur
+
+        def commit(self):
+            super().commit()
+            state["ledger"] = dict(self.ledger)
+            state["results"].update(getattr(self, "merge", {}))
+            self.merge = {}
+
+    def stage(df, table):
+        state["staged"][table] = {r.log_time: r.log_count for r in df.collect()}
+
+    def read_ledger():
+        return spark.createDataFrame([(t, p, o) for (t, p), o in state["ledger"].items()],
+                                     "topic string, partition int, offset long")
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    records = read_records(spark, small, ("log_records",))
+    lo = records.selectExpr("percentile_approx(offset, 0.5)").collect()[0][0]
+    land(records.where(f"offset < {lo}"), landing, 0)
+    land(records.where(f"offset >= {lo}"), landing, 1)
+    fn = jdbc.jdbc_error_counts_batch(read_ledger, stage, Conn)
+    run_to_end(per_batch(stream_folder(spark, landing, 1), fn, os.path.join(work, "ck"), available_now=True))
+    want = Counter()
+    ends = {}
+    for r, t, lv in bf.parsed([r for r in bf.load(small, "log_records") if r["topic"] == "svc-logs"]):
+        k = (r["topic"], r["partition"])
+        if k in ledger and r["offset"] >= ledger[k] and lv == "ERROR":
+            want[bf.minute(t)] += 1
+    for r in bf.distinct(bf.load(small, "log_records")):
+        k = (r["topic"], r["partition"])
+        if r["topic"] == "svc-logs" and k in ledger and r["offset"] >= ledger[k]:
+            ends[k] = max(ends.get(k, 0), r["offset"] + 1)
+    assert dict(state["results"]) == dict(want)
+    assert {k: o for k, o in state["ledger"].items() if k[0] == "svc-logs"} == {
+        k: ends.get(k, o) for k, o in ledger.items() if k[0] == "svc-logs"}

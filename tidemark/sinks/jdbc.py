@@ -105,3 +105,52 @@ def commit_batch_jdbc(counts: DataFrame, ranges: Sequence[tuple], url: str, prop
         commit_in_transaction(connect, staging, staged_rows, ranges, results, ledger, new_rows)
     finally:
         counts.unpersist()
+
+
+def jdbc_stager(url: str, properties: dict) -> Callable[[DataFrame, str], None]:
+    """Stage a DataFrame as a new table with a parallel JDBC write from the executors."""
+    def stage(df: DataFrame, table: str) -> None:
+        df.write.jdbc(url, table, mode="errorifexists", properties=properties)
+    return stage
+
+
+def jdbc_error_counts_batch(read_ledger: Callable[[], DataFrame], stage: Callable[[DataFrame, str], None],
+                            connect: Callable, topic: str = "svc-logs", results: str = "error_log",
+                            ledger: str = "kafka_offset"):
+    """A ``foreachBatch`` function keeping ERROR counts exactly once in a database.
+
+    Per batch: read the ledger (``read_ledger``, for example
+    ``tidemark.sources.jdbc.read_ledger``), drop records below the stored
+    offsets, stage the per-minute counts (``stage``, for example
+    ``jdbc_stager``) and commit them with the offset moves in one transaction.
+    """
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.logs import count_error_minutes, error_minute_or_null
+    from tidemark.operators.records import of_topics
+
+    keys = ["topic", "partition"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        stored = (read_ledger().where(F.col("topic") == topic)
+                  .select(*keys, F.col("offset").alias("_stored")))
+        fresh = (error_minute_or_null(of_topics(batch, topic)).join(stored, keys)
+                 .where(F.col("offset") >= F.col("_stored"))
+                 .dropDuplicates(["topic", "partition", "offset"])).persist()
+        counts = None
+        try:
+            ends = fresh.groupBy(*keys).agg(F.min("_stored").alias("lo"),
+                                           (F.max("offset") + 1).alias("hi")).collect()
+            if not ends:
+                return
+            ranges = [(r.topic, r.partition, r.lo, r.hi) for r in ends]
+            counts = count_error_minutes(fresh.drop("_stored")).persist()
+            staged_rows = counts.count()
+            staging = f"{results}_stage_{uuid.uuid4().hex[:16]}"
+            stage(counts, staging)
+            commit_in_transaction(connect, staging, staged_rows, ranges, results, ledger)
+        finally:
+            fresh.unpersist()
+            if counts is not None:
+                counts.unpersist()
+    return process
