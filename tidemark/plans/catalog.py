@@ -375,7 +375,7 @@ def rate_limited_catch_up(spark, base, max_offsets=1000):
 def exactly_once_error_counts(spark, base):
     """Stream svc-logs into the result table exactly once; the final table."""
     store = _seeded_store(spark, base, "exactly-once")
-    bounds = R.partition_bounds(_logs(spark, base))
+    bounds = R.partition_bounds(read_records(spark, base, (LOG_TABLE,)))
     run_to_end(jobs.exactly_once_error_counts(stream_records(spark, base, (LOG_TABLE,)), store, store.root,
                                               LOG_TOPIC, bounds, available_now=True))
     return store.read(RESULTS)
@@ -384,7 +384,7 @@ def exactly_once_error_counts(spark, base):
 def bootstrapped_error_counts(spark, base):
     """The exactly-once stream after registering new partitions at offset 0."""
     store = _seeded_store(spark, base, "bootstrapped")
-    bounds = R.partition_bounds(_logs(spark, base))
+    bounds = R.partition_bounds(read_records(spark, base, (LOG_TABLE,)))
     run_to_end(jobs.bootstrapped_error_counts(stream_records(spark, base, (LOG_TABLE,)), store,
                                               read_table(spark, base, "topic_partitions"), store.root,
                                               LOG_TOPIC, bounds, available_now=True))
