@@ -340,3 +340,25 @@ def test_cumulative_words_and_bootstrap_with_ledger(spark, data_root, scale):
         if k in boot and r["offset"] >= boot[k] and lv == "ERROR":
             want[bf.minute(t)] += 1
     assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == dict(want)
+
+
+def test_catalog_streams_equal_static_queries(spark, small):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import records as R
+    from tidemark.operators import text
+    from tidemark.plans import catalog
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    texts = read_records(spark, small, ("text_records",))
+    assert rows(catalog.stream_word_count(spark, small)) == rows(text.word_count(texts, 2.0))
+    assert rows(catalog.checkpointed_word_count(spark, small)) == rows(text.word_count(texts, 5.0))
+    starts = jobs.group_start_offsets(read_table(spark, small, "group_commits"), texts, "chat-text", "wordcount-live")
+    kept = (texts.join(starts, ["topic", "partition"])
+            .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
+    assert rows(catalog.committed_word_count(spark, small)) == rows(text.word_count(kept, 2.0))
+    ranges = R.offset_ranges(texts, 2.0).select(F.lit("replay-audit").alias("group_id"), "topic", "partition",
+                                                "from_offset", "until_offset")
+    assert rows(catalog.commit_after_output(spark, small)) == rows(ranges)
