@@ -35,3 +35,49 @@ def test_block_scans_match_direct_scan(spark, recs, block, interval):
            for r in R.offset_ranges(df, interval, block).collect()}
     assert got == want
     assert sorted(tuple(r) for r in R.missing_offset_ranges(df, block).collect()) == bf.holes(dicts)
+
+
+# Made-up batches: (minute index, count) deltas and whether the writer is stale.
+batch = st.tuples(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 9)), max_size=4), st.booleans())
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=st.lists(batch, min_size=1, max_size=14))
+def test_store_commits_sum_and_reject_stale_writers(spark, batches, monkeypatch):
+    import tempfile
+
+    import pytest
+
+    from tidemark.operators.ledger import OffsetMismatch
+    from tidemark.sinks import store as store_module
+    from tidemark.sinks.store import ConcurrentCommit, TableStore
+    from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, seed_store
+
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    st_ = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    seed_store(st_, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
+               spark.createDataFrame([(T0, 5)], "log_time timestamp_ntz, log_count long"))
+    want = {T0: 5}
+    offset = 0
+    for deltas, stale in batches:
+        rows = {}
+        for m, c in deltas:
+            t = T0 + dt.timedelta(minutes=m)
+            rows[t] = rows.get(t, 0) + c
+        counts = spark.createDataFrame(list(rows.items()), "log_time timestamp_ntz, log_count long")
+        stale = stale and st_.version() >= 2
+        base = st_.version() - 1 if stale else st_.version()
+        if stale:
+            before = st_.version()
+            # A writer holding an older version is rejected by the offset check
+            # or by the version check; either way nothing changes.
+            with pytest.raises((ConcurrentCommit, OffsetMismatch)):
+                commit_batch(st_, base, counts, [("t", 0, offset, offset + 1)])
+            assert st_.version() == before
+            continue
+        commit_batch(st_, base, counts, [("t", 0, offset, offset + 1)])
+        offset += 1
+        for t, c in rows.items():
+            want[t] = want.get(t, 0) + c
+    assert {r.log_time: r.log_count for r in st_.read(RESULTS).collect()} == want
+    assert st_.rows(LEDGER) == [("t", 0, offset)]

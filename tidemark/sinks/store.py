@@ -89,7 +89,10 @@ class TableStore:
 
     def rows(self, name: str, version: int | None = None) -> list[tuple]:
         """The rows of a row table, without running a Spark job."""
-        entry = self.manifest(version)["tables"][name]
+        m = self.manifest(version)
+        if name not in m["tables"]:
+            raise KeyError(f"table {name!r} not in version {m['version']}")
+        entry = m["tables"][name]
         if entry["kind"] != "rows":
             raise TypeError(f"table {name!r} is not a row table")
         return [tuple(_from_json(x) for x in r) for r in entry["rows"]]
