@@ -209,3 +209,21 @@ def test_error_spike_detection_series(spark, small):
     direct = logs.baseline_spikes(spark.createDataFrame(list(series.items()), "log_time timestamp_ntz, log_count long"))
     got = logs.error_spike_detection(_records(spark, small), read_table(spark, small, "error_log"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_reopened_minutes(spark, base):
+    rows = [r for r in bf.load(base, "log_records") if r["topic"] == "svc-logs"]
+    starts = bf.batch_starts(rows, 5.0)
+    per = {}
+    for r, t, lv in bf.parsed(rows):
+        if lv == "ERROR":
+            b = starts[(r["topic"], r["partition"], r["offset"])]
+            per.setdefault(bf.minute(t), Counter())[b] += 1
+    want = {}
+    for m, c in per.items():
+        if len(c) > 1:
+            first = min(c)
+            want[m] = (first, max(c), len(c), sum(c.values()), sum(c.values()) - c[first])
+    got = {r.log_time: (r.first_batch, r.last_batch, r.batches, r.log_count, r.late_count)
+           for r in logs.reopened_minutes(_records(spark, base), "svc-logs", 5.0, block_size=32).collect()}
+    assert got == want

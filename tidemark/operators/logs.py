@@ -114,6 +114,25 @@ def errors_per_minute(records: DataFrame, topic: str = "svc-logs", interval_seco
             .groupBy("batch_start", "log_time").agg(F.count(F.lit(1)).alias("log_count")))
 
 
+def reopened_minutes(records: DataFrame, topic: str = "svc-logs", interval_seconds: float = 5.0,
+                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Minutes whose ERROR lines arrived in more than one batch: late data reopening a minute.
+
+    One row per such minute: the first and last batch that counted it, how
+    many batches did, the total count, and ``late_count``, the lines counted
+    after its first batch (what a reader of only the first report missed).
+    """
+    per_batch = errors_per_minute(records, topic, interval_seconds, block_size)
+    first = F.min("batch_start")
+    return (per_batch.groupBy("log_time")
+            .agg(first.alias("first_batch"), F.max("batch_start").alias("last_batch"),
+                 F.count(F.lit(1)).alias("batches"), F.sum("log_count").alias("log_count"),
+                 F.min_by("log_count", "batch_start").alias("_first_count"))
+            .where(F.col("batches") > 1)
+            .select("log_time", "first_batch", "last_batch", "batches", "log_count",
+                    (F.col("log_count") - F.col("_first_count")).alias("late_count")))
+
+
 def batch_errors_per_minute(batch: DataFrame) -> DataFrame:
     """ERROR lines per minute of one micro-batch of (already distinct) records."""
     return count_by_minute(error_minutes(batch))

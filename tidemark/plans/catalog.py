@@ -152,6 +152,11 @@ def errors_per_minute(spark, base):
     return G.errors_per_minute(_logs(spark, base), LOG_TOPIC, 5.0)
 
 
+def reopened_minutes(spark, base):
+    """Minutes of svc-logs whose ERROR lines arrived in more than one 5-second batch."""
+    return G.reopened_minutes(_logs(spark, base), LOG_TOPIC, 5.0)
+
+
 def error_counts_backfill(spark, base):
     """ERROR lines per minute over every retained svc-logs record, written to a new table."""
     target = os.path.join(new_run_dir(spark, "error-counts"), "error_log")
