@@ -144,3 +144,16 @@ def test_stream_into_database_exactly_once(spark, small):
     assert dict(state["results"]) == dict(want)
     assert {k: o for k, o in state["ledger"].items() if k[0] == "svc-logs"} == {
         k: ends.get(k, o) for k, o in ledger.items() if k[0] == "svc-logs"}
+
+
+def test_register_partitions_jdbc(spark):
+    import datetime as dt
+
+    parts = spark.createDataFrame([("t", 0, dt.datetime(2026, 1, 1)), ("t", 1, dt.datetime(2026, 1, 1)),
+                                   ("u", 0, dt.datetime(2026, 1, 1))],
+                                  "topic string, partition int, added_at timestamp")
+    conn = FakeConnection({("t", 0): 12}, staged=0)
+    assert jdbc.register_partitions_jdbc(lambda: conn, parts, "t") == 2
+    inserts = [params for sql, params in conn.log if sql.startswith("INSERT IGNORE")]
+    assert inserts == [("t", 0, 0), ("t", 1, 0)]
+    assert conn.commits == 1 and conn.closed

@@ -154,3 +154,29 @@ def jdbc_error_counts_batch(read_ledger: Callable[[], DataFrame], stage: Callabl
             if counts is not None:
                 counts.unpersist()
     return process
+
+
+def register_partitions_jdbc(connect: Callable, partitions: DataFrame, topic: str,
+                             ledger: str = "kafka_offset") -> int:
+    """Insert declared partitions of ``topic`` into a database ledger at offset 0 unless present.
+
+    One transaction of insert-if-absent statements, one per declared partition
+    (a few rows: partitions, never records); stored offsets never change.
+    Returns the number of declared partitions offered.
+    """
+    from pyspark.sql import functions as F
+
+    declared = sorted(tuple(r) for r in partitions.where(F.col("topic") == topic)
+                      .select("topic", "partition").distinct().collect())
+    conn = connect()
+    try:
+        cur = conn.cursor()
+        for t, p in declared:
+            cur.execute(insert_if_absent_statement(ledger), (t, p, 0))
+        conn.commit()
+    except BaseException:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+    return len(declared)
