@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library is written for: adaptive execution (runtime
 # coalescing of shuffle partitions, skew-join splitting and broadcast of sides
@@ -63,6 +63,27 @@ def shared_dir(spark: SparkSession) -> str:
     return path.removeprefix("file:")
 
 
+def new_run_uri(spark: SparkSession, name: str) -> str:
+    """A path for a new folder below the shared folder, as Spark's own readers and writers take it.
+
+    The folder does not exist yet; whatever writes there first creates it.
+    """
+    shared_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and return the table read back.
+
+    Cuts the lineage at a point every executor can read again, so a lost
+    executor never repeats the work before it.
+    """
+    path = new_run_uri(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder, unique to this call."""
     path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
