@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import packing, token_counts, token_files
+from tidemark.llm import (decontamination, line_dedup, packing, passage_graph, quality_rules, simhash, suffix_dedup, token_counts,
+                          token_files, toxicity)
 from tidemark.llm.vocabulary import word_vocabulary
 from tidemark.sources.tables import read_table
 
@@ -23,3 +25,39 @@ def write_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's ids are in the token files, as read back from them."""
     docs = read_table(spark, tables_dir, "documents")
     return token_files.token_file_round_trip(docs, word_vocabulary()).drop("ids")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    return toxicity.toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another one, and where."""
+    return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the base rules and the proven cutoffs."""
+    return quality_rules.quality_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that six or more sites share."""
+    return line_dedup.drop_boilerplate(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier documents hold, and a digest of the rest."""
+    kept = passage_graph.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with some words edited."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -30,6 +30,7 @@ FEATURES = ["hits_per_word", "log_hits", "densest_window", "hidden_per_word", "n
             "shouted_per_word", "capitals_per_letter", "punctuation_per_byte", "exclamations_per_word"]
 WINDOW, NEAR = 50, 5
 FOLDS = 3
+PRIOR_ROWS = 50
 REMEMBERED_CHUNKS = 500_000
 
 
@@ -175,8 +176,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min
     gbt = GBTClassifier(featuresCol="_vector", labelCol="toxic", predictionCol="_class", maxDepth=3, maxIter=12,
                         stepSize=0.3, minInstancesPerNode=5, seed=1)
     trees = gbt.fit(rows.filter("fold > 0") if apart else rows)
-    isotonic = IsotonicRegression(featuresCol="_margin", labelCol="toxic", predictionCol="_score")
-    return ToxicityModel(lexicon, base, trees, isotonic.fit(_margins(trees, rows.filter("fold = 0") if apart else rows)))
+    seen = _margins(trees, rows.filter("fold = 0") if apart else rows).select("_margin", "toxic", F.lit(1.0).alias("weight"))
+    # As if PRIOR_ROWS more rows, spread like these, had the average label: a few rows alone prove no high score.
+    prior = seen.select("_margin", F.lit(float(base)), F.lit(PRIOR_ROWS / max(1, seen.count())))
+    isotonic = IsotonicRegression(featuresCol="_margin", labelCol="toxic", weightCol="weight", predictionCol="_score")
+    return ToxicityModel(lexicon, base, trees, isotonic.fit(seen.union(prior)))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -63,16 +63,21 @@ def _byte_groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         i = j
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
+# Maps ASCII capitals to small letters and ASCII punctuation to spaces.
+PLAIN_BYTES = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b for b in range(256)], np.uint8)
+
+
+def hashed_words(texts: pa.Array, fold: np.ndarray | None = None) -> Iterator[Words]:
     """Words (runs of bytes other than ASCII white space) of a binary column, some texts at a time.
 
-    Null texts have no words.
+    Null texts have no words.  ``fold`` replaces each byte by another one first.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     for i, j in _byte_groups(offsets):
         part, own = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
+        part = part if fold is None else fold[part]
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = (part != 32) & ((part < 9) | (part > 13))
         edge = np.zeros(len(part) + 1, bool)
