@@ -75,15 +75,15 @@ def compacted_paths(edges: DataFrame) -> DataFrame:
     stretches = (edges.select(*TEXT_KEY, "owner", "start", "edge", "digest").join(flagged, "edge")
                  .withColumn("stretch", F.sum("begins").over(along)))
     return stretches.groupBy(*TEXT_KEY, "owner", "stretch").agg(
-        F.min_by("edge", "start").alias("path"), F.min("start").alias("start"), F.countDistinct("start").alias("n_edges"),
-        F.sum_distinct("digest").alias("digest")).drop("stretch")
+        F.min_by("edge", "start").alias("path"), F.min("start").alias("start"),
+        (F.max("start") - F.min("start") + 1).alias("n_edges"), F.max("digest").alias("digest")).drop("stretch")
 
 
 def repeated_stretches(edges: DataFrame, passage: int) -> DataFrame:
     """``text_a, text_b, spans``: word ranges whose passages a document with a smaller id holds.
 
     A path's source is its occurrence with the smallest id; a stretch counts only if
-    its length and the sum of its second hashes equal the source's.
+    its length and the largest of its second hashes equal the source's.
     """
     paths = stored(compacted_paths(edges), "passage-paths")
     sources = paths.groupBy("path").agg(F.min(F.struct("owner", "n_edges", "digest")).alias("source"))
