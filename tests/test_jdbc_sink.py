@@ -88,7 +88,8 @@ def test_stream_into_database_exactly_once(spark, small):
     from tests import bruteforce as bf
     from tests.landing import land
     from tidemark.sources.tables import read_records, stream_folder
-    from tidemark.streaming.runner import per_batch, run_to_end
+    from tidemark.streaming import jobs
+    from tidemark.streaming.runner import run_to_end
 
     ledger = {(r["topic"], r["partition"]): r["offset"] for r in bf.load(small, "kafka_offset")}
     state = {"ledger": dict(ledger), "results": Counter(), "staged": {}}
@@ -129,8 +130,13 @@ def test_stream_into_database_exactly_once(spark, small):
     lo = records.selectExpr("percentile_approx(offset, 0.5)").collect()[0][0]
     land(records.where(f"offset < {lo}"), landing, 0)
     land(records.where(f"offset >= {lo}"), landing, 1)
-    fn = jdbc.jdbc_error_counts_batch(read_ledger, stage, Conn)
-    run_to_end(per_batch(stream_folder(spark, landing, 1), fn, os.path.join(work, "ck"), available_now=True))
+    stream = stream_folder(spark, landing, 1)
+    with pytest.raises(jobs.EmptyLedger):
+        jobs.database_error_counts(stream, read_ledger, stage, Conn, os.path.join(work, "none"), topic="no-such-topic")
+    gone = spark.createDataFrame([("svc-logs", 0, 10**9)], "topic string, partition int, first_offset long")
+    with pytest.raises(jobs.LostInput):
+        jobs.database_error_counts(stream, read_ledger, stage, Conn, os.path.join(work, "none"), bounds=gone)
+    run_to_end(jobs.database_error_counts(stream, read_ledger, stage, Conn, os.path.join(work, "ck"), available_now=True))
     want = Counter()
     ends = {}
     for r, t, lv in bf.parsed([r for r in bf.load(small, "log_records") if r["topic"] == "svc-logs"]):

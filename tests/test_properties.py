@@ -43,17 +43,15 @@ batch = st.tuples(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 9)), max_
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batches=st.lists(batch, min_size=1, max_size=14))
-def test_store_commits_sum_and_reject_stale_writers(spark, batches, monkeypatch):
+def test_store_commits_sum_and_reject_stale_writers(spark, batches):
     import tempfile
 
     import pytest
 
     from tidemark.operators.ledger import OffsetMismatch
-    from tidemark.sinks import store as store_module
     from tidemark.sinks.store import ConcurrentCommit, TableStore
     from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, seed_store
 
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
     st_ = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     seed_store(st_, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
                spark.createDataFrame([(T0, 5)], "log_time timestamp_ntz, log_count long"))
@@ -77,6 +75,8 @@ def test_store_commits_sum_and_reject_stale_writers(spark, batches, monkeypatch)
             continue
         commit_batch(st_, base, counts, [("t", 0, offset, offset + 1)])
         offset += 1
+        if offset % 3 == 0:
+            st_.compact(RESULTS)
         for t, c in rows.items():
             want[t] = want.get(t, 0) + c
     assert {r.log_time: r.log_count for r in st_.read(RESULTS).collect()} == want

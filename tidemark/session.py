@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
         path = tempfile.mkdtemp(prefix="tidemark-")
         sc.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "
             "and the driver share (for example an HDFS or object-store path)")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    return path.removeprefix("file:")
+    return path.rstrip("/")
 
 
 def new_run_uri(spark: SparkSession, name: str) -> str:
@@ -68,9 +66,7 @@ def new_run_uri(spark: SparkSession, name: str) -> str:
 
     The folder does not exist yet; whatever writes there first creates it.
     """
-    shared_dir(spark)
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -82,10 +78,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_uri(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared folder, unique to this call."""
-    path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
-    return path

@@ -12,9 +12,8 @@ def _cell(v) -> str:
 def console_sink(batch: DataFrame, batch_id: int) -> int:
     """Print every row of a batch to standard output, unordered; returns the row count.
 
-    Rows are streamed to the driver one partition at a time, so a large batch
-    needs memory for one partition only; nothing is truncated.  Large results
-    belong in a table sink instead.
+    For looking at small results: printing needs every row on the driver, one
+    partition at a time.  Large results belong in a table.
     """
     print(f"-------- batch {batch_id} --------")
     print("\t".join(batch.columns))

@@ -93,20 +93,6 @@ def commit_in_transaction(connect: Callable, staging: str, staged_rows: int, ran
             conn.close()
 
 
-def commit_batch_jdbc(counts: DataFrame, ranges: Sequence[tuple], url: str, properties: dict,
-                      connect: Callable, results: str = "error_log", ledger: str = "kafka_offset",
-                      new_rows: Sequence[tuple] = ()) -> None:
-    """Stage ``counts`` with a parallel JDBC write, then commit them with the ranges."""
-    staging = f"{results}_stage_{uuid.uuid4().hex[:16]}"
-    counts = counts.persist()
-    try:
-        staged_rows = counts.count()
-        counts.write.jdbc(url, staging, mode="errorifexists", properties=properties)
-        commit_in_transaction(connect, staging, staged_rows, ranges, results, ledger, new_rows)
-    finally:
-        counts.unpersist()
-
-
 def jdbc_stager(url: str, properties: dict) -> Callable[[DataFrame, str], None]:
     """Stage a DataFrame as a new table with a parallel JDBC write from the executors."""
     def stage(df: DataFrame, table: str) -> None:

@@ -2,46 +2,42 @@
 
 The exactly-once jobs keep the offset ledger and the result table side by side
 and must change both or neither.  A commit writes any new Parquet data to fresh
-folders, then publishes the new version by creating the next numbered commit
-file with an exclusive create.  Two writers that read the same version race for
-the same file name: one wins, the other gets ``ConcurrentCommit`` and its
-folders are never published.  A crash before the create leaves the store
-unchanged.
+folders, then publishes the new version as the next numbered commit file, which
+appears with its full content or not at all.  Two writers that read the same
+version race for the same file name: one wins, the other gets
+``ConcurrentCommit`` and its folders are never published.  A crash before that
+leaves the store unchanged.
 
 Three kinds of table:
 
 * **Parquet tables**, replaced as a whole.
 * **Additive tables** (per-key counts): a commit appends a delta segment and
   readers sum the segments per key, so a batch writes only its own counts, not
-  the whole table.  After ``COMPACT_AFTER`` segments a commit folds them into
-  one.
+  the whole table.  ``compact`` folds the segments into one; schedule it between
+  batches, since it rewrites the table.
 * **Row tables**: small tables such as the offset ledger (one row per
   partition) stored inside the commit file itself, the way a stream keeps its
   per-partition offsets in its offset log.
 
-The store lives in the folder the cluster shares (``spark.checkpoint.dir``);
-the exclusive create needs a file system with atomic create-if-absent, as POSIX
-and HDFS provide.
+The store lives in the folder the cluster shares (``spark.checkpoint.dir``), on
+any file system that Spark reaches and that renames atomically.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import shutil
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import SharedFolder
+
 _COMMITS = "_commits"
 _DATA = "data"
 
-# Delta segments an additive table may hold before a commit compacts it.
-COMPACT_AFTER = 32
-
 
 class ConcurrentCommit(RuntimeError):
     """Another writer published a version after this one was read."""
@@ -62,21 +58,19 @@ def _from_json(v):
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.removeprefix("file:")
-        os.makedirs(os.path.join(self.root, _COMMITS), exist_ok=True)
-        os.makedirs(os.path.join(self.root, _DATA), exist_ok=True)
+        self.root = root.rstrip("/")
+        self._commits = SharedFolder(spark, f"{self.root}/{_COMMITS}")
+        self._data = SharedFolder(spark, f"{self.root}/{_DATA}")
 
     # ---- versions -------------------------------------------------------
     def version(self) -> int:
-        names = [n for n in os.listdir(os.path.join(self.root, _COMMITS)) if n.endswith(".json")]
-        return max((int(n[:-5]) for n in names), default=0)
+        return max((int(n[:-5]) for n in self._commits.names() if n[:-5].isdigit()), default=0)
 
     def manifest(self, version: int | None = None) -> dict:
         v = self.version() if version is None else version
         if v == 0:
             return {"version": 0, "tables": {}}
-        with open(os.path.join(self.root, _COMMITS, f"{v:020d}.json")) as fh:
-            return json.load(fh)
+        return json.loads(self._commits.read(f"{v:020d}.json"))
 
     def has(self, name: str, version: int | None = None) -> bool:
         return name in self.manifest(version)["tables"]
@@ -101,7 +95,7 @@ class TableStore:
         if entry["kind"] == "rows":
             return self.spark.createDataFrame([tuple(_from_json(x) for x in r) for r in entry["rows"]],
                                               entry["schema"])
-        paths = [os.path.join(self.root, p) for p in entry["paths"]]
+        paths = [f"{self.root}/{_DATA}/{p}" for p in entry["paths"]]
         if not paths:
             return self.spark.createDataFrame([], entry["schema"])
         df = self.spark.read.schema(entry["schema"]).parquet(*paths)
@@ -116,10 +110,16 @@ class TableStore:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
     def _write(self, name: str, df: DataFrame) -> str:
-        rel = os.path.join(_DATA, f"{name}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(os.path.join(self.root, rel))
+        rel = f"{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{_DATA}/{rel}")
         return rel
 
+    def compact(self, name: str) -> int:
+        """Fold an additive table's segments into one, as a commit of its own."""
+        version = self.version()
+        entry = self.manifest(version)["tables"][name]
+        return self.commit(version, replace={name: self._read_entry(entry)}, additive={name: (entry["key"], entry["value"])})
+
     def commit(self, base_version: int, replace: dict[str, DataFrame] | None = None,
                add: dict[str, DataFrame] | None = None, rows: dict[str, tuple[str, list]] | None = None,
                additive: dict[str, tuple[str, str]] | None = None, info: dict | None = None) -> int:
@@ -151,28 +151,18 @@ class TableStore:
             entry = dict(tables[name])
             if entry["kind"] != "additive":
                 raise TypeError(f"table {name!r} is not additive")
-            if len(entry["paths"]) >= COMPACT_AFTER:
-                merged = self._read_entry(entry).unionByName(df).groupBy(entry["key"]).agg(
-                    F.sum(entry["value"]).cast("long").alias(entry["value"]))
-                entry["paths"] = [write(name, merged)]
-            else:
-                entry["paths"] = entry["paths"] + [write(name, df)]
+            entry["paths"] = entry["paths"] + [write(name, df)]
             tables[name] = entry
         for name, (schema, values) in (rows or {}).items():
             tables[name] = {"kind": "rows", "schema": schema,
                             "rows": [[_to_json(x) for x in r] for r in values]}
         manifest = {"version": base_version + 1, "parent": base_version, "tables": tables,
                     "info": info or {}, "committed_at": time.time()}
-        target = os.path.join(self.root, _COMMITS, f"{base_version + 1:020d}.json")
         try:
-            fd = os.open(target, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
+            self._commits.publish(f"{base_version + 1:020d}.json", json.dumps(manifest))
         except FileExistsError:
             # Never published: the folders this call wrote are removed again.
             for rel in staged:
-                shutil.rmtree(os.path.join(self.root, rel), ignore_errors=True)
+                self._data.delete(rel)
             raise ConcurrentCommit(f"another writer published version {base_version + 1}") from None
-        with os.fdopen(fd, "w") as fh:
-            json.dump(manifest, fh)
-            fh.flush()
-            os.fsync(fh.fileno())
         return base_version + 1

@@ -12,6 +12,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The offset that stands for a partition's first retained record.
+EARLIEST = -2
+
 
 def subscribe_options(bootstrap: str, topics: list[str], starting: str = "earliest",
                       max_offsets_per_trigger: int | None = None,

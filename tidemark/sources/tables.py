@@ -7,9 +7,13 @@ topic, partition, offset and append timestamp.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.sources.files import is_file
+
 RAW_RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -55,32 +59,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE), spread: bool = False) -> DataFrame:
-    """Raw records of one or more record tables, as one DataFrame.
-
-    With ``spread``, input that splits into fewer partitions than the session
-    can run at once (a small table in one row group) is spread round-robin
-    first, so CPU-heavy per-row work such as log parsing uses every core.
-    Large inputs already split into many partitions and are left as they are.
-    """
-    frames = [spark.read.schema(RAW_RECORD_SCHEMA).parquet(table_path(base, t)) for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return spread_narrow_input(out) if spread else out
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
-
-    Sessions without the RDD view (Spark Connect) keep ``df`` as it is.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(parallelism) if partitions < parallelism else df
+def read_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE)) -> DataFrame:
+    """Raw records of one or more record tables, as one DataFrame."""
+    return reduce(DataFrame.unionByName, (spark.read.schema(RAW_RECORD_SCHEMA).parquet(table_path(base, t)) for t in tables))
 
 
 def stream_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE),
@@ -96,7 +77,7 @@ def stream_records(spark: SparkSession, base: str, tables=(LOG_TABLE, TEXT_TABLE
         reader = spark.readStream.schema(RAW_RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(_file_stream(reader, table_path(base, t)))
+        frames.append(_file_stream(spark, reader, table_path(base, t)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -111,9 +92,8 @@ def stream_folder(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _file_stream(reader, path: str) -> DataFrame:
-    import os
-    if os.path.isfile(path.removeprefix("file:")):
-        folder, name = os.path.split(path)
+def _file_stream(spark: SparkSession, reader, path: str) -> DataFrame:
+    if is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
