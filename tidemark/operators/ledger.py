@@ -86,13 +86,16 @@ def advance_offsets(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
     """Compare-and-set every range's partition from from_offset to until_offset.
 
     All moves apply together or none: if any range finds no ledger row at its
-    from_offset, raise ``OffsetMismatch`` naming those partitions.  The check
-    brings at most one row per partition to the driver.
+    from_offset, raise ``OffsetMismatch`` naming those partitions.  The ranges, at
+    most one row per partition, are read once and serve the check and the moves.
     """
-    misses = cas_misses(ledger, ranges).collect()
+    columns = [*PARTITION_KEY, "from_offset", "until_offset"]
+    once = ledger.sparkSession.createDataFrame([tuple(r) for r in ranges.select(*columns).collect()],
+                                               "topic string, partition int, from_offset long, until_offset long")
+    misses = [m.asDict() for m in cas_misses(ledger, once).collect()]
     if misses:
-        raise OffsetMismatch(sorted(m.asDict() for m in misses))
-    return apply_ranges(ledger, ranges)
+        raise OffsetMismatch(sorted(misses, key=lambda m: (m["topic"], m["partition"])))
+    return apply_ranges(ledger, once)
 
 
 def unread_ranges(ledger: DataFrame, records: DataFrame, topic: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tidemark.functions import (
 )
 from tidemark.operators.records import of_topics
 from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE, with_batch_start
+from tidemark.session import stored
 from tidemark.sources.tables import RECORD_KEY
 
 ERROR = "ERROR"
@@ -209,13 +210,19 @@ def error_counts_by_topic_hour(records: DataFrame) -> DataFrame:
     return rows.groupBy("topic", "hour_start").agg(F.count(F.lit(1)).alias("log_count"))
 
 
+def minutes_after(first: Column, minutes: Column) -> Column:
+    """``first`` plus a number of minutes of any size; an interval's own minutes are 32-bit."""
+    return first + F.make_dt_interval((minutes / 1440).cast("int"), F.lit(0), (minutes % 1440).cast("int"), F.lit(0))
+
+
 def dense_minutes(counts: DataFrame) -> DataFrame:
     """Per-minute counts with zero rows for quiet minutes between the first and last.
 
-    The minute grid is generated in parallel with ``range``; only its two
+    The counts are aggregated once, into a table that gives the bounds and joins
+    the grid.  The grid is generated in parallel with ``range``; only its two
     bounds reach the driver.
     """
-    spark = counts.sparkSession
+    spark, counts = counts.sparkSession, stored(counts, "error-minutes")
     bounds = counts.agg(F.min("log_time").alias("a"), F.max("log_time").alias("b")).collect()[0]
     if bounds.a is None:
         return counts.limit(0)
@@ -223,8 +230,7 @@ def dense_minutes(counts: DataFrame) -> DataFrame:
     # A text literal cast to TIMESTAMP_NTZ stays zone-less; a datetime literal
     # would pass through the session time zone.
     first = F.lit(bounds.a.isoformat(sep=" ")).cast("timestamp_ntz")
-    grid = spark.range(0, span + 1).select(
-        (first + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id").cast("int"), F.lit(0))).alias("log_time"))
+    grid = spark.range(0, span + 1).select(minutes_after(first, F.col("id")).alias("log_time"))
     return (grid.join(counts, "log_time", "left")
             .select("log_time", F.coalesce("log_count", F.lit(0)).cast("long").alias("log_count")))
 
@@ -305,8 +311,12 @@ def baseline_spikes(counts: DataFrame, lookback_minutes: int = 60, sigmas: float
     The baseline is the mean and deviation over the ``lookback_minutes`` before
     each minute, quiet minutes counting as zero.  The window runs per day; the
     last ``lookback_minutes`` of each day are copied into the next day as
-    context, so no task holds more than a day and a bit of minutes.
+    context, so no task holds more than a day and a bit of minutes; a longer
+    lookback than a day is therefore refused.  Minutes with fewer than
+    ``min_count`` lines never alert, however quiet the time before.
     """
+    if not 0 < lookback_minutes <= 1440:
+        raise ValueError("lookback_minutes must be between 1 and 1440")
     minute_no = (epoch_seconds_ntz(F.col("log_time")) / 60).cast("long")
     day = F.floor(minute_no / 1440).cast("long")
     base = counts.select("log_time", "log_count", minute_no.alias("m"), day.alias("day"),

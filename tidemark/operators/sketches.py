@@ -1,97 +1,28 @@
-"""Mergeable heavy-hitter summaries (Misra-Gries) for frequent words.
-
-Each task tokenizes its decoded values and reduces the tokens to at most
-``k`` counters; the summaries are then
-summed per word by Spark and reduced to ``k`` counters again.  Every estimate
-lies in [count - N/(k+1), count], so with k >= 1/e the error is below e*N, and
-only k rows per task are shuffled instead of the task's whole vocabulary.
-"""
+"""Frequent words from a mergeable sketch."""
 
 from __future__ import annotations
 
-import math
-import sys
-from collections import Counter
+from math import ceil
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.text import decoded_texts
-
-_SUMMARY_SCHEMA = "word string, c long, n long"
-
-# Ship this module's task code by value, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the k largest counters after subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _tokens(value):
-    """Tokens of one decoded value; the same rule as ``tidemark.functions.tokens``."""
-    if value is None:
-        return ()
-    if value == "":
-        return ("",)
-    trimmed = value.rstrip(" ")
-    return trimmed.split(" ") if trimmed else ()
-
-
-def _local_summaries(k: int):
-    def summarize(batches):
-        local: pd.Series | None = None
-        n = 0
-        for pdf in batches:
-            counts = Counter()
-            for value in pdf["value"]:
-                counts.update(_tokens(value))
-            n += sum(counts.values())
-            if not counts:
-                continue
-            vc = pd.Series(counts, dtype="int64")
-            local = vc if local is None else local.add(vc, fill_value=0)
-            if len(local) > 8 * k:
-                local = _reduce(local, k)
-        if local is None:
-            yield pd.DataFrame({"word": [None], "c": [0], "n": [n]})
-            return
-        local = _reduce(local, k)
-        yield pd.DataFrame({"word": local.index.astype(object), "c": local.values.astype("int64"),
-                            "n": [0] * len(local)})
-        yield pd.DataFrame({"word": [None], "c": [0], "n": [n]})
-    return summarize
+from tidemark.operators.text import decoded_texts, words
 
 
 def frequent_words_approx(records: DataFrame, topic: str = "chat-text", share: float = 0.001,
                           error: float = 0.0002) -> DataFrame:
-    """Words above ``share`` of all tokens, with counts under-estimated by at most error*N."""
+    """Words above ``share`` of all tokens, with counts over-estimated by at most ``error`` of all tokens.
+
+    Each task keeps a frequent-items sketch and the sketches merge, so the
+    vocabulary is never shuffled.  A sketch that tracks m items is off by at most
+    3.5 / m of all tokens.
+    """
     if not 0 < error < share:
         raise ValueError("need 0 < error < share")
-    k = int(math.ceil(1.0 / error))
-    texts = decoded_texts(records, topic).select("value")
-    # At most k + 1 rows per task; kept so the total and the merge reuse one pass.
-    parts = texts.mapInPandas(_local_summaries(k), _SUMMARY_SCHEMA).persist()
-    total = parts.agg(F.sum("n")).collect()[0][0] or 0
-    merged = (parts.where(F.col("word").isNotNull())
-              .groupBy("word").agg(F.sum("c").alias("c")))
-    # The (k+1)-th largest merged counter; all counters drop by it.
-    cut_rows = merged.orderBy(F.desc("c")).limit(k + 1).collect()
-    cut = cut_rows[k]["c"] if len(cut_rows) > k else 0
-    floor = (share - error) * total
-    # At most 1 / (share - error) words qualify, so the answer is small and
-    # bounded; materialize it and release the cached summaries.
-    found = (merged.select("word", (F.col("c") - F.lit(cut)).alias("est_count"))
-             .where((F.col("est_count") > 0) & (F.col("est_count") >= F.lit(floor)))
-             .withColumn("est_count", F.col("est_count").cast("long"))).collect()
-    parts.unpersist()
-    return records.sparkSession.createDataFrame(found, "word string, est_count long")
+    tokens = words(decoded_texts(records, topic))
+    # No more words than this can reach the share.
+    answers = ceil(1 / (share - error)) + 1
+    found = tokens.agg(F.expr(f"approx_top_k(word, {answers}, {max(answers, ceil(3.5 / error))})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.inline("top").alias("word", "est_count"))
+            .where(F.col("est_count") >= share * F.col("n")).select("word", "est_count"))
