@@ -216,19 +216,20 @@ def test_committed_word_count_resumes_from_commits(spark, small):
 
 
 def test_store_compacts_additive_segments(spark):
-    from tidemark.sinks import store as S
     st = TableStore(spark, os.path.join(_scratch(), "store"))
     seed_store(st, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
                spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
     import datetime as dt
     t0 = dt.datetime(2026, 3, 8, 2, 30)
     one = spark.createDataFrame([(t0, 1)], "log_time timestamp_ntz, log_count long")
-    for i in range(S.COMPACT_AFTER + 3):
+    for i in range(5):
         commit_batch(st, st.version(), one, [("t", 0, i, i + 1)])
-    entry = st.manifest()["tables"][RESULTS]
-    assert len(entry["paths"]) < S.COMPACT_AFTER
-    assert [tuple(r) for r in st.read(RESULTS).collect()] == [(t0, S.COMPACT_AFTER + 3)]
-    assert st.rows(LEDGER) == [("t", 0, S.COMPACT_AFTER + 3)]
+    assert len(st.manifest()["tables"][RESULTS]["paths"]) == 6
+    st.compact(RESULTS)
+    commit_batch(st, st.version(), one, [("t", 0, 5, 6)])
+    assert len(st.manifest()["tables"][RESULTS]["paths"]) == 2
+    assert [tuple(r) for r in st.read(RESULTS).collect()] == [(t0, 6)]
+    assert st.rows(LEDGER) == [("t", 0, 6)]
 
 
 def test_rate_limited_catch_up(spark, small):

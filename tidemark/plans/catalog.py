@@ -10,7 +10,6 @@ folder per call and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +22,14 @@ from tidemark.operators import text as X
 from tidemark.operators.sketches import frequent_words_approx as _frequent_words
 from tidemark.plans import audit, backfill
 from tidemark.plans.catch_up import rate_limited_catch_up as _catch_up
-from tidemark.session import new_run_dir
-from tidemark.sinks.console import console_sink as _print_batch
+from tidemark.session import new_run_uri
 from tidemark.sinks.store import TableStore
 from tidemark.sinks.transactional import RESULTS, seed_store, transactional_sink as _commit_one_batch
 from tidemark.sources.tables import (
     COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY, TEXT_TABLE, read_records,
-    read_table, stream_records,
+    read_table, stream_folder, stream_records,
 )
+from tidemark.sources.topics import assign_partitions as assign, subscribe_topics as subscribe
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import per_batch as _per_batch, run_to_end
 
@@ -40,8 +39,7 @@ REPLAY_FROM = dt.datetime(2026, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _logs(spark, base):
-    # Log parsing is CPU-heavy per row: spread a single-split table first.
-    return read_records(spark, base, (LOG_TABLE,), spread=True)
+    return read_records(spark, base, (LOG_TABLE,))
 
 
 def _texts(spark, base):
@@ -52,10 +50,10 @@ def _all(spark, base):
     return read_records(spark, base)
 
 
-def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.isdir(path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def _new_output(spark: SparkSession, path: str, schema) -> str:
+    """An empty table for a stream to append to: a stream without records leaves it empty, not missing."""
+    spark.createDataFrame([], schema).write.parquet(path)
+    return path
 
 
 # ------------------------------------------------------------------ records
@@ -89,36 +87,23 @@ def partition_throughput(spark, base):
     return R.partition_throughput(_all(spark, base))
 
 
-def subscribe_topics(spark, base, topics=("svc-logs", "edge-logs")):
-    """Stream every partition of the named topics into a table; return the distinct records."""
-    work = new_run_dir(spark, "subscribe")
-    out = os.path.join(work, "records")
+def _landed(spark, stream, name):
+    """Land a stream's records as they come, then return each record once."""
+    work = new_run_uri(spark, name)
+    out = _new_output(spark, f"{work}/records", RAW_RECORD_SCHEMA)
+    run_to_end(_per_batch(stream, lambda batch, _: batch.write.mode("append").parquet(out), f"{work}/checkpoint",
+                          available_now=True))
+    return spark.read.parquet(out).dropDuplicates(RECORD_KEY).select(*RAW_RECORD_SCHEMA.fieldNames())
 
-    def land(batch, batch_id):
-        R.dedupe_records(batch).drop("copies").write.mode("append").parquet(out)
 
-    from tidemark.sources.topics import subscribe_topics as subscribe
-    stream = subscribe(stream_records(spark, base), list(topics))
-    run_to_end(_per_batch(stream, land, os.path.join(work, "checkpoint"), available_now=True))
-    landed = _read_output(spark, out, "key binary, value binary, topic string, partition int, offset long, "
-                                      "timestamp timestamp, timestamp_type int")
-    return landed.dropDuplicates(RECORD_KEY).select(*RAW_RECORD_SCHEMA.fieldNames())
+def subscribe_topics(spark, base, topics=("svc-logs", "edge-logs")):
+    """Stream every partition of the named topics into a table; return the distinct records."""
+    return _landed(spark, subscribe(stream_records(spark, base), list(topics)), "subscribe")
 
 
 def assign_partitions(spark, base):
     """Stream the partitions stored in the ledger, each from its stored offset; return the records."""
-    from tidemark.sources.topics import assign_partitions as assign
-    work = new_run_dir(spark, "assign")
-    out = os.path.join(work, "records")
-
-    def land(batch, batch_id):
-        R.dedupe_records(batch).drop("copies").write.mode("append").parquet(out)
-
-    stream = assign(stream_records(spark, base), read_table(spark, base, "kafka_offset"))
-    run_to_end(_per_batch(stream, land, os.path.join(work, "checkpoint"), available_now=True))
-    landed = _read_output(spark, out, "key binary, value binary, topic string, partition int, offset long, "
-                                      "timestamp timestamp, timestamp_type int")
-    return landed.dropDuplicates(RECORD_KEY).select(*RAW_RECORD_SCHEMA.fieldNames())
+    return _landed(spark, assign(stream_records(spark, base), read_table(spark, base, "kafka_offset")), "assign")
 
 
 # --------------------------------------------------------------------- logs
@@ -159,7 +144,7 @@ def reopened_minutes(spark, base):
 
 def error_counts_backfill(spark, base):
     """ERROR lines per minute over every retained svc-logs record, written to a new table."""
-    target = os.path.join(new_run_dir(spark, "error-counts"), "error_log")
+    target = f"{new_run_uri(spark, 'error-counts')}/error_log"
     return backfill.backfill_error_counts(_logs(spark, base), target, LOG_TOPIC)
 
 
@@ -210,7 +195,7 @@ def event_lag_percentiles(spark, base):
 
 def malformed_log_lines(spark, base):
     """svc-logs records the parser drops, with the reason, written to a quarantine table."""
-    target = os.path.join(new_run_dir(spark, "quarantine"), "malformed_log_lines")
+    target = f"{new_run_uri(spark, 'quarantine')}/malformed_log_lines"
     return backfill.quarantine_malformed(_logs(spark, base), target, LOG_TOPIC)
 
 
@@ -252,7 +237,7 @@ def word_count_by_key(spark, base):
 
 def word_count_backfill(spark, base):
     """Word totals over every chat-text record, written to a new table."""
-    target = os.path.join(new_run_dir(spark, "word-counts"), "word_counts")
+    target = f"{new_run_uri(spark, 'word-counts')}/word_counts"
     return backfill.backfill_word_counts(_texts(spark, base), target, TEXT_TOPIC)
 
 
@@ -358,7 +343,7 @@ def start_position(spark, base):
 # ------------------------------------------------------- exactly-once store
 def _seeded_store(spark, base, name, results_name=RESULTS, results=None, key="log_time", value="log_count"):
     """A new store holding the ledger table and a result table (default: error_log)."""
-    store = TableStore(spark, new_run_dir(spark, name))
+    store = TableStore(spark, new_run_uri(spark, name))
     if results is None:
         results = read_table(spark, base, "error_log")
     seed_store(store, read_table(spark, base, "kafka_offset"), results, results_name, key, value)
@@ -407,80 +392,82 @@ def cumulative_word_counts(spark, base):
 
 
 # --------------------------------------------------------------- streaming
-_WORDS = "batch_start timestamp, word string, word_count long"
-
-
 def stream_word_count(spark, base):
     """Stream chat-text word counts per 2-second batch with no progress kept."""
-    work = new_run_dir(spark, "stream-word-count")
-    out = os.path.join(work, "word_counts")
-    run_to_end(jobs.stream_word_count(stream_records(spark, base, (TEXT_TABLE,)), out, work,
+    work = new_run_uri(spark, "stream-word-count")
+    run_to_end(jobs.stream_word_count(stream_records(spark, base, (TEXT_TABLE,)), f"{work}/word_counts", work,
                                       TEXT_TOPIC, 2.0, available_now=True))
-    return _read_output(spark, out, _WORDS)
+    return jobs.read_word_counts(spark, f"{work}/word_counts")
 
 
 def checkpointed_word_count(spark, base):
     """Stream chat-text word counts per 5-second batch with a checkpoint."""
-    work = new_run_dir(spark, "checkpointed-word-count")
-    out = os.path.join(work, "word_counts")
-    run_to_end(jobs.checkpointed_word_count(stream_records(spark, base, (TEXT_TABLE,)), out,
-                                            os.path.join(work, "checkpoint"), TEXT_TOPIC, 5.0,
-                                            available_now=True))
-    return _read_output(spark, out, _WORDS)
+    work = new_run_uri(spark, "checkpointed-word-count")
+    run_to_end(jobs.checkpointed_word_count(stream_records(spark, base, (TEXT_TABLE,)), f"{work}/word_counts",
+                                            f"{work}/checkpoint", TEXT_TOPIC, 5.0, available_now=True))
+    return jobs.read_word_counts(spark, f"{work}/word_counts")
 
 
-def _run_committed(spark, base, group, with_output):
-    work = new_run_dir(spark, f"committed-{group}")
-    commit_table = os.path.join(work, "group_commits")
+def _run_committed(spark, base, group):
+    work = new_run_uri(spark, f"committed-{group}")
+    out, commit_table = f"{work}/word_counts", f"{work}/group_commits"
     read_table(spark, base, "group_commits").write.parquet(commit_table)
     starts = jobs.group_start_offsets(spark.read.parquet(commit_table), _texts(spark, base), TEXT_TOPIC, group)
-    out = os.path.join(work, "word_counts") if with_output else None
     run_to_end(jobs.committed_word_count(stream_records(spark, base, (TEXT_TABLE,)), starts, out, commit_table,
                                          work, TEXT_TOPIC, group, 2.0, available_now=True))
-    return work, out, commit_table
+    return out, commit_table
 
 
 def committed_word_count(spark, base):
     """Stream chat-text word counts from group wordcount-live's commits, committing after output."""
-    _, out, _ = _run_committed(spark, base, "wordcount-live", True)
-    return _read_output(spark, out, _WORDS)
+    return jobs.read_word_counts(spark, _run_committed(spark, base, "wordcount-live")[0])
 
 
 def commit_after_output(spark, base, group="replay-audit"):
     """The commit rows a fresh group appends while streaming chat-text word counts."""
-    _, _, commit_table = _run_committed(spark, base, group, True)
+    commit_table = _run_committed(spark, base, group)[1]
     before = read_table(spark, base, "group_commits").select(*COMMIT_SCHEMA.fieldNames())
     after = spark.read.parquet(commit_table).select(*COMMIT_SCHEMA.fieldNames())
     return (after.exceptAll(before).where(F.col("group_id") == group)
             .select("group_id", "topic", "partition", "from_offset", "until_offset"))
 
 
+def checkpoint_resume(spark, base, interval_seconds=5.0, k=1):
+    """Stop a checkpointed stream after its first k arrival batches, restart it, list which run read what.
+
+    The tables are static, so their records land in two parts: those of the first k
+    batches before the first run, the others before the second.
+    """
+    work = new_run_uri(spark, "checkpoint-resume")
+    landing, checkpoint = _new_output(spark, f"{work}/landing", RAW_RECORD_SCHEMA), f"{work}/checkpoint"
+    out = _new_output(spark, f"{work}/read_log", "topic string, partition int, offset long, run int")
+    records = _all(spark, base)
+    batches = R.batched_records(records, interval_seconds).select(*RECORD_KEY, F.unix_micros("batch_start").alias("_start"))
+    starts = [r[0] for r in batches.select("_start").distinct().orderBy("_start").limit(k).collect()]
+    timed = records.join(batches, RECORD_KEY)
+    early = F.col("_start") <= F.lit(starts[-1] if starts else None).cast("long")
+    for run, part in ((1, timed.where(early)), (2, timed.where(~early))):
+        part.select(*RAW_RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(landing)
+        run_to_end(jobs.record_read_log(stream_folder(spark, landing), out, checkpoint, run, interval_seconds, available_now=True))
+    return spark.read.parquet(out)
+
+
 def per_batch(spark, base, interval_seconds=5.0):
     """Per micro-batch of both record tables: the offset range read per partition."""
-    work = new_run_dir(spark, "per-batch")
-    out = os.path.join(work, "ranges")
+    work = new_run_uri(spark, "per-batch")
+    out = _new_output(spark, f"{work}/ranges", "topic string, partition int, from_offset long, until_offset long, batch_id long")
 
     def ranges(batch, batch_id):
         (R.batch_offset_ranges(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(out))
 
-    run_to_end(_per_batch(stream_records(spark, base), ranges, os.path.join(work, "checkpoint"),
-                          interval_seconds, available_now=True))
-    return _read_output(spark, out, "topic string, partition int, from_offset long, until_offset long, "
-                                    "batch_id long")
+    run_to_end(_per_batch(stream_records(spark, base), ranges, f"{work}/checkpoint", interval_seconds, available_now=True))
+    return spark.read.parquet(out)
 
 
 def console_sink(spark, base):
     """Print each micro-batch's word counts of the text topic; return the printed rows."""
-    work = new_run_dir(spark, "console")
-    out = os.path.join(work, "printed")
-
-    def show(batch, batch_id):
-        rows = X.word_count(batch, 2.0).persist()
-        _print_batch(rows, batch_id)
-        rows.write.mode("append").parquet(out)
-        rows.unpersist()
-
-    run_to_end(_per_batch(R.of_topics(stream_records(spark, base, (TEXT_TABLE,)), TEXT_TOPIC), show,
-                          os.path.join(work, "checkpoint"), available_now=True))
-    return _read_output(spark, out, _WORDS)
+    work = new_run_uri(spark, "console")
+    run_to_end(jobs.stream_word_count(stream_records(spark, base, (TEXT_TABLE,)), f"{work}/printed", work, TEXT_TOPIC, 2.0,
+                                      available_now=True, console=True))
+    return jobs.read_word_counts(spark, f"{work}/printed")

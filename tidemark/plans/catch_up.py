@@ -8,10 +8,6 @@ micro-batch of the streaming job with a rate limit.
 
 from __future__ import annotations
 
-import os
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +15,12 @@ from tidemark.functions import minute_floor
 from tidemark.operators.ledger import read_offsets
 from tidemark.operators.logs import ERROR, parse_lines
 from tidemark.operators.records import of_topics, partition_bounds
-from tidemark.session import shared_dir
+from tidemark.session import stored
 from tidemark.sinks.store import TableStore
 from tidemark.sinks.transactional import LEDGER, commit_batch, ledger_offsets
 from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 from tidemark.streaming.jobs import check_ledger
 
-# Above this many partitions per round the range filter is a join only.
-_MAX_PUSHED_RANGES = 1000
-
-
-def _round_filter(plan):
-    if len(plan) > _MAX_PUSHED_RANGES:
-        lo = min(p[2] for p in plan)
-        hi = max(p[3] for p in plan)
-        return (F.col("offset") >= lo) & (F.col("offset") < hi)
-    return reduce(lambda a, b: a | b, [
-        (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= f) & (F.col("offset") < u)
-        for t, p, f, u in plan])
-
-
 def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "svc-logs",
                           max_offsets: int = 1000) -> DataFrame:
     """Run bounded rounds until every ledger partition of ``topic`` reaches its end.
@@ -54,20 +36,18 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
     ends = partition_bounds(src)
     check_ledger(store, topic, ends, "fail")
     end_of = {(r.topic, r.partition): r.end_offset for r in ends.collect()}
-    # Parse once: the minute of each distinct ERROR record, written to the
-    # shared folder range-partitioned by offset, so each round reads only the
-    # row groups of its ranges and a lost executor never redoes the parse.
-    errors_path = os.path.join(shared_dir(spark), f"catch-up-errors-{uuid.uuid4().hex[:12]}")
-    (parse_lines(src, level=ERROR)
-     .select(*RECORD_KEY, minute_floor(F.col("time")).alias("log_time"))
-     .dropDuplicates(RECORD_KEY)
-     .repartitionByRange(*RECORD_KEY)
-     .sortWithinPartitions(*RECORD_KEY)
-     .write.parquet(errors_path))
-    errors = spark.read.parquet(errors_path)
-
     version = store.version()
     position = ledger_offsets(store, version, topic)
+    # Parse the unread records once: the minute of each distinct ERROR record,
+    # written to the shared folder in the order of offsets, so each round reads
+    # only the row groups of its ranges and a lost executor never redoes the parse.
+    stored_at = spark.createDataFrame([(t, p, o) for (t, p), o in position.items()], "topic string, partition int, _stored long")
+    unread = src.join(stored_at, PARTITION_KEY).where(F.col("offset") >= F.col("_stored")).drop("_stored")
+    errors = stored(parse_lines(unread, level=ERROR)
+                    .select(*RECORD_KEY, minute_floor(F.col("time")).alias("log_time"))
+                    .dropDuplicates(RECORD_KEY)
+                    .repartitionByRange("offset")
+                    .sortWithinPartitions("offset"), "catch-up-errors")
     rounds: dict[tuple[str, int], int] = {}
     while True:
         plan = [(t, p, off, min(off + max_offsets, end_of[(t, p)]))
@@ -75,12 +55,11 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
                 if (t, p) in end_of and end_of[(t, p)] > off]
         if not plan:
             break
-        batch = errors.where(_round_filter(plan))
-        if len(plan) > _MAX_PUSHED_RANGES:
-            # The pushed filter is only a global bound here; the join is exact.
-            ranges = spark.createDataFrame(plan, "topic string, partition int, from_offset long, until_offset long")
-            batch = (batch.join(ranges, PARTITION_KEY)
-                     .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
+        # The bounds reach the scan; the join is exact.
+        ranges = spark.createDataFrame(plan, "topic string, partition int, from_offset long, until_offset long")
+        batch = (errors.where(F.col("offset").between(min(r[2] for r in plan), max(r[3] for r in plan) - 1))
+                 .join(ranges, PARTITION_KEY)
+                 .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
         counts = batch.groupBy("log_time").agg(F.count(F.lit(1)).alias("log_count"))
         version = commit_batch(store, version, counts, plan,
                                info={"round": max(rounds.values(), default=0) + 1})

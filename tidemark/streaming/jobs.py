@@ -27,7 +27,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.commits import committed_positions
@@ -41,12 +41,18 @@ from tidemark.sinks.console import console_sink
 from tidemark.sinks.store import TableStore
 from tidemark.sinks.transactional import RESULTS, commit_batch, commit_ledger, ledger_offsets
 from tidemark.sources.tables import PARTITION_KEY
+from tidemark.streaming.progress import ReadProgress, resumed, unread
 from tidemark.streaming.runner import per_batch
 
 
 class LostInput(RuntimeError):
     """A ledger offset lies below the first record the source still has."""
 
+    @classmethod
+    def of(cls, lost: list) -> LostInput:
+        names = ", ".join(f"{t}:{p} stored {o} first {f}" for (t, p), o, f in lost)
+        return cls(f"input lost before it was read: {names}")
+
 
 class EmptyLedger(RuntimeError):
     """The ledger has no row for the topic, so nothing is assigned."""
@@ -61,45 +67,73 @@ def _append(df: DataFrame, path: str) -> None:
 
 
 # ---------------------------------------------------------------- word counts
-def word_count_batch(interval_seconds: float, output: str | None, console: bool = False,
-                     block_size: int = DEFAULT_BLOCK_SIZE):
-    """A ``foreachBatch`` function writing per-batch word counts.
+WORD_COUNTS = "batch_start timestamp, word string, word_count long"
+
+
+def _write_batch(rows: DataFrame, output: str, run: str, batch_id: int) -> None:
+    # A folder per batch: a batch that runs again replaces its own rows.
+    rows.write.mode("overwrite").parquet(f"{output}/run={run}/batch_id={batch_id}")
+
+
+def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``batch_start, word, word_count`` of a word-count job's output.
+
+    An arrival interval that the stream cut in two has rows in two micro-batches;
+    they are added up here.
+    """
+    return (spark.read.parquet(output).groupBy("batch_start", "word")
+            .agg(F.sum("word_count").cast("long").alias("word_count")))
+
 
-    Rows carry ``batch_start``: the interval each record arrived in (see
-    ``offset_ranges``), so the rows do not depend on how the stream was cut.
+def _word_count_stream(stream: DataFrame, output: str | None, checkpoint: str, run: str, interval_seconds: float,
+                       available_now: bool, after_output=None, console: bool = False,
+                       block_size: int = DEFAULT_BLOCK_SIZE):
+    """Write each micro-batch's words per arrival interval, then call ``after_output(records, before)``.
+
+    The rows do not depend on how the stream was cut: positions and arrival times
+    pass from batch to batch beside the checkpoint.
     """
+    spark = stream.sparkSession
+    progress = ReadProgress(spark, f"{checkpoint}-progress")
+    if output:  # a stream without records has an empty result, not a missing one
+        _write_batch(spark.createDataFrame([], WORD_COUNTS), output, run, -1)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = word_count(batch, interval_seconds, block_size=block_size)
+        before = progress.before(batch_id)
+        records = resumed(batch, before)
+        rows = word_count(records, interval_seconds, block_size=block_size)
         if output:
-            _append(rows, output)
+            _write_batch(rows, output, run, batch_id)
         if console:
             console_sink(rows, batch_id)
-    return process
+        if after_output:
+            after_output(records, before)
+        progress.save(batch_id, records)
+
+    return per_batch(stream, process, checkpoint, interval_seconds, available_now)
 
 
 def stream_word_count(stream: DataFrame, output: str, work_dir: str, topic: str = "chat-text",
                       interval_seconds: float = 2.0, available_now: bool = False, console: bool = False):
-    """Word counts per micro-batch of every partition of ``topic``; no progress kept.
+    """Word counts per arrival interval of every partition of ``topic``; no progress kept.
 
     Each start uses a new checkpoint folder, so a restart reads the topic from
     its earliest record again.
     """
-    src = of_topics(stream, topic)
-    return per_batch(src, word_count_batch(interval_seconds, output, console),
-                     _fresh_checkpoint(work_dir, "stream-word-count"), interval_seconds, available_now)
+    return _word_count_stream(of_topics(stream, topic), output, _fresh_checkpoint(work_dir, "stream-word-count"),
+                              uuid.uuid4().hex[:12], interval_seconds, available_now, console=console)
 
 
 def checkpointed_word_count(stream: DataFrame, output: str, checkpoint: str, topic: str = "chat-text",
                             interval_seconds: float = 5.0, available_now: bool = False,
                             console: bool = False):
-    """Word counts per micro-batch, resuming from ``checkpoint`` if it exists.
+    """Word counts per arrival interval, resuming from ``checkpoint`` if it exists.
 
-    Progress is recorded after each batch's output, so a crash in between
-    emits that batch again: rows may repeat, none is lost.
+    Progress is recorded after each batch's output.  A crash in between writes that
+    batch again, over its own rows; none is lost.
     """
-    src = of_topics(stream, topic)
-    return per_batch(src, word_count_batch(interval_seconds, output, console), checkpoint,
-                     interval_seconds, available_now)
+    return _word_count_stream(of_topics(stream, topic), output, checkpoint, "checkpointed", interval_seconds,
+                              available_now, console=console)
 
 
 def group_start_offsets(commits: DataFrame, records: DataFrame, topic: str, group: str) -> DataFrame:
@@ -133,23 +167,15 @@ def committed_word_count(stream: DataFrame, starts: DataFrame, output: str | Non
            .join(fixed, PARTITION_KEY)
            .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if output:
-                _append(word_count(batch, interval_seconds, block_size=block_size), output)
-            ranges = (batched_records(batch, interval_seconds, block_size=block_size)
-                      .groupBy("batch_start", "topic", "partition")
-                      .agg(F.min("offset").alias("from_offset"),
-                           (F.max("offset") + 1).alias("until_offset")))
-            _append(ranges.select(F.lit(group).alias("group_id"), "topic", "partition",
-                                  "from_offset", "until_offset",
-                                  F.current_timestamp().alias("committed_at")), commit_table)
-        finally:
-            batch.unpersist()
-
-    return per_batch(src, process, _fresh_checkpoint(work_dir, "committed-word-count"),
-                     interval_seconds, available_now)
+    def commit(records: DataFrame, before: DataFrame) -> None:
+        ranges = (unread(batched_records(records, interval_seconds, block_size=block_size), before)
+                  .groupBy("batch_start", "topic", "partition")
+                  .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")))
+        _append(ranges.select(F.lit(group).alias("group_id"), "topic", "partition", "from_offset", "until_offset",
+                              F.current_timestamp().alias("committed_at")), commit_table)
+
+    return _word_count_stream(src, output, _fresh_checkpoint(work_dir, "committed-word-count"), uuid.uuid4().hex[:12],
+                              interval_seconds, available_now, commit, block_size=block_size)
 
 
 # ------------------------------------------------------------- exactly once
@@ -158,6 +184,13 @@ def _ledger_frame(spark, offsets: dict) -> DataFrame:
                                  "topic string, partition int, _stored long")
 
 
+def lost_input(offsets: dict, bounds: DataFrame, topic: str) -> list:
+    """``(partition, stored offset, first retained offset)`` where the stored one lies below."""
+    firsts = {(r.topic, r.partition): r.first_offset
+              for r in bounds.where(F.col("topic") == topic).select(*PARTITION_KEY, "first_offset").collect()}
+    return sorted((k, o, firsts[k]) for k, o in offsets.items() if k in firsts and o < firsts[k])
+
+
 def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_lost: str = "fail",
                  require_rows: bool = True) -> None:
     """Fail before reading when the topic has no ledger row or input was lost.
@@ -172,14 +205,11 @@ def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_los
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
     if bounds is None or not offsets:
         return
-    firsts = {(r.topic, r.partition): r.first_offset
-              for r in bounds.where(F.col("topic") == topic).select(*PARTITION_KEY, "first_offset").collect()}
-    lost = sorted((k, o, firsts[k]) for k, o in offsets.items() if k in firsts and o < firsts[k])
+    lost = lost_input(offsets, bounds, topic)
     if not lost:
         return
     if on_lost == "fail":
-        names = ", ".join(f"{t}:{p} stored {o} first {f}" for (t, p), o, f in lost)
-        raise LostInput(f"input lost before it was read: {names}")
+        raise LostInput.of(lost)
     moved = ledger_offsets(store, version)
     for k, _, f in lost:
         moved[k] = f
@@ -197,26 +227,22 @@ def ledger_batch(store: TableStore, topic: str, results: str, narrow_fn, delta_f
     of committed batches), compute the delta and the ranges (from the stored
     offset to the last record + 1), then commit both in one store version.  A
     batch whose records all lie below the ledger commits nothing.
-    ``narrow_fn`` projects raw records to the key and the columns the delta
-    needs, per row, before copies are removed; ``delta_fn`` turns the distinct
-    narrow rows into the counts to add.
+    ``narrow_fn`` projects the unread raw records to the key and the columns the
+    delta needs, per row, before copies are removed; ``delta_fn`` turns the
+    distinct narrow rows into the counts to add.  The ranges come from a pass of
+    their own over the key columns.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         version = store.version()
         offsets = ledger_offsets(store, version, topic)
-        fresh = (narrow_fn(of_topics(batch, topic))
-                 .join(_ledger_frame(batch.sparkSession, offsets), PARTITION_KEY)
-                 .where(F.col("offset") >= F.col("_stored"))
-                 .dropDuplicates(["topic", "partition", "offset"])).persist()
-        try:
-            ends = fresh.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset")).collect()
-            if not ends:
-                return
-            ranges = [(r.topic, r.partition, offsets[(r.topic, r.partition)], r.until_offset) for r in ends]
-            commit_batch(store, version, delta_fn(fresh.drop("_stored")), ranges, results=results,
-                         info={"batch_id": batch_id})
-        finally:
-            fresh.unpersist()
+        fresh = (of_topics(batch, topic).join(_ledger_frame(batch.sparkSession, offsets), PARTITION_KEY)
+                 .where(F.col("offset") >= F.col("_stored")).drop("_stored"))
+        ends = fresh.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset")).collect()
+        if not ends:
+            return
+        ranges = [(r.topic, r.partition, offsets[(r.topic, r.partition)], r.until_offset) for r in ends]
+        delta = delta_fn(narrow_fn(fresh).dropDuplicates(["topic", "partition", "offset"]))
+        commit_batch(store, version, delta, ranges, results=results, info={"batch_id": batch_id})
     return process
 
 
@@ -237,6 +263,24 @@ def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: st
                      interval_seconds, available_now)
 
 
+def database_error_counts(stream: DataFrame, read_ledger, stage, connect, checkpoint: str, topic: str = "svc-logs",
+                          bounds: DataFrame | None = None, interval_seconds: float = 5.0, available_now: bool = False):
+    """``exactly_once_error_counts`` with the ledger and the counts in a SQL database.
+
+    ``read_ledger``, ``stage`` and ``connect`` are those of
+    ``tidemark.sinks.jdbc.jdbc_error_counts_batch``.  Fails before reading when the
+    ledger has no row for the topic or input was lost.
+    """
+    from tidemark.sinks.jdbc import jdbc_error_counts_batch
+    offsets = {(r.topic, r.partition): r.offset for r in read_ledger().where(F.col("topic") == topic).collect()}
+    if not offsets:
+        raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
+    if bounds is not None and (lost := lost_input(offsets, bounds, topic)):
+        raise LostInput.of(lost)
+    return per_batch(of_topics(stream, topic), jdbc_error_counts_batch(read_ledger, stage, connect, topic), checkpoint,
+                     interval_seconds, available_now)
+
+
 def register_partitions(store: TableStore, partitions: DataFrame, topic: str) -> int:
     """Add declared partitions of ``topic`` missing from the ledger at offset 0."""
     version = store.version()
@@ -313,3 +357,18 @@ def ledger_kafka_stream(spark, store: TableStore, bootstrap: str, topic: str,
     if not positions:
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
     return kafka_stream(spark, assign_options(bootstrap, positions, max_offsets_per_trigger))
+
+
+def group_kafka_stream(spark, commits: DataFrame, partitions: DataFrame, bootstrap: str, topic: str, group: str,
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka stream of the declared partitions of ``topic`` from a group's committed positions.
+
+    A partition the group has not committed yet starts at its earliest record, so a
+    restart reads no committed record again.
+    """
+    from tidemark.sources.kafka import EARLIEST, assign_options, kafka_stream
+    mine = committed_positions(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
+    starts = (partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct()
+              .join(mine.select(*PARTITION_KEY, "position"), PARTITION_KEY, "left")
+              .select(*PARTITION_KEY, F.coalesce("position", F.lit(EARLIEST))))
+    return kafka_stream(spark, assign_options(bootstrap, sorted(tuple(r) for r in starts.collect()), max_offsets_per_trigger))
