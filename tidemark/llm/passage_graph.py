@@ -15,11 +15,11 @@ NONE = 0  # stands for the neighbour that a text's first or last window lacks
 
 
 def graph_edges(texts: DataFrame, passage: int) -> DataFrame:
-    """One edge per window of ``passage`` words near a shared place.
+    """One edge per window of ``passage`` words near a shared place, as runs of neighbours.
 
-    An edge runs from the window's first words to its last ones; ``before`` and
-    ``after`` are the edges next to it in the text, ``digest`` is a second,
-    independent hash.
+    An edge runs from the window's first words to its last ones.  A row holds the
+    edges of windows in a row, with the one before and the one after them, so each
+    hash is stored once; ``digests`` are second, independent hashes.
     """
     reach = passage - seed_size(passage)
 
@@ -42,19 +42,36 @@ def graph_edges(texts: DataFrame, passage: int) -> DataFrame:
                 if not len(chosen):
                     continue
                 row = np.searchsorted(first, chosen, "right") - 1
+                begins = np.flatnonzero(np.concatenate([[True], (np.diff(chosen) != 1) | (np.diff(row) != 0)]))
+                sizes = np.diff([*begins, len(chosen)])
+                ends = np.cumsum(sizes + 2)
+                low, own_row = chosen[begins], row[begins]
+                # Place i + 1 of `padded` holds window i.
                 padded = np.concatenate([[NONE], hashes.view(np.int64), [NONE]])
+                values = padded[np.repeat(low - (ends - sizes - 2), sizes + 2) + np.arange(ends[-1])]
+                values[(ends - sizes - 2)[low == first[own_row]]] = NONE
+                values[(ends - 1)[low + sizes == first[own_row + 1]]] = NONE
                 second = words.hashes * np.uint64(0x9FB21C651E98DF25) + np.uint64(1)
                 second ^= second >> np.uint64(35)
                 at = starts[chosen]
+                digests = (run_hashes(second, at, at + passage) >> np.uint64(33)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict(
-                    {c: batch[c].take(pa.array(row + words.rows.start)) for c in (*TEXT_KEY, "owner")} | {
-                        "start": (chosen - first[row]).astype(np.int32), "edge": padded[chosen + 1],
-                        "before": np.where(chosen == first[row], NONE, padded[chosen]),
-                        "after": np.where(chosen + 1 == first[row + 1], NONE, padded[chosen + 2]),
-                        "digest": (run_hashes(second, at, at + passage) >> np.uint64(32)).astype(np.int64)})
+                    {c: batch[c].take(pa.array(own_row + words.rows.start)) for c in (*TEXT_KEY, "owner")} | {
+                        "first": (low - first[own_row]).astype(np.int32),
+                        "edges": pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values)),
+                        "digests": pa.ListArray.from_arrays(pa.array(np.append(begins, len(chosen)).astype(np.int32)), pa.array(digests))})
 
-    return texts.mapInArrow(build, f"text_a long, text_b int, owner {texts.schema['owner'].dataType.simpleString()}, start int, "
-                                   "edge long, before long, after long, digest long")
+    return texts.mapInArrow(build, f"text_a long, text_b int, owner {texts.schema['owner'].dataType.simpleString()}, first int, "
+                                   "edges array<long>, digests array<int>")
+
+
+def single_edges(runs: DataFrame) -> DataFrame:
+    """``text_a, text_b, owner, start, edge, before, after, digest``, one row per window."""
+    n = F.size("digests")
+    each = F.arrays_zip(F.slice("edges", F.lit(2), n).alias("edge"), F.slice("edges", F.lit(1), n).alias("before"),
+                        F.slice("edges", F.lit(3), n).alias("after"), F.col("digests").alias("digest"))
+    return (runs.select(*TEXT_KEY, "owner", "first", F.posexplode(each).alias("i", "w"))
+            .select(*TEXT_KEY, "owner", (F.col("first") + F.col("i")).alias("start"), "w.edge", "w.before", "w.after", "w.digest"))
 
 
 def compacted_paths(edges: DataFrame) -> DataFrame:
@@ -102,7 +119,7 @@ def drop_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     words to each other nor make others lose any.
     """
     places = stored_places(docs, passage)
-    edges = stored(graph_edges(texts_to_search(docs, places), passage), "passage-edges")
+    edges = single_edges(stored(graph_edges(texts_to_search(docs, places), passage), "passage-edges"))
     owners = places.groupBy(*TEXT_KEY).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     changes = owners.join(repeated_stretches(edges, passage), TEXT_KEY, "left").filter("owner < last or spans is not null")
 
