@@ -7,6 +7,7 @@ from tidemark.functions.columns import (
     epoch_seconds_ntz,
     floor_timestamp,
     log_level,
+    log_message,
     log_time_parses,
     log_time_text,
     minute_floor,
@@ -17,6 +18,6 @@ from tidemark.functions.columns import (
 
 __all__ = [
     "LOG_LINE_PATTERN", "TIME_TEXT_PATTERN", "decode_utf8", "epoch_seconds_ntz",
-    "floor_timestamp", "log_level", "log_time_parses", "log_time_text", "minute_floor", "parse_log_time",
+    "floor_timestamp", "log_level", "log_message", "log_time_parses", "log_time_text", "minute_floor", "parse_log_time",
     "tokens", "window_floor",
 ]

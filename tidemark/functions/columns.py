@@ -59,6 +59,12 @@ def log_time_text(value: Column) -> Column:
     return F.when(log_level(value) != "", F.substring(value, 1, 19))
 
 
+def log_message(value: Column) -> Column:
+    """What follows the level of a matching line, unchanged and possibly empty, else null."""
+    level = log_level(value)
+    return F.when(level != "", F.substr(value, F.length(level) + 21))
+
+
 def log_time_parses(value: Column) -> Column:
     """Whether the first 19 characters parse as a time (see ``parse_log_time``).
 

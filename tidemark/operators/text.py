@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import decode_utf8, floor_timestamp, tokens
 from tidemark.operators.records import distinct_records, of_topics
 from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE, with_batch_start
+from tidemark.session import stored
 from tidemark.sources.tables import RECORD_KEY
 
 
@@ -80,6 +81,29 @@ def top_words(records: DataFrame, topic: str = "chat-text", k: int = 20) -> Data
     return top.select(rank.cast("int").alias("rank"), "word", "word_count")
 
 
+def trending_words(records: DataFrame, topic: str = "chat-text", k: int = 20) -> DataFrame:
+    """Per UTC day, the ``k`` words whose share of all tokens rose most against the day before.
+
+    Days without tokens, and those after them, have no rows.  Within a day all rises
+    have the same denominator, so they are ranked by exact whole numbers; ties go by
+    word in code-point order.
+    """
+    micros, day_micros = F.unix_micros("timestamp"), F.lit(86_400_000_000)
+    day = F.date_from_unix_date(((micros - F.pmod(micros, day_micros)) / day_micros).cast("int"))
+    counts = stored(count_words(words(decoded_texts(records, topic, "timestamp"), day.alias("day")), "day"), "daily-words")
+    totals = counts.groupBy("day").agg(F.sum("word_count").cast("decimal(18,0)").alias("total"))
+    days = totals.join(totals.select(F.date_add("day", 1).alias("day"), F.col("total").alias("total_before")), "day")
+    zero = F.lit(0).cast("long")
+    both = (counts.select("day", "word", "word_count", zero.alias("before"))
+            .union(counts.select(F.date_add("day", 1), "word", zero, "word_count"))
+            .groupBy("day", "word").agg(F.sum("word_count").alias("word_count"), F.sum("before").alias("before")))
+    gain = (F.col("word_count").cast("decimal(18,0)") * F.col("total_before") - F.col("before").cast("decimal(18,0)") * F.col("total"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), F.asc("word")))
+    return (both.join(days, "day").withColumn("gain", gain).where("gain > 0").withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("day", F.col("rank").cast("int").alias("rank"), "word", "word_count",
+                    (F.col("gain").cast("double") / F.col("total").cast("double") / F.col("total_before").cast("double")).alias("rise")))
+
+
 def distinct_words_approx(records: DataFrame, topic: str = "chat-text", rsd: float = 0.01) -> DataFrame:
     """Approximate distinct words per hour of arrival (HyperLogLog++ sketches).
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import commits as C
+from tidemark.operators import errors as E
 from tidemark.operators import ledger as L
 from tidemark.operators import logs as G
 from tidemark.operators import records as R
 from tidemark.operators import text as X
 from tidemark.operators.sketches import frequent_words_approx as _frequent_words
-from tidemark.plans import audit, backfill
+from tidemark.plans import audit, backfill, repair
 from tidemark.plans.catch_up import rate_limited_catch_up as _catch_up
 from tidemark.session import new_run_uri
 from tidemark.sinks.store import TableStore
@@ -30,12 +31,13 @@ from tidemark.sources.tables import (
     read_table, stream_folder, stream_records,
 )
 from tidemark.sources.topics import assign_partitions as assign, subscribe_topics as subscribe
-from tidemark.streaming import jobs
+from tidemark.streaming import archive, jobs
 from tidemark.streaming.runner import per_batch as _per_batch, run_to_end
 
 LOG_TOPIC = "svc-logs"
 TEXT_TOPIC = "chat-text"
 REPLAY_FROM = dt.datetime(2026, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
+STOP_AT = dt.datetime(2026, 3, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _logs(spark, base):
@@ -209,6 +211,24 @@ def error_spike_detection(spark, base):
     return G.error_spike_detection(_logs(spark, base), read_table(spark, base, "error_log"), LOG_TOPIC)
 
 
+def error_incidents(spark, base):
+    """ERROR lines of svc-logs per host, joined into incidents that ten quiet minutes separate."""
+    return E.error_incidents(_logs(spark, base), LOG_TOPIC, 10)
+
+
+def error_patterns(spark, base):
+    """ERROR messages of svc-logs with numbers and ids taken out: how often, when, on how many hosts."""
+    return E.error_patterns(_logs(spark, base), LOG_TOPIC)
+
+
+def log_archive(spark, base):
+    """Stream both log topics into a dated archive and a quarantine table; the archive."""
+    work = new_run_uri(spark, "log-archive")
+    run_to_end(archive.archive_logs(stream_records(spark, base, (LOG_TABLE,)), f"{work}/archive", f"{work}/quarantine",
+                                    f"{work}/checkpoint", available_now=True))
+    return archive.read_archive(spark, f"{work}/archive")
+
+
 def audit_error_counts(spark, base):
     """Minutes where the stored error_log count differs from a recount of svc-logs."""
     return audit.audit_error_counts(read_table(spark, base, "error_log"), _logs(spark, base), LOG_TOPIC)
@@ -246,6 +266,11 @@ def top_words(spark, base):
     return X.top_words(_texts(spark, base), TEXT_TOPIC, 20)
 
 
+def trending_words(spark, base):
+    """Per day, the 20 words of chat-text whose share rose most against the day before."""
+    return X.trending_words(_texts(spark, base), TEXT_TOPIC, 20)
+
+
 def distinct_words_approx(spark, base):
     """Approximate distinct words per hour of arrival in chat-text."""
     return X.distinct_words_approx(_texts(spark, base), TEXT_TOPIC)
@@ -391,6 +416,19 @@ def cumulative_word_counts(spark, base):
     return store.read(jobs.WORD_TOTALS)
 
 
+def repair_error_log(spark, base):
+    """The stored error_log with its recountable minutes corrected from svc-logs."""
+    return repair.repair_error_counts(_seeded_store(spark, base, "repair"), _logs(spark, base), LOG_TOPIC)
+
+
+def switch_group_to_ledger(spark, base):
+    """Word totals of what group wordcount-live has read of chat-text, with the ledger set to go on there."""
+    empty = spark.createDataFrame([], "word string, word_count long")
+    store = _seeded_store(spark, base, "switch-group", jobs.WORD_TOTALS, empty, "word", "word_count")
+    return repair.switch_group_to_ledger(store, _texts(spark, base), read_table(spark, base, "group_commits"),
+                                         read_table(spark, base, "topic_partitions"), TEXT_TOPIC, "wordcount-live")
+
+
 # --------------------------------------------------------------- streaming
 def stream_word_count(spark, base):
     """Stream chat-text word counts per 2-second batch with no progress kept."""
@@ -432,6 +470,31 @@ def commit_after_output(spark, base, group="replay-audit"):
             .select("group_id", "topic", "partition", "from_offset", "until_offset"))
 
 
+def commit_resume(spark, base, group="wordcount-live", interval_seconds=2.0, stop_at=STOP_AT):
+    """Stop a group's word count at a time and restart it at its commits; what each run read per partition.
+
+    The table is static, so its records land in two parts: those of batches before
+    ``stop_at`` before the first run, the others before the second.
+    """
+    work = new_run_uri(spark, "commit-resume")
+    landing, commits = _new_output(spark, f"{work}/landing", RAW_RECORD_SCHEMA), f"{work}/group_commits"
+    # One commit table; a folder for each run tells who committed what.
+    read_table(spark, base, "group_commits").select(*COMMIT_SCHEMA.fieldNames()).write.parquet(f"{commits}/run=0")
+    records = R.of_topics(_texts(spark, base), TEXT_TOPIC)
+    early = R.batched_records(records, interval_seconds).select(*RECORD_KEY, (F.col("batch_start") < F.lit(stop_at)).alias("_early"))
+    timed = records.join(early, RECORD_KEY)
+    for run, part in ((1, F.col("_early")), (2, ~F.col("_early"))):
+        timed.where(part).select(*RAW_RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(landing)
+        starts = jobs.group_start_offsets(spark.read.parquet(commits), records, TEXT_TOPIC, group)
+        run_to_end(jobs.committed_word_count(stream_folder(spark, landing), starts, f"{work}/word_counts", f"{commits}/run={run}",
+                                             work, TEXT_TOPIC, group, interval_seconds, available_now=True))
+    read = (spark.read.parquet(commits).where("run > 0").groupBy("run", *PARTITION_KEY)
+            .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")))
+    return (R.distinct_records(records).join(read, PARTITION_KEY)
+            .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+            .groupBy("run", *PARTITION_KEY, "from_offset", "until_offset").agg(F.count(F.lit(1)).alias("record_count")))
+
+
 def checkpoint_resume(spark, base, interval_seconds=5.0, k=1):
     """Stop a checkpointed stream after its first k arrival batches, restart it, list which run read what.
 
