@@ -49,7 +49,7 @@ def test_edited_items_are_found_and_others_are_not(spark, monkeypatch):
         plain = texts[-1].lower().replace(",", "").split()
         expected |= {(i + 3, k) for k, item in enumerate(items) if plain_distance(item, plain) <= allowed_edits(len(item), 0.15)}
     benchmark = spark.createDataFrame([*((k, " ".join(x)) for k, x in enumerate(items)), (900, None), (901, "v1 v2")], "item_id long, text string")
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 25)
+    monkeypatch.setattr(decontamination, "CHARACTERS_PER_PASS", 5000)
     docs = documents(spark, texts)
     rows = benchmark_leaks(docs, benchmark).collect()
     found = {(r["doc_id"], r["item_id"]) for r in rows}
@@ -59,3 +59,13 @@ def test_edited_items_are_found_and_others_are_not(spark, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in found}
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert drop_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_very_long_item_is_found_beside_short_ones(spark):
+    rng = random.Random(4)
+    text = lambda n: [f"v{rng.randrange(5000)}" for _ in range(n)]
+    long, short = text(3000), text(20)
+    texts = [text(500) + edit(rng, long, 30) + text(500), text(50) + short + text(50), text(4000)]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents(spark, map(" ".join, texts)), benchmark).collect()}
+    assert found == {(0, 1), (1, 2)}

@@ -22,8 +22,8 @@ from tidemark.llm.words import PLAIN_BYTES, hashed_words, run_hashes
 # A window is looked at only if this many words in a row are an item's.
 SEED = 4
 WALKS, SAMPLES_PER_WALK, PLACES_PER_SAMPLE = 8, 12, 3
-# Items sent to the tasks at once; more are searched in further passes over the documents.
-ITEMS_PER_PASS = 50_000
+# Bounds what is sent to the tasks at once: items times the longest one's length.  More are searched in further passes.
+CHARACTERS_PER_PASS = 30_000_000
 
 
 def allowed_edits(n: int, share: float) -> int:
@@ -99,7 +99,7 @@ def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float
     samples = sampled(words, sizes)
 
     rng = np.random.default_rng(7)
-    tried = rng.integers(0, len(hashed), 2000)
+    tried = rng.integers(0, len(hashed), max(100, min(2000, 1_000_000 // words.shape[1])))
     edited = np.zeros((len(tried), words.shape[1]), np.uint64)
     for row, i in zip(edited, tried):
         w = hashed[i].tolist()
@@ -137,8 +137,9 @@ def leaks_in(words, items: Items, known: np.ndarray) -> dict[tuple[int, int], tu
     """``{(row, item): (edits, start)}`` for the items within their allowed edits."""
     row, item, start = candidates(words, items, known)
     out: dict[tuple[int, int], tuple[int, int]] = {}
-    for i in range(0, len(row), 5000):
-        r, k, s = row[i:i + 5000], item[i:i + 5000], start[i:i + 5000]
+    some = max(1, 500_000 // items.words.shape[1])  # windows at once: bounds memory for long items
+    for i in range(0, len(row), some):
+        r, k, s = row[i:i + some], item[i:i + some], start[i:i + some]
         places = s[:, None] + np.arange(items.words.shape[1])
         end = np.minimum(s + items.sizes[k], words.first[r + 1])
         windows = np.where(places < end[:, None], words.hashes[np.minimum(places, len(words.hashes) - 1)], 0)
@@ -161,8 +162,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     Null texts hold nothing, and items of fewer than ``SEED`` words are too short to
     tell a leak from chance.  Repeated rows are each reported; other columns are ignored.
 
-    The benchmark goes to the tasks in passes of ``ITEMS_PER_PASS`` items, so what a
-    task holds is bounded for a benchmark of any size.
+    The benchmark goes to the tasks in passes of about ``CHARACTERS_PER_PASS``, items
+    of like length together, so what a task holds is bounded for a benchmark of any size.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {kind}, item_id {item_kind}, start long, edits long"
@@ -189,10 +190,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
         items = prepare([r["item_id"] for r in block], [r["text"] for r in block], edit_share, recall)
         return out if items is None else search(items) if out is None else out.union(search(items))
 
-    for row in benchmark.select("item_id", "text").filter("text is not null").toLocalIterator():
-        block.append(row)
-        if len(block) == ITEMS_PER_PASS:
+    for row in benchmark.select("item_id", "text").filter("text is not null").orderBy(F.length("text")).toLocalIterator():
+        if block and (len(block) + 1) * len(row["text"]) > CHARACTERS_PER_PASS:
             out, block = add(block), []
+        block.append(row)
     out = add(block)
     return docs.sparkSession.createDataFrame([], schema) if out is None else out
 
