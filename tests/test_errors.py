@@ -54,7 +54,7 @@ def test_patterns(spark, base):
         message = bf.decode(r["value"])[25:]
         plain = re.sub("[A-Za-z0-9]+", lambda m: "#" if re.search("[0-9]", m[0]) else m[0], message)
         found[plain].append((t, bf.decode(r["key"])))
-    want = {p: (len(x), len({h for _, h in x} - {None}), min(x)[0] if len(x) == 1 else min(t for t, _ in x), max(t for t, _ in x))
+    want = {p: (len(x), len({h for _, h in x} - {None}), min(t for t, _ in x), max(t for t, _ in x))
             for p, x in found.items()}
     got = {r.pattern: tuple(r)[1:] for r in error_patterns(read_records(spark, base, ("log_records",))).collect()}
     assert got == want
