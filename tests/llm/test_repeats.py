@@ -54,6 +54,38 @@ def test_removed_passages_equal_brute_force(spark, seed):
     assert len(rows) == len(texts)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Deal even small tables over many tasks."""
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_a_passage_in_every_text_is_found_across_tasks(spark, many_tasks):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = text(60)
+    texts = [f"{text(40)} {passage} {text(40)}" for _ in range(150)] + [text(140) for _ in range(20)]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in rows} == {i: [(40, 100)] for i in range(150)}
+    removed = {r["doc_id"]: r["n_removed"] for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    assert removed == {i: 60 if 0 < i < 150 else 0 for i in range(170)}
+
+
+def test_pairs_of_texts_are_found_across_tasks(spark, many_tasks):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = [text(50) for _ in range(60)]
+    texts = [f"{text(30)} {shared[i % 60]} {text(30)}" for i in range(120)]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in rows} == {i: [(30, 80)] for i in range(120)}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_shared_passages_are_found_and_others_are_not(spark, seed):
     texts, ids = corpus(seed)

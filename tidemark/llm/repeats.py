@@ -53,17 +53,21 @@ def chosen_places(docs: DataFrame, passage: int) -> DataFrame:
 def shared_places(places: DataFrame) -> DataFrame:
     """``text_a, text_b, owner, places``: the places whose seed a different text holds too.
 
-    One row per distinct text; its owner is the smallest doc_id that has it.
+    One row per distinct text; its owner is the smallest doc_id that has it.  The
+    seeds are written first: Spark splits a very frequent key only in a join whose
+    other side does not come straight from an aggregate on that key.
     """
-    shared = places.groupBy("seed").agg(F.min("text_a").alias("x"), F.max("text_a").alias("y")).filter("x != y").select("seed")
+    shared = stored(places.groupBy("seed").agg(F.min("text_a").alias("x"), F.max("text_a").alias("y")).filter("x != y").select("seed"),
+                    "shared-seeds")
     return (places.join(shared, "seed", "left_semi").groupBy(*TEXT_KEY)
             .agg(F.min("doc_id").alias("owner"), F.collect_set("place").alias("places")))
 
 
 def texts_to_search(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``text_a, text_b, owner, places, text``: each distinct text with shared places, once for its owner's row."""
-    own = docs.filter("doc_id is not null").select(*text_key(), "doc_id", F.col("text").cast("binary").alias("text"))
-    return own.join(shared_places(places), TEXT_KEY).filter("doc_id = owner").drop("doc_id")
+    own = docs.filter("doc_id is not null").select(*text_key(), F.col("doc_id").alias("owner"), F.col("text").cast("binary").alias("text"))
+    # The id is part of the key, so a large group of copies is spread over the tasks.
+    return own.join(shared_places(places), [*TEXT_KEY, "owner"])
 
 
 def stored_places(docs: DataFrame, passage: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import TEXT_KEY, seed_size, stored_places, texts_to_search
@@ -58,37 +58,75 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
+SUFFIX = [*TEXT_KEY, "owner", "place", "right", "left"]
+
+
 def neighbour_matches(sorted_suffixes: DataFrame, passage: int) -> DataFrame:
     """Compare each suffix with the nearest ones of other texts and extend the matches to both sides.
 
     Gives ``text_a, text_b, start, end, other`` for each match of at least
-    ``passage`` words.
+    ``passage`` words, and the suffixes at both ends of each task (``SUFFIX``, with no
+    ``start``), whose neighbours may be in another task.
     """
+    kind = sorted_suffixes.schema["owner"].dataType.simpleString()
+    columns = {"text_a": pa.int64(), "text_b": pa.int32(), "start": pa.int32(), "end": pa.int32(), "other": None, "owner": None,
+               "place": pa.int32(), "right": pa.binary(), "left": pa.binary()}
+
     def compare(batches):
-        names = [*TEXT_KEY, "owner", "place", "right", "left"]
-        held = None
+        def rows(found):
+            some = next(iter(found.values()))
+            return pa.RecordBatch.from_pydict(
+                {c: found.get(c, pa.nulls(len(some), t or ids)) for c, t in columns.items()})
+
+        def ends(table):
+            return rows({c: table[c].combine_chunks() for c in SUFFIX})
+
+        held, ids, begun = None, None, False
         for batch in batches:
             if not len(batch):
                 continue
-            table = pa.Table.from_batches([batch.select(names)])
+            table = pa.Table.from_batches([batch.select(SUFFIX)])
             table = pa.concat_tables([held, table]).combine_chunks() if held is not None else table
+            ids = table["owner"].type
             text, place, owner = (table[c].to_numpy() for c in ("text_a", "place", "owner"))
             right, left = _codes(table["right"]), _codes(table["left"])
             # A text that repeats itself has suffixes in a row: the neighbours are those before and after the row.
             edges = np.concatenate([[0], np.flatnonzero(text[1:] != text[:-1]) + 1, [len(text)]])
             own = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            if not begun and len(edges) > 2:
+                begun = True
+                yield ends(table.slice(0, edges[1] + 1))
             held = table.slice(max(0, edges[-2] - 1))
             for other in (edges[own] - 1, edges[own + 1]):
                 i = np.flatnonzero((other >= 0) & (other < len(text)))
                 ahead, back = _equal_words(right[i], right[other[i]]), _equal_words(left[i], left[other[i]])
                 long = (ahead > 0) & (ahead + back >= passage)
                 i, ahead, back = i[long], ahead[long], back[long]
-                yield pa.RecordBatch.from_pydict({
-                    "text_a": text[i], "text_b": table["text_b"].take(pa.array(i)).combine_chunks(), "start": (place[i] - back).astype(np.int32),
-                    "end": (place[i] + ahead).astype(np.int32), "other": owner[other[i]]})
+                yield rows({"text_a": text[i], "text_b": table["text_b"].take(pa.array(i)).combine_chunks(),
+                            "start": (place[i] - back).astype(np.int32), "end": (place[i] + ahead).astype(np.int32),
+                            "other": pa.array(owner[other[i]], ids)})
+        if held is not None:
+            yield ends(held)
 
-    kind = sorted_suffixes.schema["owner"].dataType.simpleString()
-    return sorted_suffixes.mapInArrow(compare, f"text_a long, text_b int, start int, end int, other {kind}")
+    return sorted_suffixes.mapInArrow(compare, f"text_a long, text_b int, start int, end int, other {kind}, owner {kind}, place int, "
+                                               "right binary, left binary")
+
+
+def sorted_matches(array: DataFrame, order: list[str], passage: int) -> DataFrame:
+    """The matches between neighbours when all suffixes are sorted by ``order``.
+
+    Tasks take ranges of the whole order, so a passage that very many texts share is
+    spread over several.  The few suffixes where ranges meet are compared once more.
+    """
+    order = [*order, *TEXT_KEY, "place"]
+    found = stored(neighbour_matches(array.repartitionByRange(*order).sortWithinPartitions(*order), passage), "matches")
+    borders = found.filter("start is null").select(*SUFFIX).withColumn("seed", seed_hash(passage))
+    across = neighbour_matches(borders.repartition(1).sortWithinPartitions(*order), passage)
+    return found.union(across).filter("start is not null").select(*TEXT_KEY, "start", "end", "other")
+
+
+def seed_hash(passage: int) -> Column:
+    return F.xxhash64(F.substring("right", 1, 4 * seed_size(passage)))
 
 
 def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
@@ -102,17 +140,18 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
 
     Suffixes are kept at chosen places only.  They are sorted by the words that follow
     and, once more, by the words before them, so that the longest match to either
-    side is next to each suffix.  A task streams over its sorted part.
+    side is next to each suffix.  A task streams over its sorted part.  Words can stay
+    unmarked if, at every chosen place near them, other texts share more to each side
+    but less in total.
     """
     places = stored_places(docs, passage)
     array = stored(suffixes(texts_to_search(docs, places), passage), "suffixes")
-    seed = F.xxhash64(F.substring("right", 1, 4 * seed_size(passage)))
-    dealt = array.withColumn("seed", seed).repartition("seed")
-    found = neighbour_matches(dealt.sortWithinPartitions("seed", "right", "left"), passage).union(
-        neighbour_matches(dealt.sortWithinPartitions("seed", "left", "right"), passage))
+    array = array.withColumn("seed", seed_hash(passage))
+    found = sorted_matches(array, ["seed", "right", "left"], passage).union(sorted_matches(array, ["seed", "left", "right"], passage))
     matches = found.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.min("other").alias("other"))
     by_doc = places.select(*TEXT_KEY, "doc_id", "n_words").distinct()
     copies = by_doc.groupBy(*TEXT_KEY).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    by_text = stored(copies.join(matches, TEXT_KEY, "left").filter("first < last or spans is not null"), "matched-texts")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
     copied = (F.col("first") < F.col("last")) & (F.col("n_words") >= passage)
     other = F.when(copied, F.when(F.col("doc_id") == F.col("first"), F.col("last")).otherwise(F.col("first")))
@@ -122,7 +161,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
             F.slice(done, 1, F.size(done) - 1),
             F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(x))))
-    return (by_doc.join(copies, TEXT_KEY).join(matches, TEXT_KEY, "left").filter(copied | F.col("spans").isNotNull())
+    return (by_doc.join(by_text, TEXT_KEY).filter(copied | F.col("spans").isNotNull())
             .withColumn("spans", F.when(copied, whole).otherwise(merged))
             .select("doc_id", F.col("n_words").cast("long"), F.aggregate(
                 "spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]).alias("n_repeated"), "spans",
