@@ -202,4 +202,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.15,
     """``docs`` without the documents that hold a benchmark item; those without an id are judged by their text as well."""
     named = docs.select(F.struct(F.xxhash64("text"), F.hash("text")).alias("doc_id"), "text")
     leaked = benchmark_leaks(named, benchmark, edit_share, recall).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.struct(F.xxhash64(docs["text"]), F.hash(docs["text"])) == F.col("_leaked"), "left_anti")
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(F.xxhash64("text"), F.hash("text")).alias("_text"))
+    return rows.join(leaked, F.col("_text") == F.col("_leaked"), "left_anti").select("_row.*")

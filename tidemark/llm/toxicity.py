@@ -195,4 +195,5 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Data
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
-    return fit_toxicity(docs, labels).score(docs, "_toxicity").filter(F.col("_toxicity") < threshold).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return fit_toxicity(docs, labels).score(rows).filter(F.col("score") < threshold).select("row.*")
