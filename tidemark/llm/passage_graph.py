@@ -80,14 +80,16 @@ def compacted_paths(edges: DataFrame) -> DataFrame:
     A path goes on as long as each edge is always followed by the same edge and
     that one always follows it, so all its edges occur in the same documents.  It is
     named by its first edge.  Finding where paths begin takes one join of the graph's
-    edges with themselves; cutting the texts there takes one more.
+    edges with themselves; cutting the texts there takes one more.  What is joined to
+    the texts is written first, so that Spark can split a very frequent edge.
     """
     graph = edges.groupBy("edge").agg(*(f(c).alias(f"{n}_{c}") for c in ("before", "after") for n, f in (("min", F.min), ("max", F.max))),
                                       F.min("owner").alias("first"), F.max("owner").alias("last")).filter("first != last")
     graph = stored(graph.drop("first", "last"), "passage-graph")
     goes_on = graph.filter("min_after = max_after").select(F.col("edge").alias("min_before"), F.col("min_after").alias("edge"))
     inner = graph.filter("min_before = max_before").join(goes_on, ["min_before", "edge"], "left_semi")
-    flagged = graph.select("edge").join(inner.select("edge", F.lit(0).alias("begins")), "edge", "left").fillna(1, "begins")
+    flagged = stored(graph.select("edge").join(inner.select("edge", F.lit(0).alias("begins")), "edge", "left").fillna(1, "begins"),
+                     "path-beginnings")
     along = Window.partitionBy(*TEXT_KEY).orderBy("start")
     stretches = (edges.select(*TEXT_KEY, "owner", "start", "edge", "digest").join(flagged, "edge")
                  .withColumn("stretch", F.sum("begins").over(along)))
@@ -103,7 +105,7 @@ def repeated_stretches(edges: DataFrame, passage: int) -> DataFrame:
     its length and the largest of its second hashes equal the source's.
     """
     paths = stored(compacted_paths(edges), "passage-paths")
-    sources = paths.groupBy("path").agg(F.min(F.struct("owner", "n_edges", "digest")).alias("source"))
+    sources = stored(paths.groupBy("path").agg(F.min(F.struct("owner", "n_edges", "digest")).alias("source")), "path-sources")
     return (paths.join(sources, "path")
             .filter("source.owner < owner and source.n_edges = n_edges and source.digest = digest").groupBy(*TEXT_KEY)
             .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("n_edges") + passage - 1).cast("int").alias("end"))).alias("spans")))
@@ -121,7 +123,8 @@ def drop_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     places = stored_places(docs, passage)
     edges = single_edges(stored(graph_edges(texts_to_search(docs, places), passage), "passage-edges"))
     owners = places.groupBy(*TEXT_KEY).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    changes = owners.join(repeated_stretches(edges, passage), TEXT_KEY, "left").filter("owner < last or spans is not null")
+    changes = stored(owners.join(repeated_stretches(edges, passage), TEXT_KEY, "left").filter("owner < last or spans is not null"),
+                     "passage-changes")
 
     def cut(batches):
         for batch in batches:
