@@ -53,15 +53,18 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 6, max_share: float = 0.5
     """
     removable = stored(boilerplate_lines(docs, min_sites), "boilerplate")
     text_key = [F.xxhash64("text").alias("_text"), F.octet_length("text").alias("_size")]
-    own = (docs.select(*text_key, F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
-           .join(removable, "line").groupBy("_text", "_size").agg(F.collect_set("line").alias("_removable")))
-    lines = F.split("text", "\n")
+    # Written first, so that Spark can split a large group of copies in the join.
+    own = stored(docs.select(*text_key, F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
+                 .join(removable, "line").groupBy("_text", "_size").agg(F.collect_set("line").alias("_removable")), "removable-lines")
+    text = F.col("_row.text")
+    lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_removable", line_key(x)), F.lit(False)))
-    rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    out = (docs.select("*", *text_key).join(own, ["_text", "_size"], "left")
+    rest = [F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    # The row is one column here, so none of its columns can clash with these.
+    out = (docs.select(F.struct("*").alias("_row"), *text_key).join(own, ["_text", "_size"], "left")
            .withColumn("_kept", F.when(F.col("_removable").isNotNull(), kept))
-           .withColumn("_cut", F.length(F.array_join("_kept", "\n")) >= (1 - max_share) * F.length("text")))
+           .withColumn("_cut", F.length(F.array_join("_kept", "\n")) >= (1 - max_share) * F.length(text)))
     cut = F.coalesce("_cut", F.lit(False))
-    return out.select(*rest, F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text"),
+    return out.select(*rest, F.when(cut, F.array_join("_kept", "\n")).otherwise(text).alias("text"),
                       F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
                       F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"))

@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     of_print = connected_components(near_links(distinct.select("fingerprint"), distance))
     groups = distinct.join(of_print, distinct["fingerprint"] == of_print["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
-    named = groups.join(groups.groupBy("group").agg(F.min("first_id").alias("component_id")), "group").drop("first_id")
+    names = stored(groups.groupBy("group").agg(F.min("first_id").alias("component_id")), "group-names")
+    named = groups.join(names, "group").drop("first_id")
     return prints.join(stored(named, "fingerprint-groups"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group", "text_key")
 
@@ -232,6 +233,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     first = (near_duplicates(docs, shingle, distance).groupBy("group").agg(F.min(rank).alias("k"))
              .select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key")))
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    return (keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & (keyed["_text"] == first["_key"]), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    # The row is one column here, so none of its columns can clash with these.
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
+    return (keyed.join(first, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left_semi")
+            .dropDuplicates(["_doc", "_text"]).select("_row.*"))
