@@ -17,10 +17,13 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 # What each rule limits, and the cutoffs it may take, from lax to strict.  A document fails a rule above its cutoff.
 RULES = {
     "symbols_per_char": ("n_symbols / greatest(word_chars, 1)", [0.5, 0.3, 0.2, 0.1, 0.05, 0.02, 0.01]),
+    "long_words": ("word_chars / greatest(n_words, 1)", [30, 20, 15, 12, 10, 9, 8]),
     "duplicate_lines_per_word": ("n_dup_lines / greatest(n_words, 1)", [0.5, 0.2, 0.1, 0.05, 0.02, 0.01]),
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", [0.45, 0.4, 0.3, 0.2, 0.15, 0.1]),
-    "long_words": ("word_chars / greatest(n_words, 1)", [30, 20, 15, 12, 10, 9, 8]),
 }
+# The order in which cutoffs are tried: all rules grow strict together and end with their strictest cutoffs.
+STEPS = [(rule, cuts[-left]) for left in range(max(len(c) for _, c in RULES.values()), 0, -1)
+         for rule, (_, cuts) in RULES.items() if left <= len(cuts)]
 
 
 def repeated_window_words(words: list[bytes], size: int = 3) -> int:
@@ -80,22 +83,49 @@ def is_safe(rejected: int, good: int, risk: float, error: float) -> bool:
     return good > 0 and binomial_at_most(rejected, good, risk) <= error
 
 
+def strictest_safe(above: np.ndarray, counts: np.ndarray, risk: float, error: float) -> dict[str, float]:
+    """The cutoffs that one stratum's good documents prove safe together.
+
+    ``above`` holds, for each rule, how many of its cutoffs a document is above, and
+    ``counts`` how many documents are alike.  The steps are tried in their fixed order,
+    each on the documents that any rule would then reject.  A rule whose step fails
+    keeps its last cutoff, and the others go on.  Until the first failure the order
+    does not depend on the documents, so no test but the first unsafe one can do harm,
+    and each has nine tenths of ``error``.  Each failure may come at any step, so the
+    later tests have a tenth of that divided by the number of steps.
+    """
+    taken: dict[str, float] = {}
+    failed: set[str] = set()
+    rejected = np.zeros(len(counts), bool)
+    for rule, cut in STEPS:
+        if rule in failed:
+            continue
+        cuts = RULES[rule][1]
+        then = rejected | (above[:, list(RULES).index(rule)] >= len(cuts) - cuts.index(cut))
+        if is_safe(int(counts[then].sum()), int(counts.sum()), risk, 0.9 * error * (0.1 / len(STEPS)) ** len(failed)):
+            taken[rule], rejected = cut, then
+        else:
+            failed.add(rule)
+    return taken
+
+
 def safe_cutoffs(rows: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> dict[tuple[str, str], float]:
     """The strictest proven cutoff for each stratum and rule.
 
     On all labelled good documents that pass the base rules, a cutoff is taken only
-    if the exact binomial bound shows that it rejects at most ``risk / rules`` of
-    the stratum's good documents.  ``error`` is the chance that any of the taken
-    cutoffs breaks this; it is divided by the number of all bounds tested.  Strata
-    with too few labels to prove anything get no cutoff.
+    if the exact binomial bound shows that all rules together reject at most ``risk``
+    of the stratum's good documents.  ``error`` is the chance that this is wrong for
+    any stratum; it is divided by their number.  Strata with too few labels to prove
+    anything (under about 220, with four strata) get no cutoff.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    counts = (rows.filter("not base_failed").join(good, "doc_id").groupBy("stratum")
-              .agg(F.count("*").alias("good"), *(F.sum(F.expr(f"int({of} > {cut})")).alias(f"{rule}>{cut}")
-                                                 for rule, (of, cuts) in RULES.items() for cut in cuts)).collect())
-    tests = max(1, len(counts)) * sum(len(cuts) for _, cuts in RULES.values())
-    return {(r["stratum"], rule): cut for r in counts for rule, (_, cuts) in RULES.items() for cut in cuts
-            if is_safe(r[f"{rule}>{cut}"], r["good"], risk / len(RULES), error / tests)}
+    above = [F.expr(" + ".join(f"int({of} > {cut})" for cut in cuts)).alias(rule) for rule, (of, cuts) in RULES.items()]
+    strata: dict[str, list] = {}
+    for r in rows.filter("not base_failed").join(good, "doc_id").groupBy("stratum", *above).agg(F.count("*").alias("n")).collect():
+        strata.setdefault(r["stratum"], []).append([*(r[rule] for rule in RULES), r["n"]])
+    tables = {stratum: np.array(alike) for stratum, alike in strata.items()}
+    return {(stratum, rule): cut for stratum, x in tables.items()
+            for rule, cut in strictest_safe(x[:, :-1], x[:, -1], risk, error / len(tables)).items()}
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
