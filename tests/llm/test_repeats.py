@@ -105,6 +105,18 @@ def test_shared_passages_are_found_and_others_are_not(spark, seed):
     assert all(r["n_repeated"] == len(found[r["doc_id"]]) and r["other_doc_id"] != r["doc_id"] for r in rows)
 
 
+def test_a_passage_is_found_whose_parts_are_frequent_in_other_texts(spark):
+    rng = random.Random(10)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = []
+    for _ in range(40):
+        left, middle, right = text(12), text(37), text(12)
+        texts += [f"{text(5)} {left} {middle} {right} {text(5)}" for _ in range(2)]
+        texts += [f"{text(5)} {part} {text(5)}" for part in (f"{left} {middle}", f"{middle} {right}") for _ in range(20)]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in rows} == {i + k: [(5, 66)] for i in range(0, len(texts), 42) for k in (0, 1)}
+
+
 def test_rows_without_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(80))
     docs = documents(spark, [text, text, text, None], doc_id=[4, 4, None, 5])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.passage_graph import graph_edges, single_edges
 from tidemark.llm.repeats import TEXT_KEY, seed_size, stored_places, texts_to_search
 from tidemark.llm.words import hashed_words
 from tidemark.session import stored
@@ -125,6 +126,21 @@ def sorted_matches(array: DataFrame, order: list[str], passage: int) -> DataFram
     return found.union(across).filter("start is not null").select(*TEXT_KEY, "start", "end", "other")
 
 
+def window_matches(texts: DataFrame, passage: int) -> DataFrame:
+    """``text_a, text_b, start, end, other`` for the runs of ``passage``-word windows that other texts hold too.
+
+    The shared windows are written first, so that Spark can split a very frequent one in the join.
+    """
+    windows = single_edges(stored(graph_edges(texts, passage), "passage-windows")).select(*TEXT_KEY, "owner", "start", "edge", "digest")
+    shared = stored(windows.groupBy("edge", "digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+                    .filter("first != last"), "shared-windows")
+    other = F.when(F.col("owner") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    along = Window.partitionBy(*TEXT_KEY).orderBy("start")
+    return (windows.join(shared, ["edge", "digest"]).select(*TEXT_KEY, "start", other.alias("other"))
+            .withColumn("run", F.col("start") - F.row_number().over(along)).groupBy(*TEXT_KEY, "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + passage).cast("int").alias("end"), F.min("other").alias("other")).drop("run"))
+
+
 def seed_hash(passage: int) -> Column:
     return F.xxhash64(F.substring("right", 1, 4 * seed_size(passage)))
 
@@ -134,21 +150,22 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
 
     One row per such document: ``doc_id, n_words, n_repeated, spans, other_doc_id``,
     where ``spans`` are the shared word ranges (merged, from 0, end excluded) and
-    ``other_doc_id`` is the smallest id found next to it.  Copies are shared from
+    ``other_doc_id`` is the smallest id found to share one.  Copies are shared from
     beginning to end.  Null texts and documents without an id share nothing; repeated
     rows count as one document.
 
     Suffixes are kept at chosen places only.  They are sorted by the words that follow
     and, once more, by the words before them, so that the longest match to either
-    side is next to each suffix.  A task streams over its sorted part.  Words can stay
-    unmarked if, at every chosen place near them, other texts share more to each side
-    but less in total.
+    side is next to each suffix.  A task streams over its sorted part.  Where other texts
+    share more to each side but less in total, a match is next to neither; equal
+    windows of ``passage`` words around the same places find those.
     """
     places = stored_places(docs, passage)
-    array = stored(suffixes(texts_to_search(docs, places), passage), "suffixes")
+    texts = texts_to_search(docs, places)
+    array = stored(suffixes(texts, passage), "suffixes")
     array = array.withColumn("seed", seed_hash(passage))
     found = sorted_matches(array, ["seed", "right", "left"], passage).union(sorted_matches(array, ["seed", "left", "right"], passage))
-    matches = found.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.min("other").alias("other"))
+    matches = found.unionByName(window_matches(texts, passage)).groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.min("other").alias("other"))
     by_doc = places.select(*TEXT_KEY, "doc_id", "n_words").distinct()
     copies = by_doc.groupBy(*TEXT_KEY).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     by_text = stored(copies.join(matches, TEXT_KEY, "left").filter("first < last or spans is not null"), "matched-texts")
