@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.helpers import documents
 from tidemark.llm import decontamination
-from tidemark.llm.decontamination import allowed_edits, benchmark_leaks, best_alignment, drop_leaks
+from tidemark.llm.decontamination import SAMPLES_PER_WALK, allowed_edits, benchmark_leaks, best_alignment, drop_leaks, prepare, sampled
 
 
 def edit(rng, words, n):
@@ -61,6 +61,21 @@ def test_edited_items_are_found_and_others_are_not(spark, monkeypatch):
     assert drop_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_long_items_reach_the_recall_beside_many_short_ones():
+    rng = random.Random(5)
+    texts = [" ".join(f"v{rng.randrange(5000)}" for _ in range(n)) for n in [20] * 400 + [400] * 5]
+    short, long = prepare(list(range(405)), texts, 0.15, 0.99)
+    assert len(short.ids) == 400 and long.ids == list(range(400, 405))
+    tried = np.arange(200) % 5
+    edited = np.zeros((200, 400), np.uint64)
+    for row, i in zip(edited, tried):
+        words = long.words[i].copy()
+        words[rng.sample(range(400), 60)] = [rng.randrange(1, 2**63) for _ in range(60)]
+        row[:] = words
+    walks = range(long.samples.shape[1] // SAMPLES_PER_WALK)
+    assert (sampled(edited, long.sizes[tried], walks) == long.samples[tried]).any(axis=1).mean() >= 0.95
+
+
 def test_a_very_long_item_is_found_beside_short_ones(spark):
     rng = random.Random(4)
     text = lambda n: [f"v{rng.randrange(5000)}" for _ in range(n)]

@@ -21,7 +21,9 @@ from tidemark.llm.words import PLAIN_BYTES, hashed_words, run_hashes
 
 # A window is looked at only if this many words in a row are an item's.
 SEED = 4
-WALKS, SAMPLES_PER_WALK, PLACES_PER_SAMPLE = 8, 12, 3
+SAMPLES_PER_WALK, PLACES_PER_SAMPLE = 12, 3
+# If so many walks miss the target recall, every candidate is aligned instead.
+MOST_WALKS = 128
 # Bounds what is sent to the tasks at once: items times the longest one's length.  More are searched in further passes.
 CHARACTERS_PER_PASS = 30_000_000
 
@@ -46,10 +48,10 @@ def walk(windows: np.ndarray, seed: int) -> np.ndarray:
     return out
 
 
-def sampled(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def sampled(windows: np.ndarray, sizes: np.ndarray, walks: range) -> np.ndarray:
     """One hash for each sample of places of each walk; places lie within three times the item's size."""
     out = []
-    for seed in range(WALKS):
+    for seed in walks:
         embedded, rng = walk(windows, seed), np.random.default_rng(1000 + seed)
         for _ in range(SAMPLES_PER_WALK):
             places = (rng.random(PLACES_PER_SAMPLE)[None, :] * 2 * sizes[:, None]).astype(np.int64)
@@ -70,33 +72,36 @@ def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items prepared for the search; its size depends on the items alone."""
+    """Benchmark items of like length prepared for the search; its size depends on the items alone."""
 
     ids: list
     words: np.ndarray  # one row of hashes per item, 0 after its end
     sizes: np.ndarray
     edits: np.ndarray
-    samples: np.ndarray
+    samples: np.ndarray | None  # none: every candidate is aligned
     seeds: np.ndarray  # sorted hashes of SEED words in a row, with item and place
     seed_item: np.ndarray
     seed_place: np.ndarray
-    n_samples: int
 
 
-def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float) -> Items | None:
-    """Hash the items and choose as many samples as reach ``recall`` on items with as many edits as allowed."""
+def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float) -> list[Items]:
+    """Hash the items and prepare each class of lengths (up to twice the shortest) by itself."""
     hashed = [w for group in hashed_words(pa.array([(t or "").encode() for t in texts], pa.binary()), PLAIN_BYTES)
               for w in np.split(group.hashes, group.first[1:-1])]
     usable = [i for i, w in enumerate(hashed) if len(w) >= SEED]
-    if not usable:
-        return None
-    hashed = [hashed[i] for i in usable]
+    classes: dict[int, list[int]] = {}
+    for i in usable:
+        classes.setdefault(len(hashed[i]).bit_length(), []).append(i)
+    return [prepare_class([ids[i] for i in own], [hashed[i] for i in own], edit_share, recall) for own in classes.values()]
+
+
+def prepare_class(ids: list, hashed: list[np.ndarray], edit_share: float, recall: float) -> Items:
+    """Add walks until their samples reach ``recall`` on items with as many edits as allowed."""
     sizes = np.array([len(w) for w in hashed])
     edits = np.array([allowed_edits(n, edit_share) for n in sizes])
     words = np.zeros((len(hashed), int(sizes.max())), np.uint64)
     for row, w in zip(words, hashed):
         row[:len(w)] = w
-    samples = sampled(words, sizes)
 
     rng = np.random.default_rng(7)
     tried = rng.integers(0, len(hashed), max(100, min(2000, 1_000_000 // words.shape[1])))
@@ -107,8 +112,11 @@ def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float
             at, kind = int(rng.integers(0, len(w))), int(rng.integers(0, 3))
             w[at:at + (kind > 0)] = [int(rng.integers(1, 2**63))] * (kind != 1)  # insert, delete or replace
         row[:len(w)] = w[:len(row)]
-    found = np.logical_or.accumulate(sampled(edited, sizes[tried]) == samples[tried], axis=1).mean(axis=0)
-    enough = int(np.argmax(found >= recall)) + 1 if found[-1] >= recall else len(found)
+    samples, found = [], np.zeros(len(tried), bool)
+    while found.mean() < recall and len(samples) < MOST_WALKS:
+        walks = range(len(samples), len(samples) + 1)
+        samples.append(sampled(words, sizes, walks))
+        found |= (sampled(edited, sizes[tried], walks) == samples[-1][tried]).any(axis=1)
 
     item = np.repeat(np.arange(len(hashed)), sizes - SEED + 1)
     place = np.concatenate([np.arange(n - SEED + 1) for n in sizes])
@@ -116,7 +124,8 @@ def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float
     starts = (np.cumsum(sizes) - sizes)[item] + place
     seeds = run_hashes(flat, starts, starts + SEED)
     order = np.argsort(seeds)
-    return Items([ids[i] for i in usable], words, sizes, edits, samples, seeds[order], item[order], place[order], enough)
+    return Items(ids, words, sizes, edits, np.column_stack(samples) if found.mean() >= recall else None,
+                 seeds[order], item[order], place[order])
 
 
 def candidates(words, items: Items, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,10 +149,13 @@ def leaks_in(words, items: Items, known: np.ndarray) -> dict[tuple[int, int], tu
     some = max(1, 500_000 // items.words.shape[1])  # windows at once: bounds memory for long items
     for i in range(0, len(row), some):
         r, k, s = row[i:i + some], item[i:i + some], start[i:i + some]
-        places = s[:, None] + np.arange(items.words.shape[1])
-        end = np.minimum(s + items.sizes[k], words.first[r + 1])
-        windows = np.where(places < end[:, None], words.hashes[np.minimum(places, len(words.hashes) - 1)], 0)
-        near = (sampled(windows, items.sizes[k])[:, :items.n_samples] == items.samples[k, :items.n_samples]).any(axis=1)
+        near = np.ones(len(r), bool)
+        if items.samples is not None:
+            places = s[:, None] + np.arange(items.words.shape[1])
+            end = np.minimum(s + items.sizes[k], words.first[r + 1])
+            windows = np.where(places < end[:, None], words.hashes[np.minimum(places, len(words.hashes) - 1)], 0)
+            walks = range(items.samples.shape[1] // SAMPLES_PER_WALK)
+            near = (sampled(windows, items.sizes[k], walks) == items.samples[k]).any(axis=1)
         for a, b, c in zip(r[near].tolist(), k[near].tolist(), s[near].tolist()):
             first, last, slack = words.first[a], words.first[a + 1], int(items.edits[b])
             low = max(first, c - slack)
@@ -170,25 +182,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     out, block = None, []
 
-    def search(items: Items) -> DataFrame:
+    def search(classes: list[Items]) -> DataFrame:
         def find(batches):
-            known = np.zeros(1 << 22, bool)
-            known[items.seeds >> np.uint64(42)] = True
+            known = np.zeros((len(classes), 1 << 22), bool)
+            for own, items in zip(known, classes):
+                own[items.seeds >> np.uint64(42)] = True
             for batch in batches:
                 for words in hashed_words(batch["text"], PLAIN_BYTES):
-                    found = leaks_in(words, items, known)
-                    if found:
-                        rows, numbers = zip(*found)
-                        edits, starts = zip(*found.values())
-                        yield pa.RecordBatch.from_arrays(
-                            [batch["doc_id"].take(pa.array([words.rows.start + r for r in rows])),
-                             pa.array([items.ids[k] for k in numbers]), pa.array(starts, pa.int64()), pa.array(edits, pa.int64())],
-                            ["doc_id", "item_id", "start", "edits"])
+                    for own, items in zip(known, classes):
+                        found = leaks_in(words, items, own)
+                        if found:
+                            rows, numbers = zip(*found)
+                            edits, starts = zip(*found.values())
+                            yield pa.RecordBatch.from_arrays(
+                                [batch["doc_id"].take(pa.array([words.rows.start + r for r in rows])),
+                                 pa.array([items.ids[k] for k in numbers]), pa.array(starts, pa.int64()), pa.array(edits, pa.int64())],
+                                ["doc_id", "item_id", "start", "edits"])
         return texts.mapInArrow(find, schema)
 
     def add(block):
-        items = prepare([r["item_id"] for r in block], [r["text"] for r in block], edit_share, recall)
-        return out if items is None else search(items) if out is None else out.union(search(items))
+        classes = prepare([r["item_id"] for r in block], [r["text"] for r in block], edit_share, recall)
+        return out if not classes else search(classes) if out is None else out.union(search(classes))
 
     for row in benchmark.select("item_id", "text").filter("text is not null").orderBy(F.length("text")).toLocalIterator():
         if block and (len(block) + 1) * len(row["text"]) > CHARACTERS_PER_PASS:
