@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, line_dedup, packing, passage_graph, quality_rules, simhash, suffix_dedup, token_counts,
-                          token_files, toxicity)
+from tidemark.llm import (decontamination, line_dedup, packing, passage_graph, phrases, quality_rules, resampling, sharding, simhash, suffix_dedup,
+                          token_counts, token_files, toxicity)
 from tidemark.llm.vocabulary import word_vocabulary
 from tidemark.sources.tables import read_table
 
@@ -61,3 +61,21 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with some words edited."""
     return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases that are bound most closely."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's importance for a corpus like the benchmark's texts, and its rank in a draw of a tenth."""
+    return resampling.importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def shard_corpus(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Where every document is in a corpus of 24 shards, as read back from them, and its shard if there were one more."""
+    rows = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return rows.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                       F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(shards + 1, "doc_id").alias("grown_shard"))
