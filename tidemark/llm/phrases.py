@@ -1,8 +1,8 @@
 """Phrases that stand together far more often than their parts do.
 
 All runs of up to four words are counted in depth-truncated suffix trees.  The
-suffixes are parted by their first words into groups of bounded size; a prefix too
-frequent for one group is parted by its next word, and so on.  Each group's subtree
+suffixes are grouped by their first words, as many as a task can hold; a prefix too
+frequent for one group is divided by the words after it.  Each group's subtree
 is built on its own, and the totals of its leaves add up to the count of every run.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,20 +24,25 @@ END = b"."  # stands for every character that ends a piece; phrases do not cross
 # Capitals become small letters, tabs become spaces, and what ends a piece becomes END.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 # Texts are counted in parts of about this many bytes, cut where a piece ends.
-PART_BYTES = 4_000_000
+PART_BYTES = 2_000_000
 # The most frequent words have codes of two bytes.
 CODED_WORDS = 2**15
+# Counted suffixes that a task holds to build one subtree.
 GROUP_SUFFIXES = 1_000_000
+# Groups are told apart by this many bytes of a suffix.
+BORDER_BYTES = 16
+SAMPLES = 20
 
 
 def word_runs(texts: pa.Array) -> Iterator[pa.DictionaryArray]:
     """All words of a binary column in order, with ``END`` between pieces, some megabytes at a time."""
-    data = END.join([*(t for t in texts.to_pylist() if t), b""]).translate(PIECE_BYTES)
-    at = 0
-    while at < len(data):
-        end = data.rfind(END, at, at + PART_BYTES) + 1 or data.index(END, at) + 1
-        yield pa.array(data[at:end].replace(END, b" . ").split(), pa.binary()).dictionary_encode()
-        at = end
+    for i in range(0, len(texts), 500):
+        data = END.join([*(t for t in texts[i:i + 500].to_pylist() if t), b""]).translate(PIECE_BYTES)
+        at = 0
+        while at < len(data):
+            end = data.rfind(END, at, at + PART_BYTES) + 1 or data.index(END, at) + 1
+            yield pa.array(data[at:end].replace(END, b" . ").split(), pa.binary()).dictionary_encode()
+            at = end
 
 
 class WordCodes:
@@ -67,71 +73,147 @@ def frequent_words(texts: DataFrame) -> list[bytes]:
                 n = np.bincount(words.indices, minlength=len(words.dictionary))
                 yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
 
-    words = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    most = words.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(CODED_WORDS)
-    return [bytes(r["word"]) for r in most.collect()]
+    words = stored(texts.select("text").mapInArrow(count, "word binary, n long").filter(F.col("word") != F.lit(END))
+                   .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # At most 8 * CODED_WORDS words can have such a share, so few rows are sorted and sent.
+    least = (words.agg(F.sum("n")).first()[0] or 0) / (8 * CODED_WORDS + 1)
+    return [bytes(r["word"]) for r in words.filter(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(CODED_WORDS).collect()]
+
+
+PACKED = "lang string, part int, places long, runs binary, ends binary, n binary"
+
+
+def packed(runs: pa.Array, n: np.ndarray) -> dict[str, list]:
+    """Sorted runs and their counts as one row of a few bytes a run."""
+    runs = runs.cast(pa.large_binary())
+    offsets = np.frombuffer(runs.buffers()[1], np.int64)[runs.offset:runs.offset + len(runs) + 1]
+    return {"places": [int(n.sum())], "runs": [bytes(runs.buffers()[2] or b"")[offsets[0]:offsets[-1]]], "ends": [np.diff(offsets).astype(np.int32).tobytes()],
+            "n": [n.astype(np.int64).tobytes()]}
+
+
+def unpacked(rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The runs of packed rows, one after the other, and their counts."""
+    runs, ends, n = (b"".join(rows[c].to_pylist()) for c in ("runs", "ends", "n"))
+    offsets = np.concatenate([[0], np.cumsum(np.frombuffer(ends, np.int32), dtype=np.int64)])
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(runs)]), np.frombuffer(n, np.int64)
+
+
+def run_bytes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the data of a column of runs, with one more byte at the end."""
+    offsets = np.frombuffer(runs.buffers()[1], np.int64)[runs.offset:runs.offset + len(runs) + 1]
+    return offsets - offsets[0], np.append(np.frombuffer(runs.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], np.uint8(0))
+
+
+def border_keys(runs: pa.Array) -> np.ndarray:
+    """The first ``BORDER_BYTES`` of each run."""
+    offsets, data = run_bytes(runs)
+    at = offsets[:-1, None] + np.arange(BORDER_BYTES)
+    return np.where(at < offsets[1:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8).view(f"S{BORDER_BYTES}").ravel()
 
 
 def suffixes(texts: DataFrame, codes: WordCodes, longest: int) -> DataFrame:
-    """``lang, suffix, part, n``: the encoded words from each place on, up to ``longest`` within the piece, counted in parts."""
+    """The encoded words from each place on, up to ``longest`` within the piece: packed, sorted and counted in parts of the texts."""
     def count(batches):
-        for number, batch in enumerate(batches):
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
             for lang in batch["lang"].unique():
                 for words in word_runs(batch["text"].filter(pc.equal(batch["lang"], lang))):
                     vocabulary = words.dictionary.to_pylist()
                     none = vocabulary.index(END)
                     coded = codes.encode(vocabulary)
                     coded[none] = b""
+                    coded = pa.array(coded, pa.binary())
                     ids = np.append(words.indices, [none] * longest)
-                    columns, inside = [], ids != none
-                    starts = np.flatnonzero(inside)
-                    follows = ids[starts]
+                    starts = np.flatnonzero(ids != none)
+                    columns, follows = [], ids[starts]
                     for i in range(1, longest + 1):
-                        columns.append(pa.array(coded, pa.binary()).take(pa.array(follows)))
+                        columns.append(coded.take(pa.array(follows)))
                         follows = np.where(follows == none, none, ids[starts + i])
                     found = pc.binary_join_element_wise(*columns, b"").value_counts()
                     order = pc.sort_indices(found.field("values"))
-                    runs, n = (found.field(c).take(order) for c in ("values", "counts"))
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(runs)), runs, pa.array(np.full(len(runs), number % 1000, np.int32)), n],
-                                                     ["lang", "suffix", "part", "n"])
+                    if len(order):
+                        part = int(chance.integers(2**31))
+                        yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "part": pa.array([part], pa.int32()), **packed(
+                            found.field("values").take(order), found.field("counts").take(order).to_numpy())})
 
-    return texts.mapInArrow(count, "lang string, suffix binary, part int, n long")
+    return texts.mapInArrow(count, PACKED)
 
 
-def subtree_counts(codes: WordCodes, longest: int, min_count: int):
-    """Counts of the runs that sorted suffixes begin with, as a function over batches.
+def group_borders(leaves: DataFrame) -> dict[str, np.ndarray]:
+    """Where each language's groups begin, so that they hold about ``GROUP_SUFFIXES`` each.
 
-    A batch is a subtree.  A node's count is the total of its leaves, which stand side
-    by side.  Nodes with fewer than ``min_count`` places are left out, but for those of
-    the first and the last leaf: neighbouring batches and groups may hold more of them.
+    Evenly spaced suffixes of every part stand for the rest: ``SAMPLES`` for each group.
+    A prefix that is too frequent for one group has borders at longer prefixes.
     """
-    def build(batches):
+    step = max(1, GROUP_SUFFIXES // SAMPLES)
+
+    def sample(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                runs, _ = unpacked(row)
+                # Part numbers are random, so small parts are sampled in proportion.
+                picked = border_keys(runs)[row["part"][0].as_py() % step::step]
+                yield pa.RecordBatch.from_arrays([pa.array(row["lang"].to_pylist() * len(picked), pa.string()), pa.array(picked.tolist(), pa.binary())], ["lang", "key"])
+
+    samples: dict[str, list[bytes]] = {}
+    for r in leaves.mapInArrow(sample, "lang string, key binary").collect():
+        samples.setdefault(r["lang"], []).append(bytes(r["key"]))
+    return {lang: np.array(sorted(keys)[SAMPLES::SAMPLES], f"S{BORDER_BYTES}") for lang, keys in samples.items()}
+
+
+def in_groups(leaves: DataFrame, borders: dict[str, np.ndarray]) -> DataFrame:
+    """The parts cut at the groups' borders, with ``group``, the group's number within the language."""
+    def cut(batches):
         for batch in batches:
-            if not len(batch):
-                continue
-            suffix = batch["suffix"].cast(pa.large_binary())
-            offsets = np.frombuffer(suffix.buffers()[1], np.int64)[suffix.offset:suffix.offset + len(suffix) + 1]
-            data = np.append(np.frombuffer(suffix.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], np.uint8(0))
-            start, stop = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
-            spaces = np.append(np.flatnonzero(data == 32), len(data))
-            ends = [start]  # of the first 0, 1, ... words; shorter suffixes end before
-            for _ in range(longest):
-                after = np.where(data[ends[-1]] > 127, ends[-1] + 2, spaces[np.searchsorted(spaces, ends[-1])] + 1)
-                ends.append(np.where(ends[-1] < stop, after, stop))
-            prefixes = run_hashes(data.astype(np.uint64) + np.uint64(1), np.tile(start, longest), np.concatenate(ends[1:]))
-            n = batch["n"].to_numpy()
-            new = np.append(True, ~np.asarray(pc.equal(batch["lang"][1:], batch["lang"][:-1])))
-            for size, prefix in enumerate(np.split(prefixes, longest), 1):
-                inside = ends[size - 1] < stop
-                new |= np.append(True, (prefix[1:] != prefix[:-1]) | ~inside[1:] | ~inside[:-1])
-                first = np.flatnonzero(new)
-                total = np.add.reduceat(n, first)
-                keep = (total >= min_count) & inside[first]
-                keep[[0, -1]] = inside[first[[0, -1]]]
-                first, total = first[keep], total[keep]
-                runs = [codes.phrase(data[a:b].tobytes()) for a, b in zip(start[first], ends[size][first])]
-                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(first)), pa.array(runs, pa.binary()), pa.array(np.full(len(runs), size, np.int32)),
-                                                  pa.array(total)], ["lang", "phrase", "size", "n"])
+            for i in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                (runs, n), lang, part = unpacked(row), row["lang"][0].as_py(), row["part"][0].as_py()
+                own = borders.get(lang, np.zeros(0, f"S{BORDER_BYTES}"))
+                keys = border_keys(runs)
+                low, high = np.searchsorted(own, keys, "left"), np.searchsorted(own, keys, "right")
+                # A suffix that fills groups of its own is dealt over them by part.
+                group = low + part % (high - low + 1)
+                order = np.argsort(group, kind="stable")
+                for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                    yield pa.RecordBatch.from_pydict({"group": pa.array([group[rows[0]]], pa.int32()), "lang": [lang], "part": pa.array([part], pa.int32()),
+                                                      **packed(runs.take(pa.array(rows)), n[rows])})
+
+    return leaves.mapInArrow(cut, f"group int, {PACKED}")
+
+
+def subtree_counts(codes: WordCodes, longest: int, min_count: int):
+    """Counts of the runs that a group's suffixes begin with, as a function of the group.
+
+    A node's count is the total of its leaves, which stand side by side once they are
+    sorted.  Nodes with fewer than ``min_count`` places are left out, but for those with
+    leaves at the group's borders: neighbouring groups may hold more of them.
+    """
+    def build(group: pa.Table) -> pa.Table:
+        runs, n = unpacked(group)
+        order = pc.sort_indices(runs)
+        runs, n = runs.take(order), n[order]
+        (offsets, data), keys = run_bytes(runs), border_keys(runs)
+        lowest, highest = np.flatnonzero(keys == keys[0])[-1], np.flatnonzero(keys == keys[-1])[0]
+        start, stop = offsets[:-1], offsets[1:]
+        spaces = np.append(np.flatnonzero(data == 32), len(data))
+        ends = [start]  # of the first 0, 1, ... words; shorter suffixes end before
+        for _ in range(longest):
+            after = np.where(data[ends[-1]] > 127, ends[-1] + 2, spaces[np.searchsorted(spaces, ends[-1])] + 1)
+            ends.append(np.where(ends[-1] < stop, after, stop))
+        values = data.astype(np.uint64) + np.uint64(1)
+        new, out = np.arange(len(n)) == 0, []
+        for size in range(1, longest + 1):
+            prefix, inside = run_hashes(values, start, ends[size]), ends[size - 1] < stop
+            new[1:] |= (prefix[1:] != prefix[:-1]) | ~inside[1:] | ~inside[:-1]
+            first = np.flatnonzero(new)
+            total = np.add.reduceat(n, first)
+            last = np.append(first[1:], len(n)) - 1
+            keep = ((total >= min_count) | (first <= lowest) | (last >= highest)) & inside[first]
+            out += [(codes.phrase(data[start[i]:ends[size][i]].tobytes()), size, t) for i, t in zip(first[keep], total[keep])]
+        phrases, sizes, totals = zip(*out)
+        return pa.table({"lang": pa.array([group["lang"][0].as_py()] * len(out), pa.string()), "phrase": pa.array(phrases, pa.binary()),
+                         "size": pa.array(sizes, pa.int32()), "n": pa.array(totals, pa.int64())})
 
     return build
 
@@ -144,16 +226,10 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> tup
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     codes = WordCodes(frequent_words(texts))
     leaves = stored(suffixes(texts, codes, longest), "suffixes")
-    sizes = leaves.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()  # one row per language
-    groups = 1 + sum(r["rows"] for r in sizes) // GROUP_SUFFIXES
-    # The part is in the order only to divide a suffix that very many parts hold.
-    order = "lang", "suffix", "part"
-    subtrees = leaves.repartitionByRange(groups, *order).sortWithinPartitions(*order).mapInArrow(
+    subtrees = in_groups(leaves, group_borders(leaves)).groupBy("lang", "group").applyInArrow(
         subtree_counts(codes, longest, min_count), "lang string, phrase binary, size int, n long")
-    counts = (subtrees.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= min_count))
-    words = docs.sparkSession.createDataFrame([(r["lang"], r["n"]) for r in sizes], "lang string, n long")
-    return stored(counts, "phrase-counts"), words
+    counts = stored(subtrees.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n")), "phrase-counts")
+    return counts.filter(F.col("n") >= min_count), leaves.groupBy("lang").agg(F.sum("places").alias("n"))
 
 
 def scored(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_uri
+from tidemark.session import new_run_uri, stored
 
 # The generator of the published algorithm; its state is an unsigned 64-bit number.
 MULTIPLIER = Decimal(2862933555777941757)
@@ -65,10 +65,10 @@ def read_shards(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     rows = spark.read.schema(f"{schema}, shard int").parquet(path)
     place = rows.metadataColumn("_metadata")
-    # One row per file.
+    # One row per file.  Written first, so that Spark knows its size and moves no text to join it.
     files = rows.groupBy("shard", place["file_path"].alias("file")).agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    first = files.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
+    first = stored(files.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first")), "shard-files")
     # The row is one column here, so none of its columns can clash with these.
     placed = rows.select(F.struct("*").alias("row"), place["file_path"].alias("file"), place["row_index"].alias("place"))
     return placed.join(first, "file").select("row.*", (F.col("first") + F.col("place")).alias("slot"))
