@@ -11,19 +11,20 @@ from tidemark.session import stored
 SKETCH_BITS = 8
 # Relative standard error of a sketch with 2^SKETCH_BITS registers.
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
+WHITE = " \t\n\v\f\r"
 EDGE = 0  # stands for the neighbour that a text's first or last line lacks
 
 
 def line_key(line: Column) -> Column:
     """Identity of a line: a hash without the white space around it."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(WHITE)))
 
 
 def site_lines(docs: DataFrame) -> DataFrame:
     """``site, line`` for the non-blank lines of every document."""
     lines = F.explode(F.array_distinct(F.split("text", "\n")))
     return docs.select(F.coalesce("source", F.lit("")).alias("site"), lines.alias("text")).filter(
-        F.trim("text") != "").select("site", line_key(F.col("text")).alias("line"))
+        F.trim("text", F.lit(WHITE)) != "").select("site", line_key(F.col("text")).alias("line"))
 
 
 def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
@@ -59,9 +60,9 @@ def lines_in_place(docs: DataFrame) -> DataFrame:
 
 
 def usual_neighbours(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line, before, after``: the neighbours that each of ``lines`` has in most places, null where they vary."""
+    """``line, before, after``: the neighbours that each of ``lines`` has in most places of distinct texts, null where they vary."""
     sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("other")) for side in ("before", "after")))
-    counts = (lines_in_place(docs).join(lines, "line").select("line", F.inline(sides))
+    counts = (lines_in_place(docs).join(lines, "line").distinct().select("line", F.inline(sides))
               .groupBy("line", "side", "other").agg(F.count("*").alias("n")))
     usual = (counts.groupBy("line", "side").agg(F.sum("n").alias("all"), F.max(F.struct("n", "other")).alias("top"))
              .withColumn("other", F.when(2 * F.col("top.n") > F.col("all"), F.col("top.other"))))
@@ -119,8 +120,9 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 6) -> DataFrame:
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_removable", line_key(x)))
     rest = [F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    # The row is one column here, so none of its columns can clash with these.
-    out = (docs.select(F.struct("*").alias("_row"), *text_key()).join(own, ["_text", "_size"], "left")
+    # The row is one column here, so none of its columns can clash with these.  The removable
+    # lines grow with the texts, so they are merged with them rather than sent to every task.
+    out = (docs.select(F.struct("*").alias("_row"), *text_key()).join(own.hint("merge"), ["_text", "_size"], "left")
            .withColumn("_kept", F.when(F.col("_removable").isNotNull(), kept)))
     return out.select(*rest, F.coalesce(F.array_join("_kept", "\n"), text).alias("text"),
                       F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),

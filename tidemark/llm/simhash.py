@@ -16,7 +16,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -228,12 +228,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group", "text_key")
 
 
+def row_key(doc_id: Column, text_key: Column) -> Column:
+    """``_key``: the id, which may be missing, and the hash of the text as one text."""
+    return F.concat_ws(":", text_key, doc_id.cast("string")).alias("_key")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id."""
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    first = (near_duplicates(docs, shingle, distance).groupBy("group").agg(F.min(rank).alias("k"))
-             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key")))
-    # The row is one column here, so none of its columns can clash with these.
-    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
-    return (keyed.join(first, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left_semi")
-            .dropDuplicates(["_doc", "_text"]).select("_row.*"))
+    first = near_duplicates(docs, shingle, distance).groupBy("group").agg(F.min(rank).alias("k")).select(row_key(F.col("k.doc_id"), F.col("k.text_key")))
+    # The row is one column here, so none of its columns can clash with the key.  Join and
+    # de-duplication have one key, so rows are moved once.
+    keyed = docs.select(F.struct("*").alias("_row"), row_key(F.col("doc_id"), F.xxhash64("text")))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
