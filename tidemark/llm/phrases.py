@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ PART_BYTES = 2_000_000
 # The most frequent words have codes of two bytes.
 CODED_WORDS = 2**15
 # Counted suffixes that a task holds to build one subtree.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 200_000
 # Groups are told apart by this many bytes of a suffix.
 BORDER_BYTES = 16
-SAMPLES = 20
+SAMPLES = 8
 
 
 def word_runs(texts: pa.Array) -> Iterator[pa.DictionaryArray]:
@@ -85,15 +86,14 @@ PACKED = "lang string, part int, places long, runs binary, ends binary, n binary
 
 def packed(runs: pa.Array, n: np.ndarray) -> dict[str, list]:
     """Sorted runs and their counts as one row of a few bytes a run."""
-    runs = runs.cast(pa.large_binary())
-    offsets = np.frombuffer(runs.buffers()[1], np.int64)[runs.offset:runs.offset + len(runs) + 1]
-    return {"places": [int(n.sum())], "runs": [bytes(runs.buffers()[2] or b"")[offsets[0]:offsets[-1]]], "ends": [np.diff(offsets).astype(np.int32).tobytes()],
-            "n": [n.astype(np.int64).tobytes()]}
+    offsets, data = run_bytes(runs.cast(pa.large_binary()))
+    columns = {"runs": data[:-1], "ends": np.diff(offsets).astype(np.int32), "n": n.astype(np.int64)}
+    return {"places": [int(n.sum())], **{c: [zstandard.compress(x.tobytes())] for c, x in columns.items()}}
 
 
 def unpacked(rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
     """The runs of packed rows, one after the other, and their counts."""
-    runs, ends, n = (b"".join(rows[c].to_pylist()) for c in ("runs", "ends", "n"))
+    runs, ends, n = (b"".join(map(zstandard.decompress, rows[c].to_pylist())) for c in ("runs", "ends", "n"))
     offsets = np.concatenate([[0], np.cumsum(np.frombuffer(ends, np.int32), dtype=np.int64)])
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(runs)]), np.frombuffer(n, np.int64)
 
@@ -107,8 +107,11 @@ def run_bytes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def border_keys(runs: pa.Array) -> np.ndarray:
     """The first ``BORDER_BYTES`` of each run."""
     offsets, data = run_bytes(runs)
-    at = offsets[:-1, None] + np.arange(BORDER_BYTES)
-    return np.where(at < offsets[1:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8).view(f"S{BORDER_BYTES}").ravel()
+    out = np.zeros((len(runs), BORDER_BYTES), np.uint8)
+    for i in range(BORDER_BYTES):
+        at = offsets[:-1] + i
+        out[:, i] = np.where(at < offsets[1:], data[np.minimum(at, len(data) - 1)], 0)
+    return out.view(f"S{BORDER_BYTES}").ravel()
 
 
 def suffixes(texts: DataFrame, codes: WordCodes, longest: int) -> DataFrame:
