@@ -25,7 +25,7 @@ END = b"."  # stands for every character that ends a piece; phrases do not cross
 # Capitals become small letters, tabs become spaces, and what ends a piece becomes END.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 # Texts are counted in parts of about this many bytes, cut where a piece ends.
-PART_BYTES = 2_000_000
+PART_BYTES = 1_000_000
 # The most frequent words have codes of two bytes.
 CODED_WORDS = 2**15
 # Counted suffixes that a task holds to build one subtree.
@@ -35,10 +35,10 @@ BORDER_BYTES = 16
 SAMPLES = 8
 
 
-def word_runs(texts: pa.Array) -> Iterator[pa.DictionaryArray]:
-    """All words of a binary column in order, with ``END`` between pieces, some megabytes at a time."""
-    for i in range(0, len(texts), 500):
-        data = END.join([*(t for t in texts[i:i + 500].to_pylist() if t), b""]).translate(PIECE_BYTES)
+def word_runs(texts: pa.Array, rows: np.ndarray) -> Iterator[pa.DictionaryArray]:
+    """All words of some rows of a binary column in order, with ``END`` between pieces, a megabyte at a time."""
+    for i in range(0, len(rows), 250):
+        data = END.join([*(t for t in texts.take(pa.array(rows[i:i + 250])).to_pylist() if t), b""]).translate(PIECE_BYTES)
         at = 0
         while at < len(data):
             end = data.rfind(END, at, at + PART_BYTES) + 1 or data.index(END, at) + 1
@@ -70,7 +70,7 @@ def frequent_words(texts: DataFrame) -> list[bytes]:
     """The ``CODED_WORDS`` most frequent words of all texts."""
     def count(batches):
         for batch in batches:
-            for words in word_runs(batch["text"]):
+            for words in word_runs(batch["text"], np.arange(len(batch))):
                 n = np.bincount(words.indices, minlength=len(words.dictionary))
                 yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
 
@@ -120,7 +120,7 @@ def suffixes(texts: DataFrame, codes: WordCodes, longest: int) -> DataFrame:
         chance = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for lang in batch["lang"].unique():
-                for words in word_runs(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                for words in word_runs(batch["text"], np.flatnonzero(pc.equal(batch["lang"], lang))):
                     vocabulary = words.dictionary.to_pylist()
                     none = vocabulary.index(END)
                     coded = codes.encode(vocabulary)
