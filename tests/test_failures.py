@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tests import bruteforce as bf
 from tests.landing import land
 from tidemark.operators.records import partition_bounds
-from tidemark.sinks import store as store_module
-from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import RESULTS, seed_store
+from tidemark.sinks.committed import CommittedCounts
+from tidemark.sinks.transactional import seed_store
 from tidemark.sources.tables import read_records, read_table, stream_folder
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import per_batch, run_to_end
@@ -95,13 +94,13 @@ def test_crash_before_group_commit_repeats_batch(spark, small, monkeypatch):
 def test_crash_before_store_commit_is_exact_after_restart(spark, small, monkeypatch):
     work = _scratch()
     logs = read_records(spark, small, ("log_records",))
-    store = TableStore(spark, os.path.join(work, "store"))
+    store = CommittedCounts(spark, os.path.join(work, "store"))
     seed_store(store, read_table(spark, small, "kafka_offset"), read_table(spark, small, "error_log"))
     landing, ck = os.path.join(work, "landing"), os.path.join(work, "ck")
     first, second = _halves(logs)
     land(first, landing, 0)
     land(second, landing, 1)
-    original = store_module.TableStore.commit
+    original = CommittedCounts.commit
     state = {"calls": 0}
 
     def flaky(self, *args, **kwargs):
@@ -110,7 +109,7 @@ def test_crash_before_store_commit_is_exact_after_restart(spark, small, monkeypa
             raise Crash("inside the transaction")
         return original(self, *args, **kwargs)
 
-    monkeypatch.setattr(store_module.TableStore, "commit", flaky)
+    monkeypatch.setattr(CommittedCounts, "commit", flaky)
     bounds = partition_bounds(logs)
     with pytest.raises(Exception):
         run_to_end(jobs.exactly_once_error_counts(stream_folder(spark, landing, 1), store, work, "svc-logs",
@@ -126,4 +125,4 @@ def test_crash_before_store_commit_is_exact_after_restart(spark, small, monkeypa
         k = (r["topic"], r["partition"])
         if k in ledger and r["offset"] >= ledger[k] and lv == "ERROR":
             want[bf.minute(t)] = want.get(bf.minute(t), 0) + 1
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == want

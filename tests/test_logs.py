@@ -227,3 +227,12 @@ def test_reopened_minutes(spark, base):
     got = {r.log_time: (r.first_batch, r.last_batch, r.batches, r.log_count, r.late_count)
            for r in logs.reopened_minutes(_records(spark, base), "svc-logs", 5.0, block_size=32).collect()}
     assert got == want
+
+
+def test_dense_minutes_after_the_year_9999(spark):
+    from tidemark.operators.logs import dense_minutes
+    counts = spark.sql("select timestamp_ntz'9999-12-31 23:59:00' + make_dt_interval(0, 0, m * 2) as log_time, 3L as log_count from values (0), (1) as t(m)")
+    rows = dense_minutes(counts).selectExpr("cast(log_time as string)", "log_count").collect()
+    assert sorted(tuple(r) for r in rows) == [("+10000-01-01 00:00:00", 0), ("+10000-01-01 00:01:00", 3), ("9999-12-31 23:59:00", 3)]
+    early = spark.sql("select timestamp_ntz'1969-12-30 23:58:00' as log_time, 1L as log_count union all select timestamp_ntz'1970-01-01 00:01:00', 2L")
+    assert dense_minutes(early).count() == 1444

@@ -49,10 +49,10 @@ def test_store_commits_sum_and_reject_stale_writers(spark, batches):
     import pytest
 
     from tidemark.operators.ledger import OffsetMismatch
-    from tidemark.sinks.store import ConcurrentCommit, TableStore
-    from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, seed_store
+    from tidemark.sinks.committed import ConcurrentCommit, CommittedCounts
+    from tidemark.sinks.transactional import commit_batch, seed_store
 
-    st_ = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    st_ = CommittedCounts(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     seed_store(st_, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
                spark.createDataFrame([(T0, 5)], "log_time timestamp_ntz, log_count long"))
     want = {T0: 5}
@@ -76,8 +76,8 @@ def test_store_commits_sum_and_reject_stale_writers(spark, batches):
         commit_batch(st_, base, counts, [("t", 0, offset, offset + 1)])
         offset += 1
         if offset % 3 == 0:
-            st_.compact(RESULTS)
+            st_.fold(after=3)
         for t, c in rows.items():
             want[t] = want.get(t, 0) + c
-    assert {r.log_time: r.log_count for r in st_.read(RESULTS).collect()} == want
-    assert st_.rows(LEDGER) == [("t", 0, offset)]
+    assert {r.log_time: r.log_count for r in st_.totals().collect()} == want
+    assert st_.positions() == {("t", 0): offset}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.landing import land
 from tidemark.operators import logs, text
 from tidemark.plans import catalog
-from tidemark.sinks.store import ConcurrentCommit, TableStore
+from tidemark.sinks.committed import ConcurrentCommit, CommittedCounts
 from tidemark.sources.files import SharedFolder
 from tidemark.sources.tables import read_records, stream_folder
 from tidemark.streaming import jobs
@@ -42,24 +42,24 @@ def test_jobs_give_the_same_rows_on_a_linked_folder(spark, small, name, request)
 
 
 def test_a_writer_that_stops_before_publishing_changes_nothing(spark, linked, monkeypatch):
-    store = TableStore(spark, f"{linked}/store")
+    store = CommittedCounts(spark, f"{linked}/store")
     one = spark.createDataFrame([("a", 1)], "k string, n long")
-    version = store.commit(0, replace={"t": one}, additive={"t": ("k", "n")})
+    version = store.commit(0, one)
 
     def stop(*args):
         raise KeyboardInterrupt
 
     monkeypatch.setattr("tidemark.sources.files.os.link", stop)
     with pytest.raises(KeyboardInterrupt):
-        store.commit(version, add={"t": one})
+        store.commit(version, one)
     monkeypatch.undo()
-    again = TableStore(spark, f"{linked}/store")
-    assert again.version() == version and again.read("t").first()["n"] == 1
-    again.commit(version, add={"t": one})
-    assert again.read("t").first()["n"] == 2
+    again = CommittedCounts(spark, f"{linked}/store")
+    assert again.version() == version and again.totals().first()["n"] == 1
+    again.commit(version, one)
+    assert again.totals().first()["n"] == 2
     monkeypatch.setattr(store, "version", lambda: version)
     with pytest.raises(ConcurrentCommit):
-        store.commit(version, add={"t": one})
+        store.commit(version, one)
 
 
 def test_one_of_two_publishers_wins(spark, linked):

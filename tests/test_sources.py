@@ -1,11 +1,10 @@
-"""Source option builders, console output and the file-stream readers."""
+"""Source option builders and the file-stream readers."""
 
 import json
 import os
 
 from pyspark.sql import functions as F
 
-from tidemark.sinks.console import console_sink
 from tidemark.sources.kafka import assign_options, subscribe_options
 from tidemark.sources.tables import RAW_RECORD_SCHEMA, read_records, stream_records
 from tidemark.sources.topics import assign_partitions, subscribe_topics
@@ -21,15 +20,6 @@ def test_kafka_options():
     assert sub["subscribe"] == "a,b" and sub["startingOffsets"] == "earliest"
 
 
-def test_console_sink_prints_every_row(spark, capsys):
-    df = spark.createDataFrame([(str(i), i) for i in range(45)], "word string, word_count long")
-    assert console_sink(df, 3) == 45
-    lines = capsys.readouterr().out.splitlines()
-    assert "batch 3: 45 rows" in lines[-1]
-    assert lines[1] == "word\tword_count"
-    assert sorted(lines[2:-1]) == sorted(f"{i}\t{i}" for i in range(45))
-
-
 def test_stream_equals_table(spark, small):
     ck = os.path.join(spark.conf.get("spark.checkpoint.dir"), "stream-equals-table")
     got = []
@@ -58,12 +48,12 @@ def test_assign_partitions(spark, small):
 def test_ledger_kafka_stream_assigns_stored_offsets(spark, monkeypatch):
     import tempfile
 
-    from tidemark.sinks.store import TableStore
+    from tidemark.sinks.committed import CommittedCounts
     from tidemark.sinks.transactional import seed_store
     from tidemark.sources import kafka
     from tidemark.streaming import jobs
 
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store = CommittedCounts(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     ledger = spark.createDataFrame([("svc-logs", 1, 40), ("svc-logs", 0, 7), ("edge-logs", 0, 3)],
                                    "topic string, partition int, offset long")
     seed_store(store, ledger, spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))

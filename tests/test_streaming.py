@@ -1,5 +1,6 @@
 """Streaming jobs: exactly-once counts, checkpoint resume and group commits."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -11,8 +12,8 @@ from tests import bruteforce as bf
 from tests.landing import land
 from tidemark.operators.records import partition_bounds
 from tidemark.operators.sequence import with_batch_start
-from tidemark.sinks.store import ConcurrentCommit, TableStore
-from tidemark.sinks.transactional import LEDGER, RESULTS, commit_batch, seed_store
+from tidemark.sinks.committed import ConcurrentCommit, CommittedCounts
+from tidemark.sinks.transactional import commit_batch, seed_store
 from tidemark.sources.tables import read_records, read_table, stream_folder
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_to_end
@@ -55,7 +56,7 @@ def _expected_counts(base, topic="svc-logs"):
 
 
 def _store(spark, base, root):
-    store = TableStore(spark, root)
+    store = CommittedCounts(spark, root)
     seed_store(store, read_table(spark, base, "kafka_offset"), read_table(spark, base, "error_log"))
     return store
 
@@ -80,13 +81,13 @@ def test_exactly_once_over_batches_restarts_and_replays(spark, small):
         land(piece, landing, i)
     _run_exactly_once(spark, store, landing, work, bounds, ck)
     want, offsets = _expected_counts(small)
-    got = {r.log_time: r.log_count for r in store.read(RESULTS).collect()}
+    got = {r.log_time: r.log_count for r in store.totals().collect()}
     assert got == want
-    ledger = {(r.topic, r.partition): r.offset for r in store.read(LEDGER).where("topic = 'svc-logs'").collect()}
+    ledger = {(r.topic, r.partition): r.offset for r in store.ledger().where("topic = 'svc-logs'").collect()}
     assert ledger == offsets
     # A new checkpoint replays every file: nothing changes.
     _run_exactly_once(spark, store, landing, work, bounds, os.path.join(work, "ck2"))
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
@@ -101,8 +102,8 @@ def test_one_batch_equals_many(spark, data_root, scale):
         for i, piece in enumerate(_split(spark, records, parts) if parts > 1 else [records]):
             land(piece, landing, i)
         _run_exactly_once(spark, store, landing, work, partition_bounds(records))
-        assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
-        got = {(r.topic, r.partition): r.offset for r in store.read(LEDGER).where("topic = 'svc-logs'").collect()}
+        assert {r.log_time: r.log_count for r in store.totals().collect()} == want
+        got = {(r.topic, r.partition): r.offset for r in store.ledger().where("topic = 'svc-logs'").collect()}
         assert got == offsets
 
 
@@ -110,7 +111,7 @@ def test_racing_writers(spark, small):
     store = _store(spark, small, os.path.join(_scratch(), "store"))
     v = store.version()
     counts = spark.createDataFrame([], "log_time timestamp_ntz, log_count long")
-    ledger = store.read(LEDGER).where("topic = 'svc-logs'").collect()
+    ledger = store.ledger().where("topic = 'svc-logs'").collect()
     row = ledger[0]
     ranges = spark.createDataFrame([(row.topic, row.partition, row.offset, row.offset + 1)],
                                    "topic string, partition int, from_offset long, until_offset long")
@@ -122,24 +123,26 @@ def test_racing_writers(spark, small):
 
 def test_lost_input_and_empty_ledger(spark, small):
     work = _scratch()
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
     records = read_records(spark, small, ("log_records",))
-    store = TableStore(spark, os.path.join(work, "store"))
+    store = CommittedCounts(spark, os.path.join(work, "store"))
     lost = spark.createDataFrame([("svc-logs", 0, -5)], "topic string, partition int, offset long")
     seed_store(store, lost, read_table(spark, small, "error_log"))
     with pytest.raises(jobs.LostInput):
-        jobs.exactly_once_error_counts(stream_folder(spark, work, 1), store, work, "svc-logs",
+        jobs.exactly_once_error_counts(stream_folder(spark, landing, 1), store, work, "svc-logs",
                                        partition_bounds(records))
     assert store.version() == 1
-    empty = TableStore(spark, os.path.join(work, "empty"))
+    empty = CommittedCounts(spark, os.path.join(work, "empty"))
     seed_store(empty, lost.limit(0), read_table(spark, small, "error_log"))
     with pytest.raises(jobs.EmptyLedger):
-        jobs.exactly_once_error_counts(stream_folder(spark, work, 1), empty, work, "svc-logs")
+        jobs.exactly_once_error_counts(stream_folder(spark, landing, 1), empty, work, "svc-logs")
 
 
 def test_bootstrap_registers_partitions(spark, small):
     work = _scratch()
     records = read_records(spark, small, ("log_records",))
-    store = TableStore(spark, os.path.join(work, "store"))
+    store = CommittedCounts(spark, os.path.join(work, "store"))
     seed_store(store, spark.createDataFrame([], "topic string, partition int, offset long"),
                spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
     landing = os.path.join(work, "landing")
@@ -148,14 +151,14 @@ def test_bootstrap_registers_partitions(spark, small):
     run_to_end(jobs.bootstrapped_error_counts(stream_folder(spark, landing, 1), store, parts, work, "svc-logs",
                                               partition_bounds(records), available_now=True))
     rows = [r for r in bf.load(small, "log_records") if r["topic"] == "svc-logs"]
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == bf.error_counts(rows, "svc-logs")
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == bf.error_counts(rows, "svc-logs")
     declared = {r["partition"] for r in bf.load(small, "topic_partitions") if r["topic"] == "svc-logs"}
-    assert {r.partition for r in store.read(LEDGER).collect()} == declared
+    assert {r.partition for r in store.ledger().collect()} == declared
 
 
 def test_malformed_only_batch_advances_offsets(spark):
     work = _scratch()
-    store = TableStore(spark, os.path.join(work, "store"))
+    store = CommittedCounts(spark, os.path.join(work, "store"))
     seed_store(store, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
                spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
     # Made-up log lines, none of which parses.
@@ -166,8 +169,8 @@ def test_malformed_only_batch_advances_offsets(spark):
     land(bad.withColumn("timestamp", F.current_timestamp()), landing, 0)
     run_to_end(jobs.exactly_once_error_counts(stream_folder(spark, landing, 1), store, work, "t",
                                               available_now=True))
-    assert [tuple(r) for r in store.read(LEDGER).collect()] == [("t", 0, 3)]
-    assert store.read(RESULTS).count() == 0
+    assert [tuple(r) for r in store.ledger().collect()] == [("t", 0, 3)]
+    assert store.totals().count() == 0
 
 
 def test_checkpointed_word_count_resumes(spark, small):
@@ -215,21 +218,25 @@ def test_committed_word_count_resumes_from_commits(spark, small):
         chain[(r.topic, r.partition)] = r.until_offset
 
 
-def test_store_compacts_additive_segments(spark):
-    st = TableStore(spark, os.path.join(_scratch(), "store"))
+def test_commits_stay_small_and_are_folded(spark):
+    st = CommittedCounts(spark, os.path.join(_scratch(), "store"))
     seed_store(st, spark.createDataFrame([("t", 0, 0)], "topic string, partition int, offset long"),
                spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 8, 2, 30)
     one = spark.createDataFrame([(t0, 1)], "log_time timestamp_ntz, log_count long")
+    sizes = set()
     for i in range(5):
-        commit_batch(st, st.version(), one, [("t", 0, i, i + 1)])
-    assert len(st.manifest()["tables"][RESULTS]["paths"]) == 6
-    st.compact(RESULTS)
+        number = commit_batch(st, st.version(), one, [("t", 0, i, i + 1)])
+        sizes.add(os.path.getsize(f"{st.root}/commits/{number:020d}.json"))
+    assert len(sizes) == 1
+    st.fold(after=6)
+    assert st.version() == 6
+    st.fold(after=5)
+    assert st.version() == 7 and st.fold(after=1) is None and st.version() == 7
     commit_batch(st, st.version(), one, [("t", 0, 5, 6)])
-    assert len(st.manifest()["tables"][RESULTS]["paths"]) == 2
-    assert [tuple(r) for r in st.read(RESULTS).collect()] == [(t0, 6)]
-    assert st.rows(LEDGER) == [("t", 0, 6)]
+    assert [tuple(r) for r in st.totals().collect()] == [(t0, 6)]
+    assert [tuple(r) for r in st.totals(4).collect()] == [(t0, 3)]
+    assert st.positions() == {("t", 0): 6}
 
 
 def test_rate_limited_catch_up(spark, small):
@@ -239,7 +246,7 @@ def test_rate_limited_catch_up(spark, small):
     got = {(r.topic, r.partition): (r.offset, r.rounds)
            for r in rate_limited_catch_up(store, read_records(spark, small, ("log_records",)), "svc-logs", m).collect()}
     want_counts, _ = _expected_counts(small)
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want_counts
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == want_counts
     rows = [r for r in bf.load(small, "log_records") if r["topic"] == "svc-logs"]
     largest = {}
     for r in rows:
@@ -259,10 +266,10 @@ def test_losing_writer_leaves_no_staged_data(spark, small):
     st = _store(spark, small, os.path.join(_scratch(), "store"))
     v = st.version()
     counts = spark.createDataFrame([], "log_time timestamp_ntz, log_count long")
-    row = st.read(LEDGER).where("topic = 'svc-logs'").collect()[0]
+    row = st.ledger().where("topic = 'svc-logs'").collect()[0]
     ranges = [(row.topic, row.partition, row.offset, row.offset + 1)]
     commit_batch(st, v, counts, ranges)
-    before = set(os.listdir(os.path.join(st.root, "data")))
+    before = set(os.listdir(os.path.join(st.root, "counts")))
     # The second writer read version v too; make its version check pass so it
     # reaches the publish step and loses the race there.
     st_version = st.version
@@ -272,7 +279,7 @@ def test_losing_writer_leaves_no_staged_data(spark, small):
             commit_batch(st, v, counts, ranges)
     finally:
         st.version = st_version
-    assert set(os.listdir(os.path.join(st.root, "data"))) == before
+    assert set(os.listdir(os.path.join(st.root, "counts"))) == before
 
 
 def test_continuous_trigger_picks_up_new_files(spark, small):
@@ -293,8 +300,8 @@ def test_continuous_trigger_picks_up_new_files(spark, small):
     finally:
         query.stop()
     want, offsets = _expected_counts(small)
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == want
-    ledger = store.read(LEDGER).where("topic = 'svc-logs'").collect()
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == want
+    ledger = store.ledger().where("topic = 'svc-logs'").collect()
     assert {(r.topic, r.partition): r.offset for r in ledger} == offsets
 
 
@@ -314,15 +321,15 @@ def test_cumulative_words_and_bootstrap_with_ledger(spark, data_root, scale):
         k = (r["topic"], r["partition"])
         if r["topic"] == "chat-text" and k in ledger and r["offset"] >= max(ledger[k], firsts[k]):
             want.update(bf.tokens(bf.decode(r["value"])))
-    store = TableStore(spark, os.path.join(work, "words"))
+    store = CommittedCounts(spark, os.path.join(work, "words"))
     seed_store(store, read_table(spark, base, "kafka_offset"),
-               spark.createDataFrame([], "word string, word_count long"), jobs.WORD_TOTALS, "word", "word_count")
+               spark.createDataFrame([], "word string, word_count long"))
     landing = os.path.join(work, "texts")
     for i, piece in enumerate(_split(spark, texts, 3, interval=5.0)):
         land(piece, landing, i)
     run_to_end(jobs.cumulative_word_counts(stream_folder(spark, landing, 1), store, work, "chat-text",
                                            partition_bounds(texts), available_now=True))
-    assert {r.word: r.word_count for r in store.read(jobs.WORD_TOTALS).collect()} == dict(want)
+    assert {r.word: r.word_count for r in store.totals().collect()} == dict(want)
 
     logs_df = read_records(spark, base, ("log_records",))
     boot = dict(ledger)
@@ -340,7 +347,7 @@ def test_cumulative_words_and_bootstrap_with_ledger(spark, data_root, scale):
         k = (r["topic"], r["partition"])
         if k in boot and r["offset"] >= boot[k] and lv == "ERROR":
             want[bf.minute(t)] += 1
-    assert {r.log_time: r.log_count for r in store.read(RESULTS).collect()} == dict(want)
+    assert {r.log_time: r.log_count for r in store.totals().collect()} == dict(want)
 
 
 def test_catalog_streams_equal_static_queries(spark, small):

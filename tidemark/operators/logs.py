@@ -223,14 +223,14 @@ def dense_minutes(counts: DataFrame) -> DataFrame:
     bounds reach the driver.
     """
     spark, counts = counts.sparkSession, stored(counts, "error-minutes")
-    bounds = counts.agg(F.min("log_time").alias("a"), F.max("log_time").alias("b")).collect()[0]
-    if bounds.a is None:
+    # Minutes since 1970 as numbers: Python has no dates beyond the year 9999.
+    minute = F.floor(epoch_seconds_ntz(F.col("log_time")) / 60).cast("long")
+    first, last = counts.agg(F.min(minute), F.max(minute)).first()
+    if first is None:
         return counts.limit(0)
-    span = int((bounds.b - bounds.a).total_seconds() // 60)
-    # A text literal cast to TIMESTAMP_NTZ stays zone-less; a datetime literal
-    # would pass through the session time zone.
-    first = F.lit(bounds.a.isoformat(sep=" ")).cast("timestamp_ntz")
-    grid = spark.range(0, span + 1).select(minutes_after(first, F.col("id")).alias("log_time"))
+    # A text literal cast to TIMESTAMP_NTZ stays zone-less.
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    grid = spark.range(first, last + 1).select(minutes_after(start, F.col("id")).alias("log_time"))
     return (grid.join(counts, "log_time", "left")
             .select("log_time", F.coalesce("log_count", F.lit(0)).cast("long").alias("log_count")))
 

@@ -24,8 +24,8 @@ from tidemark.operators.sketches import frequent_words_approx as _frequent_words
 from tidemark.plans import audit, backfill, repair
 from tidemark.plans.catch_up import rate_limited_catch_up as _catch_up
 from tidemark.session import new_run_uri
-from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import RESULTS, seed_store, transactional_sink as _commit_one_batch
+from tidemark.sinks.committed import CommittedCounts
+from tidemark.sinks.transactional import seed_store, transactional_sink as _commit_one_batch
 from tidemark.sources.tables import (
     COMMIT_SCHEMA, LOG_TABLE, PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY, TEXT_TABLE, read_records,
     read_table, stream_folder, stream_records,
@@ -366,12 +366,10 @@ def start_position(spark, base):
 
 
 # ------------------------------------------------------- exactly-once store
-def _seeded_store(spark, base, name, results_name=RESULTS, results=None, key="log_time", value="log_count"):
-    """A new store holding the ledger table and a result table (default: error_log)."""
-    store = TableStore(spark, new_run_uri(spark, name))
-    if results is None:
-        results = read_table(spark, base, "error_log")
-    seed_store(store, read_table(spark, base, "kafka_offset"), results, results_name, key, value)
+def _seeded_store(spark, base, name, results=None):
+    """New committed counts that begin with the ledger table and a result table (default: error_log)."""
+    store = CommittedCounts(spark, new_run_uri(spark, name))
+    seed_store(store, read_table(spark, base, "kafka_offset"), read_table(spark, base, "error_log") if results is None else results)
     return store
 
 
@@ -393,27 +391,27 @@ def exactly_once_error_counts(spark, base):
     bounds = R.partition_bounds(read_records(spark, base, (LOG_TABLE,)))
     run_to_end(jobs.exactly_once_error_counts(stream_records(spark, base, (LOG_TABLE,)), store, store.root,
                                               LOG_TOPIC, bounds, available_now=True))
-    return store.read(RESULTS)
+    return store.totals()
 
 
 def bootstrapped_error_counts(spark, base):
-    """The exactly-once stream after registering new partitions at offset 0."""
+    """The exactly-once stream after registering new partitions at their first record."""
     store = _seeded_store(spark, base, "bootstrapped")
     bounds = R.partition_bounds(read_records(spark, base, (LOG_TABLE,)))
     run_to_end(jobs.bootstrapped_error_counts(stream_records(spark, base, (LOG_TABLE,)), store,
                                               read_table(spark, base, "topic_partitions"), store.root,
                                               LOG_TOPIC, bounds, available_now=True))
-    return store.read(RESULTS)
+    return store.totals()
 
 
 def cumulative_word_counts(spark, base):
     """Stream chat-text into running word totals exactly once; the final totals."""
     empty = spark.createDataFrame([], "word string, word_count long")
-    store = _seeded_store(spark, base, "cumulative-words", jobs.WORD_TOTALS, empty, "word", "word_count")
+    store = _seeded_store(spark, base, "cumulative-words", empty)
     bounds = R.partition_bounds(_texts(spark, base))
     run_to_end(jobs.cumulative_word_counts(stream_records(spark, base, (TEXT_TABLE,)), store, store.root,
                                            TEXT_TOPIC, bounds, available_now=True))
-    return store.read(jobs.WORD_TOTALS)
+    return store.totals()
 
 
 def repair_error_log(spark, base):
@@ -424,7 +422,7 @@ def repair_error_log(spark, base):
 def switch_group_to_ledger(spark, base):
     """Word totals of what group wordcount-live has read of chat-text, with the ledger set to go on there."""
     empty = spark.createDataFrame([], "word string, word_count long")
-    store = _seeded_store(spark, base, "switch-group", jobs.WORD_TOTALS, empty, "word", "word_count")
+    store = _seeded_store(spark, base, "switch-group", empty)
     return repair.switch_group_to_ledger(store, _texts(spark, base), read_table(spark, base, "group_commits"),
                                          read_table(spark, base, "topic_partitions"), TEXT_TOPIC, "wordcount-live")
 
@@ -458,7 +456,7 @@ def _run_committed(spark, base, group):
 
 def committed_word_count(spark, base):
     """Stream chat-text word counts from group wordcount-live's commits, committing after output."""
-    return jobs.read_word_counts(spark, _run_committed(spark, base, "wordcount-live")[0])
+    return jobs.read_word_counts(spark, _run_committed(spark, base, "wordcount-live")[0], all_runs=True)
 
 
 def commit_after_output(spark, base, group="replay-audit"):

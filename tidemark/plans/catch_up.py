@@ -16,12 +16,12 @@ from tidemark.operators.ledger import read_offsets
 from tidemark.operators.logs import ERROR, parse_lines
 from tidemark.operators.records import of_topics, partition_bounds
 from tidemark.session import stored
-from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, commit_batch, ledger_offsets
+from tidemark.sinks.committed import CommittedCounts, absent_offsets
+from tidemark.sinks.transactional import commit_batch
 from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 from tidemark.streaming.jobs import check_ledger
 
-def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "svc-logs",
+def rate_limited_catch_up(store: CommittedCounts, records: DataFrame, topic: str = "svc-logs",
                           max_offsets: int = 1000) -> DataFrame:
     """Run bounded rounds until every ledger partition of ``topic`` reaches its end.
 
@@ -37,7 +37,7 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
     check_ledger(store, topic, ends, "fail")
     end_of = {(r.topic, r.partition): r.end_offset for r in ends.collect()}
     version = store.version()
-    position = ledger_offsets(store, version, topic)
+    position = store.positions(version, topic)
     # Parse the unread records once: the minute of each distinct ERROR record,
     # written to the shared folder in the order of offsets, so each round reads
     # only the row groups of its ranges and a lost executor never redoes the parse.
@@ -48,6 +48,9 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
                     .dropDuplicates(RECORD_KEY)
                     .repartitionByRange("offset")
                     .sortWithinPartitions("offset"), "catch-up-errors")
+    # What is absent now is known before the first round passes it.
+    starts = stored_at.withColumnRenamed("_stored", "offset")
+    absent = absent_offsets(unread.select(*RECORD_KEY).dropDuplicates(RECORD_KEY), starts)
     rounds: dict[tuple[str, int], int] = {}
     while True:
         plan = [(t, p, off, min(off + max_offsets, end_of[(t, p)]))
@@ -61,12 +64,11 @@ def rate_limited_catch_up(store: TableStore, records: DataFrame, topic: str = "s
                  .join(ranges, PARTITION_KEY)
                  .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))))
         counts = batch.groupBy("log_time").agg(F.count(F.lit(1)).alias("log_count"))
-        version = commit_batch(store, version, counts, plan,
-                               info={"round": max(rounds.values(), default=0) + 1})
+        version = commit_batch(store, version, counts, plan, absent if not rounds else None)
         for t, p, _, until in plan:
             position[(t, p)] = until
             rounds[(t, p)] = rounds.get((t, p), 0) + 1
-    final = read_offsets(store.read(LEDGER, version), topic)
+    final = read_offsets(store.ledger(version), topic)
     counted = spark.createDataFrame([(t, p, n) for (t, p), n in rounds.items()],
                                     "topic string, partition int, rounds long")
     return (final.join(counted, PARTITION_KEY, "left")

@@ -10,10 +10,8 @@ from tidemark.operators.commits import start_position
 from tidemark.operators.logs import count_by_minute, error_minutes
 from tidemark.operators.records import of_topics
 from tidemark.operators.text import word_count_backfill
-from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import LEDGER, LEDGER_DDL, RESULTS, ledger_offsets
+from tidemark.sinks.committed import CommittedCounts
 from tidemark.sources.tables import PARTITION_KEY
-from tidemark.streaming.jobs import WORD_TOTALS
 
 
 def _below(records: DataFrame, offsets: list[tuple]) -> DataFrame:
@@ -22,7 +20,7 @@ def _below(records: DataFrame, offsets: list[tuple]) -> DataFrame:
     return records.join(ends, PARTITION_KEY).where(F.col("offset") < F.col("_end")).drop("_end")
 
 
-def repair_error_counts(store: TableStore, records: DataFrame, topic: str = "svc-logs") -> DataFrame:
+def repair_error_counts(store: CommittedCounts, records: DataFrame, topic: str = "svc-logs") -> DataFrame:
     """Recount the stored ERROR minutes whose records are all retained; returns the new result table.
 
     Retention has removed records up to the latest first record of the partitions
@@ -38,14 +36,13 @@ def repair_error_counts(store: TableStore, records: DataFrame, topic: str = "svc
     complete = F.lit(True)
     if removed_until is not None:
         complete = epoch_seconds_ntz(F.col("log_time")).cast("long") * 1_000_000 > removed_until
-    consumed = _below(src, [(t, p, o) for (t, p), o in ledger_offsets(store, version, topic).items()])
-    corrected = (store.read(RESULTS, version).select("log_time", "log_count").where(~complete)
+    consumed = _below(src, [(t, p, o) for (t, p), o in store.positions(version, topic).items()])
+    corrected = (store.totals(version).select("log_time", "log_count").where(~complete)
                  .unionByName(count_by_minute(error_minutes(consumed)).where(complete)))
-    new = store.commit(version, replace={RESULTS: corrected}, additive={RESULTS: ("log_time", "log_count")}, info={"repaired": topic})
-    return store.read(RESULTS, new)
+    return store.totals(store.commit(version, corrected, replace=True))
 
 
-def switch_group_to_ledger(store: TableStore, records: DataFrame, commits: DataFrame, partitions: DataFrame,
+def switch_group_to_ledger(store: CommittedCounts, records: DataFrame, commits: DataFrame, partitions: DataFrame,
                            topic: str = "chat-text", group: str = "wordcount-live") -> DataFrame:
     """Start the exactly-once word totals where a consumer group stands; returns the totals.
 
@@ -58,8 +55,6 @@ def switch_group_to_ledger(store: TableStore, records: DataFrame, commits: DataF
     known = partitions.select(*PARTITION_KEY).union(src.select(*PARTITION_KEY)).distinct()
     # One row per partition.
     positions = [tuple(r) for r in start_position(known, src, commits, topic, group).select(*PARTITION_KEY, "start_offset").collect()]
-    others = [(t, p, o) for (t, p), o in ledger_offsets(store, version).items() if t != topic]
-    new = store.commit(version, replace={WORD_TOTALS: word_count_backfill(_below(src, positions), topic)},
-                       additive={WORD_TOTALS: ("word", "word_count")}, rows={LEDGER: (LEDGER_DDL, sorted(others + positions))},
-                       info={"switched": group})
-    return store.read(WORD_TOTALS, new)
+    others = {k: o for k, o in store.positions(version).items() if k[0] != topic}
+    totals = word_count_backfill(_below(src, positions), topic)
+    return store.totals(store.commit(version, totals, others | {(t, p): o for t, p, o in positions}, replace=True))

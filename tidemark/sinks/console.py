@@ -5,21 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _cell(v) -> str:
-    return "null" if v is None else str(v)
+def print_rows(rows) -> None:
+    """Print rows to standard output, columns parted by tabs, each line in one write."""
+    for row in rows:
+        print("\t".join("null" if v is None else str(v) for v in row) + "\n", end="")
 
 
-def console_sink(batch: DataFrame, batch_id: int) -> int:
-    """Print every row of a batch to standard output, unordered; returns the row count.
+def console_sink(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch, unordered, where it is: in the output of the task that holds it.
 
-    For looking at small results: printing needs every row on the driver, one
-    partition at a time.  Large results belong in a table.
+    On a cluster the rows are in the executors' logs; in local mode they are on the
+    terminal.  The batch's number and columns are printed by the driver.
     """
-    print(f"-------- batch {batch_id} --------")
-    print("\t".join(batch.columns))
-    n = 0
-    for row in batch.toLocalIterator():
-        print("\t".join(_cell(v) for v in row))
-        n += 1
-    print(f"-------- batch {batch_id}: {n} rows --------")
-    return n
+    print(f"-------- batch {batch_id}: " + "\t".join(batch.columns))
+    batch.foreachPartition(print_rows)

@@ -1,11 +1,9 @@
 """Commit a batch's results and its offset ranges in one transaction.
 
-``commit_batch`` adds the batch's counts into the result table and moves every
-ranged partition's ledger offset with a compare-and-set against the ledger as
-stored: either both tables change together or neither does and an error is
-raised.  The ledger holds one row per partition, so the comparison runs on
-those rows in the driver; the counts stay distributed and are appended as one
-delta segment of the additive result table.
+``commit_batch`` adds the batch's counts and moves every ranged partition's position
+with a compare-and-set: either both change together or neither does and an error is
+raised.  There is one position per partition, so they are compared in the driver;
+the counts stay distributed.
 """
 
 from __future__ import annotations
@@ -14,75 +12,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ledger import OffsetMismatch
-from tidemark.sinks.store import TableStore
+from tidemark.operators.logs import count_error_minutes, error_minute_or_null
+from tidemark.operators.records import batch_offset_ranges
+from tidemark.sinks.committed import CommittedCounts, absent_offsets
+from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 
-LEDGER = "kafka_offset"
-RESULTS = "error_log"
-LEDGER_DDL = "topic string, partition int, offset long"
 
+def seed_store(store: CommittedCounts, ledger: DataFrame, results: DataFrame) -> int:
+    """Begin with an existing ledger and result table (key, count)."""
+    positions = {(r.topic, r.partition): r.offset for r in ledger.collect()}
+    return store.commit(store.version(), results, positions, replace=True)
 
-def ledger_offsets(store: TableStore, version: int | None = None, topic: str | None = None) -> dict:
-    """The ledger of a version as {(topic, partition): offset}."""
-    return {(t, p): o for t, p, o in store.rows(LEDGER, version) if topic is None or t == topic}
 
-
-def seed_store(store: TableStore, ledger: DataFrame, results: DataFrame, results_name: str = RESULTS,
-               key: str = "log_time", value: str = "log_count") -> int:
-    """Publish the first version of a store from an existing ledger and result table."""
-    rows = [tuple(r) for r in ledger.select("topic", "partition", "offset").collect()]
-    return store.commit(store.version(), replace={results_name: results},
-                        additive={results_name: (key, value)}, rows={LEDGER: (LEDGER_DDL, rows)},
-                        info={"seed": True})
-
-
-def commit_ledger(store: TableStore, base_version: int, offsets: dict, info: dict | None = None) -> int:
-    rows = sorted((t, p, o) for (t, p), o in offsets.items())
-    return store.commit(base_version, rows={LEDGER: (LEDGER_DDL, rows)}, info=info)
-
-
-def commit_batch(store: TableStore, base_version: int, counts: DataFrame, ranges,
-                 results: str = RESULTS, info: dict | None = None) -> int:
-    """Atomically add ``counts`` to the result table and advance the ledger by ``ranges``.
+def commit_batch(store: CommittedCounts, version: int, counts: DataFrame, ranges, absent: DataFrame | None = None,
+                 late: DataFrame | None = None) -> int:
+    """Add ``counts`` and advance the positions by ``ranges``, both or neither.
 
     ``ranges`` holds (topic, partition, from_offset, until_offset), as rows or
     a DataFrame with one row per partition.  Every from_offset must equal its
-    partition's stored offset in ``base_version`` and no other commit may have
-    landed since; otherwise ``OffsetMismatch`` or ``ConcurrentCommit`` is
-    raised and nothing changes.  Returns the new version.
+    partition's position at commit ``version`` and no other commit may have landed
+    since; otherwise ``OffsetMismatch`` or ``ConcurrentCommit`` is raised and nothing
+    changes.  Returns the new commit's number.
     """
     if isinstance(ranges, DataFrame):
-        ranges = [tuple(r) for r in ranges.select("topic", "partition", "from_offset", "until_offset").collect()]
-    ledger = ledger_offsets(store, base_version)
+        ranges = [tuple(r) for r in ranges.select(*PARTITION_KEY, "from_offset", "until_offset").collect()]
+    positions = store.positions(version)
     misses = [{"topic": t, "partition": p, "from_offset": f, "until_offset": u}
-              for t, p, f, u in ranges if ledger.get((t, p)) != f]
+              for t, p, f, u in ranges if positions.get((t, p)) != f]
     if misses:
         raise OffsetMismatch(sorted(misses, key=lambda m: (m["topic"], m["partition"])))
-    for t, p, _, u in ranges:
-        ledger[(t, p)] = u
-    rows = sorted((t, p, o) for (t, p), o in ledger.items())
-    return store.commit(base_version, add={results: counts}, rows={LEDGER: (LEDGER_DDL, rows)}, info=info)
+    positions |= {(t, p): u for t, p, _, u in ranges}
+    return store.commit(version, counts, positions, absent=absent, late=late)
 
 
-def transactional_sink(store: TableStore, records: DataFrame, topic: str = "svc-logs") -> DataFrame:
-    """Commit one batch: every distinct record of ``topic`` at or above its ledger offset.
+def transactional_sink(store: CommittedCounts, records: DataFrame, topic: str = "svc-logs") -> DataFrame:
+    """Commit one batch: every distinct record of ``topic`` at or above its position.
 
     The batch's ranges are its smallest and largest + 1 offsets per partition,
     so a partition whose first batch record lies above the stored offset fails
     the compare-and-set.  Returns the topic's ledger after the commit.
     """
-    from tidemark.operators.logs import count_error_minutes, error_minute_or_null
-    from tidemark.operators.records import batch_offset_ranges
-
-    spark = records.sparkSession
     version = store.version()
-    stored = spark.createDataFrame([(t, p, o) for (t, p), o in ledger_offsets(store, version, topic).items()],
-                                   "topic string, partition int, _stored long")
+    stored = store.ledger(version).where(F.col("topic") == topic)
     batch = (error_minute_or_null(records.where(F.col("topic") == topic))
-             .join(stored, ["topic", "partition"])
+             .join(stored.withColumnRenamed("offset", "_stored"), PARTITION_KEY)
              .where(F.col("offset") >= F.col("_stored")).drop("_stored")
-             .dropDuplicates(["topic", "partition", "offset"])).persist()
+             .dropDuplicates(RECORD_KEY)).persist()
     try:
-        new_version = commit_batch(store, version, count_error_minutes(batch), batch_offset_ranges(batch))
+        number = commit_batch(store, version, count_error_minutes(batch), batch_offset_ranges(batch), absent_offsets(batch, stored))
     finally:
         batch.unpersist()
-    return store.read(LEDGER, new_version).where(F.col("topic") == topic)
+    return store.ledger(number).where(F.col("topic") == topic)

@@ -29,10 +29,11 @@ def archive_logs(stream: DataFrame, archive: str, quarantine: str, checkpoint: s
 
     Every record is in one of the two tables once: a batch that runs again replaces
     its own files, and copies that arrive in a later batch are known by the read
-    positions beside the checkpoint.
+    positions in the checkpoint.  Records that arrive behind the read positions for
+    the first time stop the job with ``OutOfOrder``.
     """
     spark = stream.sparkSession
-    progress = ReadProgress(spark, f"{checkpoint}-progress")
+    progress = ReadProgress(spark, checkpoint)
 
     def write(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
@@ -40,10 +41,11 @@ def archive_logs(stream: DataFrame, archive: str, quarantine: str, checkpoint: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = progress.before(batch_id)
+        progress.check_order(batch, before, batch_id)
         fresh = unread(batch, before)
         write(archive_rows(fresh), batch_id, archive, "event_date")
         write(malformed_log_lines(fresh, topics), batch_id, quarantine)
-        progress.save(batch_id, resumed(batch, before))
+        progress.save(batch_id, resumed(batch, before), before)
 
     # A stream without records has empty tables, not missing ones.
     write(spark.createDataFrame([], ARCHIVE), -1, archive, "event_date")

@@ -12,10 +12,10 @@ Word counts:
 ERROR counts per minute, exactly once:
 
 * ``exactly_once_error_counts``: results and ledger offsets change in one
-  store commit per batch; records below the stored offsets are ignored, so a
-  replayed batch changes nothing.
+  commit per batch; records that were read before are ignored, so a replayed batch
+  changes nothing, and records that arrive late are counted.
 * ``bootstrapped_error_counts``: the same, registering declared partitions the
-  ledger lacks at offset 0 before starting.
+  ledger lacks before starting.
 * ``cumulative_word_counts``: running word totals kept the same way.
 
 Each micro-batch is processed with the batch operators of
@@ -38,9 +38,10 @@ from tidemark.operators.records import (
 from tidemark.operators.sequence import DEFAULT_BLOCK_SIZE
 from tidemark.operators.text import batch_word_count, word_count
 from tidemark.sinks.console import console_sink
-from tidemark.sinks.store import TableStore
-from tidemark.sinks.transactional import RESULTS, commit_batch, commit_ledger, ledger_offsets
-from tidemark.sources.tables import PARTITION_KEY
+from tidemark.sinks.committed import CommittedCounts, absent_offsets
+from tidemark.sinks.transactional import commit_batch
+from tidemark.sources.files import SharedFolder
+from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 from tidemark.streaming.progress import ReadProgress, resumed, unread
 from tidemark.streaming.runner import per_batch
 
@@ -75,31 +76,40 @@ def _write_batch(rows: DataFrame, output: str, run: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{output}/run={run}/batch_id={batch_id}")
 
 
-def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_word_counts(spark: SparkSession, output: str, all_runs: bool = False) -> DataFrame:
     """``batch_start, word, word_count`` of a word-count job's output.
 
-    An arrival interval that the stream cut in two has rows in two micro-batches;
-    they are added up here.
+    An arrival interval that the stream cut in two has rows in two micro-batches of a
+    run; they are added up here.  A job that starts afresh begins a new run and reads
+    everything again, so the newest run counts.  Runs of ``committed_word_count`` go on
+    where the last commit was: read ``all_runs`` of them; rows that a crash repeated
+    then stand there twice.
     """
-    return (spark.read.parquet(output).groupBy("batch_start", "word")
-            .agg(F.sum("word_count").cast("long").alias("word_count")))
+    rows = spark.read.parquet(output)
+    if not all_runs:
+        rows = rows.where(F.col("run") == max(n[4:] for n in SharedFolder(spark, output).names() if n.startswith("run=")))
+    return (rows.groupBy("run", "batch_start", "word").agg(F.sum("word_count").cast("long").alias("word_count"))
+            .select("batch_start", "word", "word_count"))
 
 
-def _word_count_stream(stream: DataFrame, output: str | None, checkpoint: str, run: str, interval_seconds: float,
+def _word_count_stream(stream: DataFrame, output: str | None, checkpoint: str, interval_seconds: float,
                        available_now: bool, after_output=None, console: bool = False,
                        block_size: int = DEFAULT_BLOCK_SIZE):
     """Write each micro-batch's words per arrival interval, then call ``after_output(records, before)``.
 
     The rows do not depend on how the stream was cut: positions and arrival times
-    pass from batch to batch beside the checkpoint.
+    pass from batch to batch in the checkpoint.  Intervals need records in the order of
+    offsets; others stop the job with ``OutOfOrder``.
     """
     spark = stream.sparkSession
-    progress = ReadProgress(spark, f"{checkpoint}-progress")
+    progress = ReadProgress(spark, checkpoint)
+    run = progress.run()
     if output:  # a stream without records has an empty result, not a missing one
         _write_batch(spark.createDataFrame([], WORD_COUNTS), output, run, -1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = progress.before(batch_id)
+        progress.check_order(batch, before, batch_id)
         records = resumed(batch, before)
         rows = word_count(records, interval_seconds, block_size=block_size)
         if output:
@@ -108,7 +118,7 @@ def _word_count_stream(stream: DataFrame, output: str | None, checkpoint: str, r
             console_sink(rows, batch_id)
         if after_output:
             after_output(records, before)
-        progress.save(batch_id, records)
+        progress.save(batch_id, records, before)
 
     return per_batch(stream, process, checkpoint, interval_seconds, available_now)
 
@@ -121,7 +131,7 @@ def stream_word_count(stream: DataFrame, output: str, work_dir: str, topic: str
     its earliest record again.
     """
     return _word_count_stream(of_topics(stream, topic), output, _fresh_checkpoint(work_dir, "stream-word-count"),
-                              uuid.uuid4().hex[:12], interval_seconds, available_now, console=console)
+                              interval_seconds, available_now, console=console)
 
 
 def checkpointed_word_count(stream: DataFrame, output: str, checkpoint: str, topic: str = "chat-text",
@@ -130,10 +140,10 @@ def checkpointed_word_count(stream: DataFrame, output: str, checkpoint: str, top
     """Word counts per arrival interval, resuming from ``checkpoint`` if it exists.
 
     Progress is recorded after each batch's output.  A crash in between writes that
-    batch again, over its own rows; none is lost.
+    batch again, over its own rows; none is lost.  Without its checkpoint the job starts
+    afresh and counts every record again, in a new run of the output.
     """
-    return _word_count_stream(of_topics(stream, topic), output, checkpoint, "checkpointed", interval_seconds,
-                              available_now, console=console)
+    return _word_count_stream(of_topics(stream, topic), output, checkpoint, interval_seconds, available_now, console=console)
 
 
 def group_start_offsets(commits: DataFrame, records: DataFrame, topic: str, group: str) -> DataFrame:
@@ -174,16 +184,11 @@ def committed_word_count(stream: DataFrame, starts: DataFrame, output: str | Non
         _append(ranges.select(F.lit(group).alias("group_id"), "topic", "partition", "from_offset", "until_offset",
                               F.current_timestamp().alias("committed_at")), commit_table)
 
-    return _word_count_stream(src, output, _fresh_checkpoint(work_dir, "committed-word-count"), uuid.uuid4().hex[:12],
+    return _word_count_stream(src, output, _fresh_checkpoint(work_dir, "committed-word-count"),
                               interval_seconds, available_now, commit, block_size=block_size)
 
 
 # ------------------------------------------------------------- exactly once
-def _ledger_frame(spark, offsets: dict) -> DataFrame:
-    return spark.createDataFrame([(t, p, o) for (t, p), o in offsets.items()],
-                                 "topic string, partition int, _stored long")
-
-
 def lost_input(offsets: dict, bounds: DataFrame, topic: str) -> list:
     """``(partition, stored offset, first retained offset)`` where the stored one lies below."""
     firsts = {(r.topic, r.partition): r.first_offset
@@ -191,7 +196,7 @@ def lost_input(offsets: dict, bounds: DataFrame, topic: str) -> list:
     return sorted((k, o, firsts[k]) for k, o in offsets.items() if k in firsts and o < firsts[k])
 
 
-def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_lost: str = "fail",
+def check_ledger(store: CommittedCounts, topic: str, bounds: DataFrame | None, on_lost: str = "fail",
                  require_rows: bool = True) -> None:
     """Fail before reading when the topic has no ledger row or input was lost.
 
@@ -200,7 +205,7 @@ def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_los
     retained offset (committed on its own) instead of failing.
     """
     version = store.version()
-    offsets = ledger_offsets(store, version, topic)
+    offsets = store.positions(version, topic)
     if require_rows and not offsets:
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
     if bounds is None or not offsets:
@@ -210,43 +215,48 @@ def check_ledger(store: TableStore, topic: str, bounds: DataFrame | None, on_los
         return
     if on_lost == "fail":
         raise LostInput.of(lost)
-    moved = ledger_offsets(store, version)
-    for k, _, f in lost:
-        moved[k] = f
-    commit_ledger(store, version, moved, {"skipped_lost_input": True})
+    store.commit(version, positions=store.positions(version) | {k: first for k, _, first in lost})
 
 
 def _texts(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", "value")
 
 
-def ledger_batch(store: TableStore, topic: str, results: str, narrow_fn, delta_fn):
+def ledger_batch(store: CommittedCounts, topic: str, narrow_fn, delta_fn):
     """A ``foreachBatch`` function committing per-batch deltas exactly once.
 
-    Per batch: read the ledger, drop records below the stored offsets (replays
-    of committed batches), compute the delta and the ranges (from the stored
-    offset to the last record + 1), then commit both in one store version.  A
-    batch whose records all lie below the ledger commits nothing.
-    ``narrow_fn`` projects the unread raw records to the key and the columns the
-    delta needs, per row, before copies are removed; ``delta_fn`` turns the
-    distinct narrow rows into the counts to add.  The ranges come from a pass of
-    their own over the key columns.
+    Per batch: read the positions, keep the records that no earlier batch read, then
+    commit their counts and the new positions together.  New are records at or above
+    their partition's position, and late ones below it whose offset was absent when it
+    passed; all others are copies.  A batch without new records commits nothing.
+    ``narrow_fn`` projects the raw records to the key and the columns the delta
+    needs, per row, before copies are removed; ``delta_fn`` turns the distinct
+    narrow rows into the counts to add.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         version = store.version()
-        offsets = ledger_offsets(store, version, topic)
-        fresh = (of_topics(batch, topic).join(_ledger_frame(batch.sparkSession, offsets), PARTITION_KEY)
-                 .where(F.col("offset") >= F.col("_stored")).drop("_stored"))
-        ends = fresh.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset")).collect()
-        if not ends:
-            return
-        ranges = [(r.topic, r.partition, offsets[(r.topic, r.partition)], r.until_offset) for r in ends]
-        delta = delta_fn(narrow_fn(fresh).dropDuplicates(["topic", "partition", "offset"]))
-        commit_batch(store, version, delta, ranges, results=results, info={"batch_id": batch_id})
+        positions = store.positions(version, topic)
+        ledger = store.ledger(version).withColumnRenamed("offset", "_stored")
+        rows = narrow_fn(of_topics(batch, topic)).join(ledger, PARTITION_KEY).dropDuplicates(RECORD_KEY).persist()
+        try:
+            ahead, passed = rows.where(F.col("offset") >= F.col("_stored")), rows.where(F.col("offset") < F.col("_stored"))
+            seen = rows.groupBy(*PARTITION_KEY).agg((F.max(F.when(F.col("offset") >= F.col("_stored"), F.col("offset"))) + 1).alias("until"),
+                                                    F.count_if(F.col("offset") < F.col("_stored")).alias("passed")).collect()
+            ranges = [(r.topic, r.partition, positions[r.topic, r.partition], r.until) for r in seen if r.until]
+            late = store.new_among(passed, version) if any(r.passed for r in seen) else None
+            if late is not None and late.isEmpty():
+                late = None
+            if ranges or late is not None:
+                new = ahead if late is None else ahead.unionByName(late)
+                commit_batch(store, version, delta_fn(new.drop("_stored")), ranges, absent_offsets(ahead, ledger.withColumnRenamed("_stored", "offset")),
+                             late if late is None else late.select(*RECORD_KEY))
+        finally:
+            rows.unpersist()
+        store.fold()
     return process
 
 
-def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: str,
+def exactly_once_error_counts(stream: DataFrame, store: CommittedCounts, work_dir: str,
                               topic: str = "svc-logs", bounds: DataFrame | None = None,
                               checkpoint: str | None = None, interval_seconds: float = 5.0,
                               available_now: bool = False):
@@ -257,7 +267,7 @@ def exactly_once_error_counts(stream: DataFrame, store: TableStore, work_dir: st
     (first retained offset per partition) shows lost input.
     """
     check_ledger(store, topic, bounds, "fail")
-    fn = ledger_batch(store, topic, RESULTS, error_minute_or_null, count_error_minutes)
+    fn = ledger_batch(store, topic, error_minute_or_null, count_error_minutes)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "exactly-once"),
                      interval_seconds, available_now)
@@ -281,38 +291,36 @@ def database_error_counts(stream: DataFrame, read_ledger, stage, connect, checkp
                      interval_seconds, available_now)
 
 
-def register_partitions(store: TableStore, partitions: DataFrame, topic: str) -> int:
-    """Add declared partitions of ``topic`` missing from the ledger at offset 0."""
+def register_partitions(store: CommittedCounts, partitions: DataFrame, topic: str, bounds: DataFrame | None = None) -> int:
+    """Add declared partitions of ``topic`` missing from the ledger, at their first record.
+
+    That is offset 0, or the first offset in ``bounds`` if older records were removed.
+    """
     version = store.version()
-    offsets = ledger_offsets(store, version)
-    declared = partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct().collect()
-    new = [(r.topic, r.partition) for r in declared if (r.topic, r.partition) not in offsets]
-    if not new:
-        return version
-    for k in new:
-        offsets[k] = 0
-    return commit_ledger(store, version, offsets, {"registered": len(new)})
+    positions = store.positions(version)
+    declared = partitions.where(F.col("topic") == topic).select(*PARTITION_KEY).distinct()
+    if bounds is not None:
+        declared = declared.join(bounds.select(*PARTITION_KEY, "first_offset"), PARTITION_KEY, "left")
+    new = {(r.topic, r.partition): (r.first_offset or 0) if bounds is not None else 0
+           for r in declared.collect() if (r.topic, r.partition) not in positions}
+    return store.commit(version, positions=positions | new) if new else version
 
 
-def bootstrapped_error_counts(stream: DataFrame, store: TableStore, partitions: DataFrame,
+def bootstrapped_error_counts(stream: DataFrame, store: CommittedCounts, partitions: DataFrame,
                               work_dir: str, topic: str = "svc-logs", bounds: DataFrame | None = None,
                               checkpoint: str | None = None, interval_seconds: float = 5.0,
                               available_now: bool = False):
-    """``exactly_once_error_counts`` that first registers new partitions at offset 0.
+    """``exactly_once_error_counts`` that first registers new partitions at their first record.
 
-    Lost input is checked for offsets stored before registration; a newly
-    registered partition is read from whatever its source still retains.
+    Input lost since an earlier registration stops the job; a new partition begins
+    with what its source still retains.
     """
     check_ledger(store, topic, bounds, "fail", require_rows=False)
-    register_partitions(store, partitions, topic)
-    return exactly_once_error_counts(stream, store, work_dir, topic, None, checkpoint,
-                                     interval_seconds, available_now)
-
-
-WORD_TOTALS = "word_totals"
+    register_partitions(store, partitions, topic, bounds)
+    return exactly_once_error_counts(stream, store, work_dir, topic, bounds, checkpoint, interval_seconds, available_now)
 
 
-def cumulative_word_counts(stream: DataFrame, store: TableStore, work_dir: str,
+def cumulative_word_counts(stream: DataFrame, store: CommittedCounts, work_dir: str,
                            topic: str = "chat-text", bounds: DataFrame | None = None,
                            checkpoint: str | None = None, interval_seconds: float = 2.0,
                            available_now: bool = False):
@@ -321,7 +329,7 @@ def cumulative_word_counts(stream: DataFrame, store: TableStore, work_dir: str,
     A partition whose input was lost is read from its first retained record.
     """
     check_ledger(store, topic, bounds, "skip")
-    fn = ledger_batch(store, topic, WORD_TOTALS, _texts, batch_word_count)
+    fn = ledger_batch(store, topic, _texts, batch_word_count)
     return per_batch(of_topics(stream, topic), fn,
                      checkpoint or _fresh_checkpoint(work_dir, "cumulative-words"),
                      interval_seconds, available_now)
@@ -344,7 +352,7 @@ def record_read_log(stream: DataFrame, output: str, checkpoint: str, run: int,
 
 
 # ------------------------------------------------------------------- kafka
-def ledger_kafka_stream(spark, store: TableStore, bootstrap: str, topic: str,
+def ledger_kafka_stream(spark, store: CommittedCounts, bootstrap: str, topic: str,
                         max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka stream of exactly the ledger's partitions of ``topic``, from their stored offsets.
 
@@ -353,7 +361,7 @@ def ledger_kafka_stream(spark, store: TableStore, bootstrap: str, topic: str,
     check still drops anything below the stored offsets.
     """
     from tidemark.sources.kafka import assign_options, kafka_stream
-    positions = [(t, p, o) for (t, p), o in sorted(ledger_offsets(store, None, topic).items())]
+    positions = [(t, p, o) for (t, p), o in sorted(store.positions(topic=topic).items())]
     if not positions:
         raise EmptyLedger(f"the offset ledger has no row for topic {topic!r}")
     return kafka_stream(spark, assign_options(bootstrap, positions, max_offsets_per_trigger))

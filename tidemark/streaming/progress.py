@@ -3,37 +3,86 @@
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.commits import covered_records
+from tidemark.operators.sequence import offset_holes
 from tidemark.sources.files import SharedFolder
-from tidemark.sources.tables import PARTITION_KEY, RAW_RECORD_SCHEMA
+from tidemark.sources.tables import PARTITION_KEY, RAW_RECORD_SCHEMA, RECORD_KEY
+
+STATE = "topic string, partition int, first_offset long, next_offset long, latest long"
+ABSENT = "topic string, partition int, from_offset long, until_offset long, batch_id long"
+KEPT_STATES = 10
+
+
+class OutOfOrder(RuntimeError):
+    """A record arrived after later ones of its partition had been counted."""
 
 
 class ReadProgress:
-    """Next offset and latest append time of each partition, stored by batch id.
+    """First and next offset and latest append time of each partition, stored by batch id.
 
-    A batch that runs again starts from the same state as the first time.  One row
-    per partition passes through the driver.
+    It lies inside the stream's checkpoint, so both are kept or lost together.  A batch
+    that runs again starts from the same state as the first time.  One row per
+    partition passes through the driver; absent offsets are a table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._files = spark, SharedFolder(spark, folder)
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark, self._files = spark, SharedFolder(spark, f"{checkpoint}/progress")
+        self._absent = f"{checkpoint}/absent"
+        SharedFolder(spark, self._absent)
+        self._published: list[str] = []
+
+    def run(self) -> str:
+        """A name for all output under this checkpoint; later checkpoints have greater names."""
+        if "run.json" not in self._files.names():
+            self._files.publish("run.json", f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        return self._files.read("run.json")
 
     def before(self, batch_id: int) -> DataFrame:
-        """``topic, partition, next_offset, latest`` after the last batch before ``batch_id``."""
+        """``STATE`` after the last batch before ``batch_id``."""
         done = [int(n[:-5]) for n in self._files.names() if n[:-5].isdigit() and int(n[:-5]) < batch_id]
         rows = json.loads(self._files.read(f"{max(done)}.json")) if done else []
-        return self._spark.createDataFrame([tuple(r) for r in rows], "topic string, partition int, next_offset long, latest long")
+        return self._spark.createDataFrame([tuple(r) for r in rows], STATE)
 
-    def save(self, batch_id: int, records: DataFrame) -> None:
+    def check_order(self, batch: DataFrame, before: DataFrame, batch_id: int) -> None:
+        """Raise ``OutOfOrder`` if a record below the read positions is not a copy of one that was read.
+
+        Batches follow the order of offsets, so such a record has no place in them; to
+        leave it out would lose it.
+        """
+        if before.isEmpty():
+            return
+        passed = batch.select(*RECORD_KEY).join(before, PARTITION_KEY).where(F.col("offset") < F.col("next_offset"))
+        absent = self._spark.read.schema(ABSENT).parquet(self._absent).where(F.col("batch_id") < batch_id)
+        new = (passed.where(F.col("offset") < F.col("first_offset")).select(*RECORD_KEY)
+               .union(covered_records(passed.select(*RECORD_KEY), absent)))
+        if found := new.first():
+            raise OutOfOrder(f"{found.topic}:{found.partition} offset {found.offset} arrived after later records were counted; "
+                             "land files in the order of offsets, or read them in one batch")
+
+    def save(self, batch_id: int, records: DataFrame, before: DataFrame) -> None:
         """Store the state after ``batch_id``, given its records as ``resumed`` returns them."""
-        rows = records.groupBy(*PARTITION_KEY).agg(F.max("offset") + 1, F.max(F.unix_micros("timestamp"))).collect()
+        records = records.select(*RECORD_KEY, "timestamp").persist()
+        try:
+            offset_holes(records.select(*RECORD_KEY).dropDuplicates(RECORD_KEY)).drop("size").write.mode("overwrite").parquet(
+                f"{self._absent}/batch_id={batch_id}")
+            firsts = {(r.topic, r.partition): r.first_offset for r in before.collect()}
+            rows = [(r.topic, r.partition, firsts.get((r.topic, r.partition), r.low), r.high + 1, r.latest) for r in records.groupBy(*PARTITION_KEY).agg(
+                F.min("offset").alias("low"), F.max("offset").alias("high"), F.max(F.unix_micros("timestamp")).alias("latest")).collect()]
+        finally:
+            records.unpersist()
         try:
-            self._files.publish(f"{batch_id}.json", json.dumps([tuple(r) for r in rows]))
+            self._files.publish(f"{batch_id}.json", json.dumps(rows))
         except FileExistsError:
-            pass  # the batch ran before, from the same state over the same records
+            return  # the batch ran before, from the same state over the same records
+        self._published.append(f"{batch_id}.json")
+        if len(self._published) > KEPT_STATES:
+            self._files.delete(self._published.pop(0))
 
 
 def unread(rows: DataFrame, before: DataFrame) -> DataFrame:
