@@ -67,12 +67,17 @@ class WordCodes:
 
 
 def frequent_words(texts: DataFrame) -> list[bytes]:
-    """The ``CODED_WORDS`` most frequent words of all texts."""
+    """The ``CODED_WORDS`` most frequent words of all texts, for short codes.
+
+    A word counts in those parts of the texts that hold it twice or more; this keeps
+    most rare words out of the count.  Phrases are counted with all words, coded or not.
+    """
     def count(batches):
         for batch in batches:
             for words in word_runs(batch["text"], np.arange(len(batch))):
                 n = np.bincount(words.indices, minlength=len(words.dictionary))
-                yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
+                often = np.flatnonzero(n > 1)
+                yield pa.RecordBatch.from_arrays([words.dictionary.take(pa.array(often)), pa.array(n[often])], ["word", "n"])
 
     words = stored(texts.select("text").mapInArrow(count, "word binary, n long").filter(F.col("word") != F.lit(END))
                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
