@@ -183,9 +183,12 @@ def in_groups(leaves: DataFrame, borders: dict[str, np.ndarray]) -> DataFrame:
                 # A suffix that fills groups of its own is dealt over them by part.
                 group = low + part % (high - low + 1)
                 order = np.argsort(group, kind="stable")
-                for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                    yield pa.RecordBatch.from_pydict({"group": pa.array([group[rows[0]]], pa.int32()), "lang": [lang], "part": pa.array([part], pa.int32()),
-                                                      **packed(runs.take(pa.array(rows)), n[rows])})
+                pieces = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+                columns = [packed(runs.take(pa.array(rows)), n[rows]) for rows in pieces]
+                # One batch for all groups: many small ones would fill the executor's memory.
+                yield pa.RecordBatch.from_pydict({
+                    "group": pa.array([group[rows[0]] for rows in pieces], pa.int32()), "lang": [lang] * len(pieces),
+                    "part": pa.array([part] * len(pieces), pa.int32()), **{c: [x[c][0] for x in columns] for c in columns[0]}})
 
     return leaves.mapInArrow(cut, f"group int, {PACKED}")
 
