@@ -47,6 +47,7 @@ def test_counts_and_scores_are_exact(rows, monkeypatch, coded, part, group):
     monkeypatch.setattr(phrases, "CODED_WORDS", coded)
     monkeypatch.setattr(phrases, "PART_BYTES", part)
     monkeypatch.setattr(phrases, "GROUP_SUFFIXES", group)
+    monkeypatch.setattr(phrases, "HASHED_RUNS", group // 7)
     found = {tuple(r) for r in collocations(rows, min_count=5, top=40).collect()}
     assert found == plain_collocations(rows.collect(), 4, 5, 40) and len(found) > 100
 

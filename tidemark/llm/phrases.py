@@ -30,6 +30,8 @@ PART_BYTES = 1_000_000
 CODED_WORDS = 2**15
 # Counted suffixes that a task holds to build one subtree.
 GROUP_SUFFIXES = 200_000
+# Runs of a group that are hashed at once; hashing takes many times their own size.
+HASHED_RUNS = 25_000
 # Groups are told apart by this many bytes of a suffix.
 BORDER_BYTES = 16
 SAMPLES = 8
@@ -119,6 +121,16 @@ def border_keys(runs: pa.Array) -> np.ndarray:
     return out.view(f"S{BORDER_BYTES}").ravel()
 
 
+def prefix_hashes(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run's bytes up to its place in ``ends``."""
+    out = np.empty(len(ends), np.uint64)
+    for i in range(0, len(ends), HASHED_RUNS):
+        own, first = slice(i, i + HASHED_RUNS), offsets[i]
+        some = data[first:offsets[min(i + HASHED_RUNS, len(ends))]].astype(np.uint64) + np.uint64(1)
+        out[own] = run_hashes(some, offsets[:-1][own] - first, ends[own] - first)
+    return out
+
+
 def suffixes(texts: DataFrame, codes: WordCodes, longest: int) -> DataFrame:
     """The encoded words from each place on, up to ``longest`` within the piece: packed, sorted and counted in parts of the texts."""
     def count(batches):
@@ -212,10 +224,9 @@ def subtree_counts(codes: WordCodes, longest: int, min_count: int):
         for _ in range(longest):
             after = np.where(data[ends[-1]] > 127, ends[-1] + 2, spaces[np.searchsorted(spaces, ends[-1])] + 1)
             ends.append(np.where(ends[-1] < stop, after, stop))
-        values = data.astype(np.uint64) + np.uint64(1)
         new, out = np.arange(len(n)) == 0, []
         for size in range(1, longest + 1):
-            prefix, inside = run_hashes(values, start, ends[size]), ends[size - 1] < stop
+            prefix, inside = prefix_hashes(data, offsets, ends[size]), ends[size - 1] < stop
             new[1:] |= (prefix[1:] != prefix[:-1]) | ~inside[1:] | ~inside[:-1]
             first = np.flatnonzero(new)
             total = np.add.reduceat(n, first)
