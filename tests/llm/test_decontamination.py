@@ -84,3 +84,20 @@ def test_a_very_long_item_is_found_beside_short_ones(spark):
     benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short)), (2, " ".join(short))], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents(spark, map(" ".join, texts)), benchmark).collect()}
     assert found == {(0, 1), (1, 2)}
+
+
+def test_short_items_are_found_with_the_edits_allowed(spark):
+    rng = random.Random(9)
+    vocabulary = [f"v{i}" for i in range(60)]
+    items = [rng.choices(vocabulary, k=n) for n in range(1, 8) for _ in range(8)]
+    texts = [rng.choices(vocabulary, k=rng.randint(0, 60)) for _ in range(60)]
+    texts += [["x", *edit(rng, item, len(item) // 7), "x"] for item in items for _ in range(3)]
+    expected = {(i, k): d for i, text in enumerate(texts) for k, item in enumerate(items) if (d := plain_distance(item, text)) <= int(0.15 * len(item))}
+    docs = documents(spark, map(" ".join, texts))
+    benchmark = spark.createDataFrame([*((k, " ".join(x)) for k, x in enumerate(items)), (900, "?!"), (901, "")], "item_id long, text string")
+    rows = benchmark_leaks(docs, benchmark).collect()
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in rows}
+    assert len(rows) == len(found) and found.items() <= expected.items() and len(found) >= 0.99 * len(expected)
+    assert {len(items[k]) for (_, k), edits in found.items() if edits} == {7}
+    dropped = {d for d, k in found if len(items[k]) >= 4}
+    assert {r["doc_id"] for r in drop_leaks(docs, benchmark).collect()} == set(range(len(texts))) - dropped

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.words import PLAIN_BYTES, hashed_words, run_hashes
 
-# A window is looked at only if this many words in a row are an item's.
+# A window is looked at only if so many words in a row are an item's; fewer for items that may have no such run left.
 SEED = 4
 SAMPLES_PER_WALK, PLACES_PER_SAMPLE = 12, 3
 # If so many walks miss the target recall, every candidate is aligned instead.
@@ -29,11 +29,13 @@ CHARACTERS_PER_PASS = 30_000_000
 
 
 def allowed_edits(n: int, share: float) -> int:
-    """Word edits allowed for an item of ``n`` words: a share of them, while some ``SEED`` words in a row must stay whole."""
-    d = int(share * n)
-    while d and ceil((n - d) / (d + 1)) < SEED:
-        d -= 1
-    return d
+    """Word edits allowed for an item of ``n`` words."""
+    return int(share * n)
+
+
+def seed_words(n: int, edits: int) -> int:
+    """Words in a row, up to ``SEED``, that stay whole wherever ``edits`` words of an item of ``n`` change."""
+    return min(SEED, ceil((n - edits) / (edits + 1)))
 
 
 def walk(windows: np.ndarray, seed: int) -> np.ndarray:
@@ -79,23 +81,24 @@ class Items:
     sizes: np.ndarray
     edits: np.ndarray
     samples: np.ndarray | None  # none: every candidate is aligned
-    seeds: np.ndarray  # sorted hashes of SEED words in a row, with item and place
+    seed: int  # words in a row that a window must share with an item
+    seeds: np.ndarray  # sorted hashes of so many words in a row, with item and place
     seed_item: np.ndarray
     seed_place: np.ndarray
 
 
-def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float) -> list[Items]:
-    """Hash the items and prepare each class of lengths (up to twice the shortest) by itself."""
+def prepare(ids: list, texts: list[str | None], edit_share: float, recall: float, min_words: int = 1) -> list[Items]:
+    """Hash the items and prepare each class of lengths (up to twice the shortest, with seeds of one length) by itself."""
     hashed = [w for group in hashed_words(pa.array([(t or "").encode() for t in texts], pa.binary()), PLAIN_BYTES)
               for w in np.split(group.hashes, group.first[1:-1])]
-    usable = [i for i, w in enumerate(hashed) if len(w) >= SEED]
-    classes: dict[int, list[int]] = {}
-    for i in usable:
-        classes.setdefault(len(hashed[i]).bit_length(), []).append(i)
-    return [prepare_class([ids[i] for i in own], [hashed[i] for i in own], edit_share, recall) for own in classes.values()]
+    classes: dict[tuple[int, int], list[int]] = {}
+    for i, n in enumerate(map(len, hashed)):
+        if n >= max(1, min_words):
+            classes.setdefault((n.bit_length(), seed_words(n, allowed_edits(n, edit_share))), []).append(i)
+    return [prepare_class([ids[i] for i in own], [hashed[i] for i in own], seed, edit_share, recall) for (_, seed), own in classes.items()]
 
 
-def prepare_class(ids: list, hashed: list[np.ndarray], edit_share: float, recall: float) -> Items:
+def prepare_class(ids: list, hashed: list[np.ndarray], seed: int, edit_share: float, recall: float) -> Items:
     """Add walks until their samples reach ``recall`` on items with as many edits as allowed."""
     sizes = np.array([len(w) for w in hashed])
     edits = np.array([allowed_edits(n, edit_share) for n in sizes])
@@ -118,19 +121,19 @@ def prepare_class(ids: list, hashed: list[np.ndarray], edit_share: float, recall
         samples.append(sampled(words, sizes, walks))
         found |= (sampled(edited, sizes[tried], walks) == samples[-1][tried]).any(axis=1)
 
-    item = np.repeat(np.arange(len(hashed)), sizes - SEED + 1)
-    place = np.concatenate([np.arange(n - SEED + 1) for n in sizes])
+    item = np.repeat(np.arange(len(hashed)), sizes - seed + 1)
+    place = np.concatenate([np.arange(n - seed + 1) for n in sizes])
     flat = np.concatenate(hashed)
     starts = (np.cumsum(sizes) - sizes)[item] + place
-    seeds = run_hashes(flat, starts, starts + SEED)
+    seeds = run_hashes(flat, starts, starts + seed)
     order = np.argsort(seeds)
     return Items(ids, words, sizes, edits, np.column_stack(samples) if found.mean() >= recall else None,
-                 seeds[order], item[order], place[order])
+                 seed, seeds[order], item[order], place[order])
 
 
 def candidates(words, items: Items, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, item and start of the item-sized windows that share a seed with the item at its place."""
-    starts, hashes = words.windows(SEED)
+    starts, hashes = words.windows(items.seed)
     hit = np.flatnonzero(known[hashes >> np.uint64(42)])
     low, high = (np.searchsorted(items.seeds, hashes[hit], side) for side in ("left", "right"))
     n = high - low
@@ -139,6 +142,10 @@ def candidates(words, items: Items, known: np.ndarray) -> tuple[np.ndarray, np.n
     row = np.searchsorted(words.first, at, "right") - 1
     start = np.maximum(at - items.seed_place[seed], words.first[row])
     found = np.unique(np.column_stack([row, items.seed_item[seed], start]), axis=0)
+    # Where the seed is the whole item, all places are alike and the first one stands for them.
+    again = np.zeros(len(found), bool)
+    again[1:] = (found[1:, :2] == found[:-1, :2]).all(axis=1) & (items.sizes[found[1:, 1]] == items.seed)
+    found = found[~again]
     return found[:, 0], found[:, 1], found[:, 2]
 
 
@@ -166,13 +173,13 @@ def leaks_in(words, items: Items, known: np.ndarray) -> dict[tuple[int, int], tu
     return out
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.15, recall: float = 0.99) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.15, recall: float = 0.99, min_words: int = 1) -> DataFrame:
     """Documents that hold a benchmark item, whole but for up to ``edit_share`` of its words.
 
     One row per document and item: ``doc_id, item_id, start, edits``; ``start`` counts
     the document's words before the match.  Case and ASCII punctuation are ignored.
-    Null texts hold nothing, and items of fewer than ``SEED`` words are too short to
-    tell a leak from chance.  Repeated rows are each reported; other columns are ignored.
+    Null texts hold nothing, and items of fewer than ``min_words`` words are left out.
+    Repeated rows are each reported; other columns are ignored.
 
     The benchmark goes to the tasks in passes of about ``CHARACTERS_PER_PASS``, items
     of like length together, so what a task holds is bounded for a benchmark of any size.
@@ -201,7 +208,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
         return texts.mapInArrow(find, schema)
 
     def add(block):
-        classes = prepare([r["item_id"] for r in block], [r["text"] for r in block], edit_share, recall)
+        classes = prepare([r["item_id"] for r in block], [r["text"] for r in block], edit_share, recall, min_words)
         return out if not classes else search(classes) if out is None else out.union(search(classes))
 
     for row in benchmark.select("item_id", "text").filter("text is not null").orderBy(F.length("text")).toLocalIterator():
@@ -212,9 +219,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     return docs.sparkSession.createDataFrame([], schema) if out is None else out
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.15, recall: float = 0.99) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; those without an id are judged by their text as well."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.15, recall: float = 0.99, min_words: int = 4) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; those without an id are judged by their text as well.
+
+    Items of fewer than ``min_words`` words drop no document: clean texts hold such short runs by chance.
+    """
     named = docs.select(F.struct(F.xxhash64("text"), F.hash("text")).alias("doc_id"), "text")
-    leaked = benchmark_leaks(named, benchmark, edit_share, recall).select(F.col("doc_id").alias("_leaked")).distinct()
+    leaked = benchmark_leaks(named, benchmark, edit_share, recall, min_words).select(F.col("doc_id").alias("_leaked")).distinct()
     rows = docs.select(F.struct("*").alias("_row"), F.struct(F.xxhash64("text"), F.hash("text")).alias("_text"))
     return rows.join(leaked, F.col("_text") == F.col("_leaked"), "left_anti").select("_row.*")

@@ -52,16 +52,16 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``stratum`` (the language) and the measures of every whole text."""
+    """``doc_id``, ``stratum`` (the language), ``copy`` (equal for equal texts) and the measures of every whole text."""
     def measure(batches):
         for batch in batches:
             columns = np.array([measures(t) for t in batch["text"].to_pylist()], np.int64).reshape(-1, len(MEASURES)).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["stratum"], *map(pa.array, columns)],
-                                             ["doc_id", "stratum", *MEASURES])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["stratum"], batch["copy"], *map(pa.array, columns)],
+                                             ["doc_id", "stratum", "copy", *MEASURES])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text").mapInArrow(
-        measure, f"doc_id {kind}, stratum string, " + ", ".join(f"{m} long" for m in MEASURES))
+    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        measure, f"doc_id {kind}, stratum string, copy long, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
 def binomial_at_most(k: int, n: int, p: float) -> float:
@@ -116,12 +116,15 @@ def safe_cutoffs(rows: DataFrame, labels: DataFrame, risk: float = 0.02, error:
     if the exact binomial bound shows that all rules together reject at most ``risk``
     of the stratum's good documents.  ``error`` is the chance that this is wrong for
     any stratum; it is divided by their number.  Strata with too few labels to prove
-    anything (under about 220, with four strata) get no cutoff.
+    anything (under about 220, with four strata) get no cutoff.  Copies are no further
+    evidence: each ``doc_id`` counts once, and so does each text in its stratum.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
     above = [F.expr(" + ".join(f"int({of} > {cut})" for cut in cuts)).alias(rule) for rule, (of, cuts) in RULES.items()]
     strata: dict[str, list] = {}
-    for r in rows.filter("not base_failed").join(good, "doc_id").groupBy("stratum", *above).agg(F.count("*").alias("n")).collect():
+    one_each = (rows.filter("not base_failed").join(good, "doc_id").groupBy("doc_id").agg(F.min(F.struct("stratum", "copy", *above)).alias("text"))
+                .select("text.*").distinct())
+    for r in one_each.groupBy("stratum", *RULES).agg(F.count("*").alias("n")).collect():
         strata.setdefault(r["stratum"], []).append([*(r[rule] for rule in RULES), r["n"]])
     tables = {stratum: np.array(alike) for stratum, alike in strata.items()}
     return {(stratum, rule): cut for stratum, x in tables.items()
@@ -142,4 +145,4 @@ def quality_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error:
     rejected = F.lit(False)
     for (stratum, rule), cut in cutoffs.items():
         rejected = rejected | ((F.col("stratum") == stratum) & F.expr(f"{RULES[rule][0]} > {cut}"))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("stratum")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("stratum", "copy")
