@@ -14,7 +14,7 @@ from tidemark.operators.records import partition_bounds
 from tidemark.operators.sequence import with_batch_start
 from tidemark.sinks.committed import ConcurrentCommit, CommittedCounts
 from tidemark.sinks.transactional import commit_batch, seed_store
-from tidemark.sources.tables import read_records, read_table, stream_folder
+from tidemark.sources.tables import RAW_RECORD_SCHEMA, read_records, read_table, stream_folder
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_to_end
 
@@ -262,6 +262,28 @@ def test_rate_limited_catch_up(spark, small):
             assert got[k] == (r["offset"], 0)
 
 
+def test_catch_up_rounds_are_commits_without_jobs_of_their_own(spark):
+    from tidemark.plans.catch_up import rate_limited_catch_up
+    t0 = dt.datetime(2026, 3, 8, 2, 0)
+    # Made-up log lines: an ERROR every minute.
+    rows = [(b"h", f"{t0 + dt.timedelta(minutes=i)} ERROR x".encode(), "t", 0, i, t0, 0) for i in range(60)]
+    records, jobs_run = spark.createDataFrame(rows, RAW_RECORD_SCHEMA), []
+    for m in (30, 2):
+        store = CommittedCounts(spark, os.path.join(_scratch(), "store"))
+        seed_store(store, spark.createDataFrame([("t", 0, 10)], "topic string, partition int, offset long"),
+                   spark.createDataFrame([], "log_time timestamp_ntz, log_count long"))
+        spark.sparkContext.setJobGroup(store.root, "catch-up")
+        end = rate_limited_catch_up(store, records.where("offset >= 10"), "t", m)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root)))
+        spark.sparkContext.setJobGroup("other", "other")
+        assert [tuple(r) for r in end.collect()] == [("t", 0, 60, -(-50 // m))]
+        # After the first round: its counts and its position, nothing more.
+        assert store.positions(2) == {("t", 0): 10 + m}
+        assert sorted(r.log_time for r in store.totals(2).collect()) == [t0 + dt.timedelta(minutes=i) for i in range(10, 10 + m)]
+        assert store.totals().count() == 50
+    assert jobs_run[0] == jobs_run[1] > 0
+
+
 def test_losing_writer_leaves_no_staged_data(spark, small):
     st = _store(spark, small, os.path.join(_scratch(), "store"))
     v = st.version()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ledger import OffsetMismatch
 from tidemark.operators.logs import count_error_minutes, error_minute_or_null
 from tidemark.operators.records import batch_offset_ranges
-from tidemark.sinks.committed import CommittedCounts, absent_offsets
+from tidemark.sinks.committed import CommittedCounts, StagedCounts, absent_offsets
 from tidemark.sources.tables import PARTITION_KEY, RECORD_KEY
 
 
@@ -24,7 +24,7 @@ def seed_store(store: CommittedCounts, ledger: DataFrame, results: DataFrame) ->
     return store.commit(store.version(), results, positions, replace=True)
 
 
-def commit_batch(store: CommittedCounts, version: int, counts: DataFrame, ranges, absent: DataFrame | None = None,
+def commit_batch(store: CommittedCounts, version: int, counts: DataFrame | StagedCounts, ranges, absent: DataFrame | None = None,
                  late: DataFrame | None = None) -> int:
     """Add ``counts`` and advance the positions by ``ranges``, both or neither.
 

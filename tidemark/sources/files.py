@@ -51,19 +51,24 @@ class SharedFolder:
         own streaming checkpoints use it.
         """
         draft = f".{name}.{uuid.uuid4().hex}"
+        if self._root.toUri().getScheme() == "file":
+            # Plain file calls: Hadoop starts a process for each file's permissions.
+            folder = self._root.toUri().getPath()
+            written = os.path.join(folder, draft)
+            with open(written, "xb") as file:
+                file.write(text.encode())
+            try:
+                os.link(written, os.path.join(folder, name))
+            except FileExistsError:
+                os.unlink(written)
+                raise
+            os.unlink(written)
+            return
         stream = self._fs.create(self._path(draft), False)
         stream.write(text.encode())
         stream.close()
         try:
-            if self._root.toUri().getScheme() == "file":
-                folder = self._root.toUri().getPath()
-                os.link(os.path.join(folder, draft), os.path.join(folder, name))
-                self.delete(draft)
-            else:
-                self._context.rename(self._path(draft), self._path(name), self._renames)
-        except FileExistsError:
-            self.delete(draft)
-            raise
+            self._context.rename(self._path(draft), self._path(name), self._renames)
         except Py4JJavaError as e:
             self.delete(draft)
             if "FileAlreadyExists" in e.java_exception.getClass().getName():
