@@ -71,9 +71,12 @@ def _append(df: DataFrame, path: str) -> None:
 WORD_COUNTS = "batch_start timestamp, word string, word_count long"
 
 
-def _write_batch(rows: DataFrame, output: str, run: str, batch_id: int) -> None:
+def _write_batch(rows: DataFrame, output: str, run: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows and return them as a table, so that nobody computes them again."""
     # A folder per batch: a batch that runs again replaces its own rows.
-    rows.write.mode("overwrite").parquet(f"{output}/run={run}/batch_id={batch_id}")
+    path = f"{output}/run={run}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_word_counts(spark: SparkSession, output: str, all_runs: bool = False) -> DataFrame:
@@ -113,7 +116,7 @@ def _word_count_stream(stream: DataFrame, output: str | None, checkpoint: str, i
         records = resumed(batch, before)
         rows = word_count(records, interval_seconds, block_size=block_size)
         if output:
-            _write_batch(rows, output, run, batch_id)
+            rows = _write_batch(rows, output, run, batch_id)
         if console:
             console_sink(rows, batch_id)
         if after_output:
